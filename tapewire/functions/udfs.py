@@ -16,6 +16,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tapewire.functions import wire
+from tapewire.functions.shipping import ship_package
 
 
 def _key(keys: pa.Array) -> pa.Array:
@@ -41,6 +42,7 @@ def _payload_failed(streams: pa.Array, values: pa.Array) -> pa.Array:
 @functools.cache
 def _udfs() -> dict:
     """The UDF objects, created on first use (where a session exists)."""
+    ship_package()
     return {
         "key": F.arrow_udf(_key, wire.KEY_STRUCT).asNondeterministic(),
         "snapshot": F.arrow_udf(_snapshot, wire.SNAPSHOT_STRUCT).asNondeterministic(),
@@ -86,6 +88,7 @@ SQL_FUNCTIONS = {
 
 def register_sql_functions(spark: SparkSession) -> list[str]:
     """Register the four decoders as SQL functions of this session."""
+    ship_package(spark)
     for name, decoder in SQL_FUNCTIONS.items():
         spark.udf.register(name, _udfs()[decoder])
     return list(SQL_FUNCTIONS)

@@ -238,24 +238,42 @@ def decode_trades(values: pa.Array) -> pa.Array:
 
 
 def decode_instruments(values: pa.Array) -> pa.Array:
-    """ElixirInstrument bytes to a record with typed rows ``array<struct<code, data>>``."""
+    """ElixirInstrument bytes to a record with typed rows ``array<struct<code, data>>``.
+
+    Nested lists are built columnar (flat values plus offsets), since a
+    report may hold hundreds of rows.
+    """
     cls = message_classes()["ElixirInstrument"]
     scalars = [n for n, _ in _INSTRUMENT_SCALARS]
-    columns = {n: [] for n in scalars + ["columns", "rows"]}
+    columns = {n: [] for n in scalars}
+    names, name_offsets = [], [0]
+    codes, numbers, number_offsets, row_offsets = [], [], [0], [0]
     missing = []
     for payload in values.to_pylist():
         msg = _parse(cls, payload)
         missing.append(msg is None)
         if msg is None:
-            for values_of in columns.values():
-                values_of.append(None)
-            continue
-        for n in scalars:
-            columns[n].append(getattr(msg, n))
-        columns["columns"].append(list(msg.columns))
-        columns["rows"].append([{"code": r.code, "data": list(r.data)} for r in msg.rows])
-    arrays = [pa.array(columns[f.name], type=f.type) for f in _ARROW_INSTRUMENT]
-    return pa.StructArray.from_arrays(arrays, fields=list(_ARROW_INSTRUMENT), mask=pa.array(missing, pa.bool_()))
+            for n in scalars:
+                columns[n].append(None)
+        else:
+            for n in scalars:
+                columns[n].append(getattr(msg, n))
+            names.extend(msg.columns)
+            for row in msg.rows:
+                codes.append(row.code)
+                numbers.extend(row.data)
+                number_offsets.append(len(numbers))
+        name_offsets.append(len(names))
+        row_offsets.append(len(codes))
+    mask = pa.array(missing, pa.bool_())
+    data = pa.ListArray.from_arrays(pa.array(number_offsets, pa.int32()), pa.array(numbers, pa.float64()))
+    rows = pa.StructArray.from_arrays([pa.array(codes, pa.string()), data], fields=list(_ARROW_ROW))
+    arrays = [pa.array(columns[n], type=_ARROW_INSTRUMENT.field(n).type) for n in scalars]
+    arrays.append(
+        pa.ListArray.from_arrays(pa.array(name_offsets, pa.int32()), pa.array(names, pa.string()), mask=mask)
+    )
+    arrays.append(pa.ListArray.from_arrays(pa.array(row_offsets, pa.int32()), rows, mask=mask))
+    return pa.StructArray.from_arrays(arrays, fields=list(_ARROW_INSTRUMENT), mask=mask)
 
 
 _CLASS_BY_STREAM = {

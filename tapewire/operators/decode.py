@@ -99,23 +99,30 @@ def instrument_rows(records: DataFrame) -> DataFrame:
     )
 
 
-def parse_row_json(text: Column) -> tuple[Column, Column]:
-    """``(code, data)`` of one instrument row stored as JSON text.
+def with_parsed_row(df: DataFrame, text: str, code: str = "code", data: str = "data") -> DataFrame:
+    """Add ``code`` and ``data`` parsed from the JSON text column ``text``.
 
     Text that is not a JSON object (broken, an array, a scalar) or is NULL
     gives NULL for both.  For an object, ``code`` is its ``code`` value and
     ``data`` its ``data`` array as doubles, or ``[]`` when ``data`` is absent,
     null or not an array of numbers.  ``NaN`` reads as NaN; escapes are
     decoded; spacing and key order do not matter.
+
+    Each text is parsed twice, once to learn whether it is an object at all
+    and once into typed fields; both parses sit in their own projection so
+    Catalyst keeps them from being repeated per use.
     """
-    probe = F.from_json(text, OBJECT_PROBE_DDL, _JSON_OPTIONS)
-    typed = F.from_json(text, ROW_JSON_DDL, _JSON_OPTIONS)
-    is_object = probe.isNotNull() & probe["_corrupt_record"].isNull()
-    numbers = typed["data"]
+    staged = df.withColumn("_probe", F.from_json(text, OBJECT_PROBE_DDL, _JSON_OPTIONS)).withColumn(
+        "_typed", F.from_json(text, ROW_JSON_DDL, _JSON_OPTIONS)
+    )
+    is_object = F.col("_probe").isNotNull() & F.col("_probe._corrupt_record").isNull()
+    numbers = F.col("_typed.data")
     clean = F.when(~F.exists(numbers, lambda x: x.isNull()), numbers)
-    code = F.when(is_object, typed["code"])
-    data = F.when(is_object, F.coalesce(clean, F.array().cast("array<double>")))
-    return code, data
+    return (
+        staged.withColumn(code, F.when(is_object, F.col("_typed.code")))
+        .withColumn(data, F.when(is_object, F.coalesce(clean, F.array().cast("array<double>"))))
+        .drop("_probe", "_typed")
+    )
 
 
 def parse_instrument_rows(reports: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -127,15 +134,8 @@ def parse_instrument_rows(reports: DataFrame, keep: list[str] | None = None) ->
     common = ["ds", "instance", "market_type", "event_time", "log_time", *(keep or [])]
     exploded = reports.select(
         *POSITION, *common, F.posexplode("rows").alias("row_pos", "_text")
-    )
-    code, data = parse_row_json(F.col("_text"))
-    return exploded.select(
-        *POSITION,
-        *common,
-        F.col("row_pos").cast("int").alias("row_pos"),
-        code.alias("code"),
-        data.alias("data"),
-    )
+    ).withColumn("row_pos", F.col("row_pos").cast("int"))
+    return with_parsed_row(exploded, "_text").select(*POSITION, *common, "row_pos", "code", "data")
 
 
 def decode_failures(raw: DataFrame) -> DataFrame:

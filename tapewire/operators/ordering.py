@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tapewire.functions.shipping import ship_package
 from tapewire.plans.storage import checkpoint
 
 
@@ -79,6 +80,7 @@ def ranked_in_order(df: DataFrame, keys: Sequence[str], partitions: int | None =
     """Every row of ``df`` plus ``rank`` by ``keys`` ascending, NULLs last, in rank order."""
     order = [F.asc_nulls_last(k) for k in keys]
     spark = df.sparkSession
+    ship_package(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     stored = checkpoint(df.repartitionByRange(n, *order).sortWithinPartitions(*order))
     counts = dict(stored.groupBy(F.spark_partition_id().alias("p")).count().collect())

@@ -38,10 +38,25 @@ RAW_SCHEMA = StructType(
 RAW_COLUMNS = [f.name for f in RAW_SCHEMA]
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df``, hashed by source position over ``min_partitions`` tasks if its scan gives fewer.
+
+    Parquet splits only at row-group boundaries, so a large file written as
+    one row group would be decoded by one task.  Hashing on the source
+    position is deterministic (a retried task gets the same rows) without the
+    local sort a round-robin split needs.  A big input already has many
+    splits and passes through unchanged, without a shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, "src_partition", "src_offset")
+    return df
+
+
 def read_topic(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
-    """Batch read of stored raw topic rows (Parquet files or folders)."""
+    """Batch read of stored raw topic rows (Parquet files or folders), spread for decoding."""
     paths = [path] if isinstance(path, str) else list(path)
-    return spark.read.schema(RAW_SCHEMA).parquet(*paths).select(*RAW_COLUMNS)
+    return spread(spark.read.schema(RAW_SCHEMA).parquet(*paths).select(*RAW_COLUMNS))
 
 
 def read_topic_stream(spark: SparkSession, base_dir: str, segments: Sequence[str]) -> DataFrame:
