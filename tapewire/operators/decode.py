@@ -16,8 +16,9 @@ from tapewire.functions import udfs, wire
 
 POSITION = ["src_partition", "src_offset"]
 
-# Schema for reading one instrument row back from JSON text.
-ROW_JSON_DDL = "code string, data array<double>, _corrupt_record string"
+# Schema for reading one instrument row back from JSON text.  ``code`` is
+# read as a variant so that only a JSON string counts as a code.
+ROW_JSON_DDL = "code variant, data array<double>, _corrupt_record string"
 # Schema that accepts any JSON object: every field value read as text.
 OBJECT_PROBE_DDL = "code string, data string, _corrupt_record string"
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
@@ -75,9 +76,36 @@ def decode_instrument_records(routed: DataFrame) -> DataFrame:
     return _flatten(routed, udfs.decode_instrument("value"), wire.INSTRUMENT_COLUMNS)
 
 
+def _number_json(x: Column) -> Column:
+    """A double as a JSON number token; NaN and infinities as bare tokens."""
+    return (
+        F.when(F.isnan(x), F.lit("NaN"))
+        .when(x == F.lit(float("inf")), F.lit("Infinity"))
+        .when(x == F.lit(float("-inf")), F.lit("-Infinity"))
+        .otherwise(x.cast("string"))
+    )
+
+
+def row_json(row: Column) -> Column:
+    """One instrument row as ``{"code":...,"data":[...]}``.
+
+    ``to_json`` would quote NaN as the string ``"NaN"``; numbers here stay
+    numbers, with NaN written as the bare token JSON readers of this data
+    accept (as the archived reports do).
+    """
+    code_object = F.to_json(F.struct(row["code"].alias("code")))
+    numbers = F.array_join(F.transform(row["data"], _number_json), ",")
+    return F.concat(
+        F.regexp_replace(code_object, "}$", ""),
+        F.lit(',"data":['),
+        F.coalesce(numbers, F.lit("")),
+        F.lit("]}"),
+    )
+
+
 def instrument_rows_as_json(records: DataFrame) -> DataFrame:
     """Typed report records to the stored form: each row as a JSON object text."""
-    return records.withColumn("rows", F.transform("rows", lambda r: F.to_json(r)))
+    return records.withColumn("rows", F.transform("rows", row_json))
 
 
 def decode_instruments(routed: DataFrame) -> DataFrame:
@@ -119,7 +147,13 @@ def with_parsed_row(df: DataFrame, text: str, code: str = "code", data: str = "d
     numbers = F.col("_typed.data")
     clean = F.when(~F.exists(numbers, lambda x: x.isNull()), numbers)
     return (
-        staged.withColumn(code, F.when(is_object, F.col("_typed.code")))
+        staged.withColumn(
+            code,
+            F.when(
+                is_object & (F.schema_of_variant("_typed.code") == F.lit("STRING")),
+                F.variant_get("_typed.code", "$", "string"),
+            ),
+        )
         .withColumn(data, F.when(is_object, F.coalesce(clean, F.array().cast("array<double>"))))
         .drop("_probe", "_typed")
     )
