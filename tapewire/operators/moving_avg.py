@@ -17,10 +17,12 @@ messages.  Instead the work is split by time bucket:
    earlier buckets, so a second window over heads and tails only, partitioned
    by instance, gives the heads their exact frames.
 
-The second pass holds at most 30 rows per non-empty bucket, so its size per
-instance is bounded by the number of buckets, not by the instance's volume.
-The result is the union of both passes; no row is joined back, so repeated
-rows (full copies that sort together) keep one output row each.
+The second pass groups heads and tails of all buckets by instance (other
+rows keep their bucket as group), so its largest group holds at most 30 rows
+per non-empty bucket of one instance: bounded by the number of buckets, not
+by the instance's volume.  Both passes run in one pipeline over a single
+decode of the input; no row is joined back, so repeated rows (full copies
+that sort together) keep one output row each.
 """
 
 from __future__ import annotations
@@ -69,15 +71,16 @@ def moving_average(
         .withColumn("_count", F.count(F.lit(1)).over(bucket_all))
         .withColumn("_avg", F.avg(value).over(in_bucket.rowsBetween(-before, 0)))
     )
-    interior = staged.where(F.col("_pos") > before).select(*columns, F.col("_avg").alias(out))
-    edge = staged.where((F.col("_pos") <= before) | (F.col("_pos") > F.col("_count") - before))
-    across = Window.partitionBy("instance").orderBy(*ORDER).rowsBetween(-before, 0)
-    heads = (
-        edge.withColumn(out, F.avg(value).over(across))
-        .where(F.col("_pos") <= before)
-        .select(*columns, out)
+    # Heads and tails of every bucket regroup into one group per instance
+    # (NULL group); other rows stay in their bucket's group.  One pass then
+    # gives the heads their frames across bucket boundaries.
+    is_edge = (F.col("_pos") <= before) | (F.col("_pos") > F.col("_count") - before)
+    regrouped = staged.withColumn("_group", F.when(~is_edge, F.col("_bucket")))
+    across = Window.partitionBy("instance", "_group").orderBy(*ORDER).rowsBetween(-before, 0)
+    return regrouped.withColumn("_edge_avg", F.avg(value).over(across)).select(
+        *columns,
+        F.when(F.col("_pos") <= before, F.col("_edge_avg")).otherwise(F.col("_avg")).alias(out),
     )
-    return interior.unionByName(heads)
 
 
 def market_value_moving_avg(snapshot_view: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:

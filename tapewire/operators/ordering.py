@@ -6,7 +6,9 @@ partition would move every row into one task; instead the rank is computed
 the way Spark numbers rows in ``zipWithIndex``:
 
 1. ``repartitionByRange`` + ``sortWithinPartitions`` give a global order
-   spread over many tasks.  Equal keys always land in one partition.
+   spread over many tasks.  Equal keys always land in one partition.  The
+   input is persisted while its range bounds are sampled, so it is computed
+   once.
 2. The sorted data is checkpointed, so later passes see exactly the same
    partitions and lineage is cut.
 3. One small job counts the rows of each partition; the prefix sums of those
@@ -25,7 +27,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -82,7 +84,11 @@ def ranked_in_order(df: DataFrame, keys: Sequence[str], partitions: int | None =
     spark = df.sparkSession
     ship_package(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    stored = checkpoint(df.repartitionByRange(n, *order).sortWithinPartitions(*order))
+    # Range partitioning first samples its input with a job of its own; the
+    # input is persisted so that sampling and shuffling evaluate it once.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    stored = checkpoint(source.repartitionByRange(n, *order).sortWithinPartitions(*order))
+    source.unpersist()
     counts = dict(stored.groupBy(F.spark_partition_id().alias("p")).count().collect())
     sizes = [counts.get(p, 0) for p in range(stored.rdd.getNumPartitions())]
     offsets = [0, *accumulate(sizes)][:-1]
