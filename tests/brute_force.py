@@ -157,22 +157,39 @@ def moving_avg(points, frame=16):
     return out
 
 
-def canon(v):
+def canon(v, digits=6):
+    """Sort key of a value: floats rounded coarsely, NaN as a marker."""
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return ("f", float(f"{v:.9g}"))
-    if isinstance(v, list):
-        return ("l", tuple(canon(x) for x in v))
+        return ("f", float(f"{v:.{digits}g}"))
+    if isinstance(v, (list, tuple)):
+        return ("l", tuple(canon(x, digits) for x in v))
     if isinstance(v, (bytes, bytearray)):
         return ("b", bytes(v))
     return ("v", v)
 
 
+def close(x, y) -> bool:
+    """Equal values, floats to a relative 1e-9, NaN equal to NaN, recursively."""
+    if isinstance(x, float) and isinstance(y, float):
+        if math.isnan(x) or math.isnan(y):
+            return math.isnan(x) and math.isnan(y)
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(x, (list, tuple)) and isinstance(y, (list, tuple)):
+        return len(x) == len(y) and all(close(a, b) for a, b in zip(x, y))
+    if isinstance(x, (bytes, bytearray)) and isinstance(y, (bytes, bytearray)):
+        return bytes(x) == bytes(y)
+    return x == y
+
+
 def assert_same_rows(actual, expected, columns):
-    """Multisets of rows equal, floats to 9 significant digits, NaN equal to NaN."""
-    a = sorted((tuple(canon(r[c]) for c in columns) for r in actual), key=repr)
-    e = sorted((tuple(canon(r[c]) for c in columns) for r in expected), key=repr)
+    """Multisets of rows equal, floats to a relative 1e-9, NaN equal to NaN."""
+    def ordered(rows):
+        values = [tuple(r[c] for c in columns) for r in rows]
+        return sorted(values, key=lambda row: repr(tuple(canon(v) for v in row)))
+
+    a, e = ordered(actual), ordered(expected)
     assert len(a) == len(e), f"{len(a)} rows, expected {len(e)}"
     for x, y in zip(a, e):
-        assert x == y, f"row differs:\n  got      {x}\n  expected {y}"
+        assert close(x, y), f"row differs:\n  got      {x}\n  expected {y}"
