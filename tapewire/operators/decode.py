@@ -24,28 +24,33 @@ OBJECT_PROBE_DDL = "code string, data string, _corrupt_record string"
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
 
-def tag_messages(raw: DataFrame) -> DataFrame:
+def tag_messages(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Label every topic row with its key's ``stream`` and ``pan``.
 
     A NULL or malformed key gives NULL labels; an empty key gives ``''``.
-    Returns ``src_partition, src_offset, stream, pan, value``.
+    Returns ``src_partition, src_offset, stream, pan, value`` and the raw
+    columns named in ``keep``.
     """
-    return raw.select(*POSITION, udfs.decode_key("key").alias("_key"), "value").select(
+    extra = list(keep or [])
+    return raw.select(*POSITION, udfs.decode_key("key").alias("_key"), "value", *extra).select(
         *POSITION,
         F.col("_key.stream").alias("stream"),
         F.col("_key.pan").alias("pan"),
         "value",
+        *extra,
     )
 
 
-def route_stream(tagged: DataFrame, name: str) -> DataFrame:
-    """Rows whose label equals ``name`` exactly; returns ``src_partition, src_offset, value``."""
-    return tagged.where(F.col("stream") == F.lit(name)).select(*POSITION, "value")
+def route_stream(tagged: DataFrame, name: str, keep: list[str] | None = None) -> DataFrame:
+    """Rows whose label equals ``name`` exactly; returns ``src_partition, src_offset, value`` (and ``keep``)."""
+    return tagged.where(F.col("stream") == F.lit(name)).select(*POSITION, "value", *(keep or []))
 
 
-def route_raw(raw: DataFrame, name: str) -> DataFrame:
-    """Tag and route in one step, keeping only what the payload decoder needs."""
-    return route_stream(tagged=tag_messages(raw.select(*POSITION, "key", "value")), name=name)
+def route_raw(raw: DataFrame, name: str, keep: list[str] | None = None) -> DataFrame:
+    """Tag and route in one step, keeping only what the payload decoder needs (and ``keep``)."""
+    extra = list(keep or [])
+    tagged = tag_messages(raw.select(*POSITION, "key", "value", *extra), keep=extra)
+    return route_stream(tagged, name, keep=extra)
 
 
 def _flatten(routed: DataFrame, decoded: Column, columns: list[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewire.functions import udfs, wire
-from tapewire.operators import decode, metrics, moving_avg, ordering, views
+from tapewire.operators import decode, metrics, monitoring, moving_avg, ordering, views
 from tapewire.plans.storage import store
 from tapewire.sources.archive import read_instrument_archive
 from tapewire.sources.topic import read_topic
@@ -250,3 +250,16 @@ def archive_position_1min(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute mean real and target positions per instance from the archive (written)."""
     df = metrics.position_1min(views.archive_position_view(archive(spark, data_dir)))
     return store(spark, df, "archive_position_1min")
+
+
+# ---------------------------------------------------------------------------
+# Topic health
+
+def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stream and hour of delivery: messages and quantiles of delivery delay (written)."""
+    return store(spark, monitoring.delivery_lateness(topic(spark, data_dir)), "delivery_lateness")
+
+
+def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source positions delivered more than once, and payloads repeated at new positions (written)."""
+    return store(spark, monitoring.duplicate_deliveries(topic(spark, data_dir)), "duplicate_deliveries")

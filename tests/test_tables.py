@@ -220,3 +220,48 @@ def test_windows_floor_before_1970():
     import datetime as dt
     assert window_start(dt.datetime(1969, 12, 31, 23, 59, 30), 60) == dt.datetime(1969, 12, 31, 23, 59)
     assert math.isnan(float("nan"))
+
+
+def test_delivery_lateness(spark, odd_dir, raw_rows):
+    import datetime as dt
+    from collections import defaultdict
+
+    names = {"account_snapshot": "AccountSnapshot", "trade": "Trade", "elixir_instrument": "ElixirInstrument"}
+    groups = defaultdict(list)
+    for r in raw_rows:
+        stream = label(r["key"])
+        if stream not in names:
+            continue
+        msg = parse(names[stream], r["value"])
+        if msg is None:
+            continue
+        broker = r["broker_ts"].replace(tzinfo=None)
+        micros = (broker - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
+        groups[(stream, broker.replace(minute=0, second=0, microsecond=0))].append((micros - msg.event_time * 1000) / 1e6)
+    expected = []
+    for (stream, hour), values in groups.items():
+        values.sort()
+        pick = [values[max(0, math.ceil(q * len(values)) - 1)] for q in (0.5, 0.9, 0.99)]
+        expected.append({"stream": stream, "hour": hour, "messages": len(values), "p50_s": pick[0], "p90_s": pick[1],
+                         "p99_s": pick[2], "max_s": values[-1]})
+    df = jobs.delivery_lateness(spark, odd_dir)
+    assert_same_rows(collect(df), expected, df.columns)
+
+
+def test_duplicate_deliveries(spark, odd_dir, raw_rows):
+    from collections import Counter, defaultdict
+
+    expected = []
+    for (part, off), n in Counter((r["src_partition"], r["src_offset"]) for r in raw_rows).items():
+        if n > 1:
+            expected.append({"kind": "redelivered", "src_partition": part, "first_offset": off, "copies": n, "positions": 1})
+    by_payload = defaultdict(set)
+    for r in raw_rows:
+        by_payload[(r["key"], r["value"])].add((r["src_partition"], r["src_offset"]))
+    for positions in by_payload.values():
+        if len(positions) > 1:
+            part, off = min(positions)
+            expected.append({"kind": "retried", "src_partition": part, "first_offset": off, "copies": len(positions), "positions": len(positions)})
+    assert expected
+    df = jobs.duplicate_deliveries(spark, odd_dir)
+    assert_same_rows(collect(df), expected, df.columns)
