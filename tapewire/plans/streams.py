@@ -45,8 +45,9 @@ def deliver_with_restart(
     """
     base = run_dir(spark, name)
     checkpoint = f"{base}/checkpoint"
+    spread_to = spark.sparkContext.defaultParallelism
     for segments in (FIRST_DELIVERY, AFTER_RESTART):
-        query = start(read_topic_stream(spark, data_dir, segments), base, checkpoint)
+        query = start(read_topic_stream(spark, data_dir, segments, spread_to), base, checkpoint)
         query.awaitTermination()
     return base
 

@@ -59,36 +59,44 @@ def read_topic(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     return spread(spark.read.schema(RAW_SCHEMA).parquet(*paths).select(*RAW_COLUMNS))
 
 
-def read_topic_stream(spark: SparkSession, base_dir: str, segments: Sequence[str]) -> DataFrame:
+def read_topic_stream(
+    spark: SparkSession, base_dir: str, segments: Sequence[str], spread_to: int | None = None
+) -> DataFrame:
     """Streaming read of stored topic segments under ``base_dir``.
 
     ``segments`` are file or folder names (globs allowed) below ``base_dir``.
     The file source records every file it has consumed in the query's
     checkpoint, so restarting with more segments listed reads only the new
     ones: a restart continues the topic without reading a row twice.
+    ``spread_to`` hashes each micro-batch by source position over that many
+    tasks, for segments stored as few large files.
     """
     # Always a glob, so a single segment file is matched below base_dir rather
     # than read as the stream's root folder.
     pattern = "{" + ",".join(segments) + "}"
-    return (
+    stream = (
         spark.readStream.schema(RAW_SCHEMA)
         .option("basePath", base_dir)
         .parquet(f"{base_dir.rstrip('/')}/{pattern}")
         .select(*RAW_COLUMNS)
     )
+    return stream.repartition(spread_to, "src_partition", "src_offset") if spread_to else stream
 
 
 def kafka_options(
     bootstrap_servers: str,
     topic: str,
     client_options: Mapping[str, str] | None = None,
+    min_partitions: int | None = None,
 ) -> dict[str, str]:
     """Options for Spark's Kafka source: one topic from the earliest offset.
 
     ``client_options`` are Kafka client settings such as
     ``security.protocol``, ``sasl.mechanism`` or ``sasl.jaas.config``; they
     are passed through with Spark's ``kafka.`` prefix.  Credentials always come
-    from the caller.
+    from the caller.  ``min_partitions`` lets Spark split a topic partition's
+    offset range over several tasks, so decoding is not capped by the topic's
+    partition count.
     """
     opts = {
         "kafka.bootstrap.servers": bootstrap_servers,
@@ -96,6 +104,8 @@ def kafka_options(
         "startingOffsets": "earliest",
         "failOnDataLoss": "true",
     }
+    if min_partitions:
+        opts["minPartitions"] = str(min_partitions)
     for k, v in (client_options or {}).items():
         opts[k if k.startswith("kafka.") else f"kafka.{k}"] = v
     return opts
