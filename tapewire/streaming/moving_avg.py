@@ -5,15 +5,17 @@ averages of up to 15 rows after it, so each micro-batch is handled in
 ``foreachBatch``:
 
 1. The batch's snapshot points are stored in a history table
-   (``history/batch_id=N``, overwritten on retry).
+   (``history/batch_id=N/event_day=D``, overwritten on retry).
 2. For each instance the batch touches, the earliest new row in order is
    found.  Rows of that instance from there on are recomputed, with the 15
    rows just before it as context (a top-15 per instance that Spark limits
    map-side before shuffling).
 3. The recomputed rows are upserted by source position.
 
-Work per batch is bounded by how far back the batch's rows reach, not by an
-instance's whole history.  Full copies of one message share a source
+Only history days from the batch's earliest new row on (plus a lookback) are
+read; an instance too sparse to find its 15 context rows there reads older
+days too.  Work per batch is bounded by how far back the batch's rows reach,
+not by an instance's whole history.  Full copies of one message share a source
 position, so stored rows are keyed by position plus a copy number.
 """
 
@@ -25,10 +27,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapewire.operators.moving_avg import FRAME_ROWS, ORDER, moving_average, snapshot_points
 from tapewire.streaming.sinks import with_trigger
-from tapewire.streaming.upserts import BATCH_COLUMN, read_batches, read_upserted, write_batch
+from tapewire.streaming.upserts import BATCH_COLUMN, batch_folder, read_batches, read_upserted, write_batch
 
 OUTPUT = ["src_partition", "src_offset", "time", "instance", "market_value", "moving_avg_15min"]
+_OUTPUT_DDL = (
+    "src_partition int, src_offset bigint, time timestamp, instance string, "
+    "market_value double, moving_avg_15min double, copy_no int"
+)
 KEYS = ["src_partition", "src_offset", "copy_no"]
+DAY_COLUMN = "event_day"
+SECONDS_PER_DAY = 86400
+# Days before a batch's earliest new row read for context before falling back.
+LOOKBACK_DAYS = 1
 
 
 def _history(base: str) -> str:
@@ -39,48 +49,93 @@ def _table(base: str) -> str:
     return f"{base.rstrip('/')}/table"
 
 
-def revised_rows(history: DataFrame, batch_id: int, frame_rows: int = FRAME_ROWS) -> DataFrame:
+def event_day(time: str = "time"):
+    """Days since 1970-01-01 UTC, independent of the session time zone."""
+    return F.floor(F.unix_seconds(time) / F.lit(SECONDS_PER_DAY)).cast("long")
+
+
+def store_points(points: DataFrame, base: str, batch_id: int) -> None:
+    """Store one micro-batch's points in the history, one folder per event day."""
+    folder = batch_folder(_history(base), batch_id)
+    points.withColumn(DAY_COLUMN, event_day()).write.mode("overwrite").partitionBy(DAY_COLUMN).parquet(folder)
+
+
+def _latest_before(rows: DataFrame, keep: int) -> DataFrame:
+    """Per instance, the ``keep`` rows that sort last (Spark limits this map-side)."""
+    latest_first = Window.partitionBy("instance").orderBy(*[F.col(c).desc() for c in ORDER])
+    return rows.withColumn("_rank", F.row_number().over(latest_first)).where(F.col("_rank") <= keep).drop("_rank")
+
+
+def revised_rows(
+    spark: SparkSession,
+    base: str,
+    batch_id: int,
+    frame_rows: int = FRAME_ROWS,
+    lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
     """Rows whose average batch ``batch_id`` may change, recomputed.
 
-    ``history`` holds every stored point with its ``batch_id``.
+    Only history days from the batch's earliest new row (less
+    ``lookback_days``) are read.  Instances that find fewer than
+    ``frame_rows - 1`` earlier rows there, and only those, also read older days.
     """
-    known = history.where(F.col(BATCH_COLUMN) <= batch_id)
+    history = read_batches(spark, _history(base)).where(F.col(BATCH_COLUMN) <= batch_id)
     order = F.struct(*ORDER)
     first_new = (
-        known.where(F.col(BATCH_COLUMN) == batch_id)
+        history.where(F.col(BATCH_COLUMN) == batch_id)
         .groupBy("instance")
-        .agg(F.min(order).alias("_first"))
+        .agg(F.min(order).alias("_first"), F.min(DAY_COLUMN).alias("_first_day"))
     )
-    touched = known.drop(BATCH_COLUMN).join(first_new, on="instance", how="inner")
-    after = touched.where(order >= F.col("_first")).withColumn("_emit", F.lit(True))
-    latest_first = Window.partitionBy("instance").orderBy(*[F.col(c).desc() for c in ORDER])
-    context = (
-        touched.where(order < F.col("_first"))
-        .withColumn("_rank", F.row_number().over(latest_first))
-        .where(F.col("_rank") <= frame_rows - 1)
-        .drop("_rank")
-        .withColumn("_emit", F.lit(False))
+    earliest = first_new.agg(F.min("_first_day")).first()[0]
+    columns = ["instance", *ORDER, "market_value"]
+    if earliest is None:
+        return spark.createDataFrame([], _OUTPUT_DDL)
+    lower = earliest - lookback_days
+    first = first_new.select("instance", "_first")
+    recent = history.where(F.col(DAY_COLUMN) >= lower).select(*columns).join(first, "instance")
+    after = recent.where(order >= F.col("_first"))
+    context = _latest_before(recent.where(order < F.col("_first")), frame_rows - 1)
+    found = context.groupBy("instance").agg(F.count(F.lit(1)).alias("_found"))
+    short = (
+        first.join(found, "instance", "left")
+        .where(F.coalesce(F.col("_found"), F.lit(0)) < frame_rows - 1)
+        .select("instance", "_first")
     )
-    recomputed = moving_average(after.unionByName(context).drop("_first"), frame_rows=frame_rows)
+    if short.limit(1).count():
+        older = (
+            history.where(F.col(DAY_COLUMN) < lower)
+            .select(*columns)
+            .join(short, "instance")
+        )
+        context = _latest_before(context.unionByName(older), frame_rows - 1)
+    frame_input = after.withColumn("_emit", F.lit(True)).unionByName(context.withColumn("_emit", F.lit(False)))
+    recomputed = moving_average(frame_input.drop("_first"), frame_rows=frame_rows)
     copy_no = F.row_number().over(Window.partitionBy("src_partition", "src_offset").orderBy("moving_avg_15min"))
     return recomputed.where("_emit").withColumn("copy_no", copy_no).select(*OUTPUT, "copy_no")
 
 
-def _apply_batch(base: str):
+def _apply_batch(base: str, lookback_days: int):
     def apply(view_batch: DataFrame, batch_id: int) -> None:
-        spark = view_batch.sparkSession
-        write_batch(snapshot_points(view_batch), _history(base), batch_id)
-        history = read_batches(spark, _history(base))
-        write_batch(revised_rows(history, batch_id), _table(base), batch_id)
+        points = snapshot_points(view_batch)
+        if points.isEmpty():
+            return
+        store_points(points, base, batch_id)
+        write_batch(revised_rows(view_batch.sparkSession, base, batch_id, lookback_days=lookback_days), _table(base), batch_id)
 
     return apply
 
 
 def maintain_moving_avg(
-    view_stream: DataFrame, base: str, checkpoint: str, trigger: dict | None = None
+    view_stream: DataFrame,
+    base: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    lookback_days: int = LOOKBACK_DAYS,
 ) -> StreamingQuery:
     """Keep the moving average of ``view_stream`` (the snapshot view) stored under ``base``."""
-    writer = view_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_apply_batch(base))
+    writer = view_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        _apply_batch(base, lookback_days)
+    )
     return with_trigger(writer, trigger).start()
 
 

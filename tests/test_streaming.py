@@ -114,3 +114,44 @@ def test_restart_without_new_data_changes_nothing(spark, tmp_path):
     run_segments(spark, folder, [["seg-0"], ["seg-0"], ["seg-0"]], start)
     got = read_windowed_view(spark, table, ["time", "instance", "market_type"], ["cash", "total_value"]).collect()
     assert [(r.cash, r.total_value) for r in got] == [(4.0, 2.0)]
+
+
+@pytest.mark.parametrize("lookback_days", [0, 1])
+def test_moving_avg_stream_across_days_with_sparse_instances(spark, tmp_path, lookback_days):
+    """Made-up snapshots over four days, delivered in three segments, the last one late."""
+    from tapewire.streaming.moving_avg import maintain_moving_avg, read_moving_avg
+
+    folder = str(tmp_path)
+    day_ms = 86_400_000
+    segments = [Topic(), Topic(), Topic()]
+    offsets = {}
+
+    def add(segment, instance, ms, value):
+        part = {"dense": 0, "sparse": 1, "new": 2}[instance]
+        offsets[part] = offsets.get(part, 0) + 1
+        segment.next_offset = {part: offsets[part]}
+        segment.add(key("account_snapshot"), snapshot(instance=instance, event_time=T0 + ms, market_value=value), partition=part)
+
+    for day in range(4):
+        for i in range(40):
+            add(segments[0 if day < 2 else 1], "dense", day * day_ms + i * 60_000, float(day * 100 + i))
+        add(segments[0 if day < 2 else 1], "sparse", day * day_ms + 5, float(day))
+    for i in range(5):
+        add(segments[2], "dense", 1 * day_ms + i * 60_000 + 1, -1.0 * i)  # late rows inside day 1
+    add(segments[2], "sparse", 2 * day_ms + 7, 99.0)  # late row for a sparse instance
+    add(segments[2], "new", 3 * day_ms, 5.0)
+    all_rows = []
+    for n, seg in enumerate(segments):
+        write_segment(spark, folder, f"seg-{n}", seg)
+        all_rows += seg.rows
+
+    base = f"{folder}/mavg"
+
+    def start(raw, checkpoint):
+        return maintain_moving_avg(jobs.snapshot_view_of(raw), base, checkpoint, {"availableNow": True}, lookback_days)
+
+    run_segments(spark, folder, [["seg-0"], ["seg-0", "seg-1"], ["seg-0", "seg-1", "seg-2"]], start)
+    from tapewire.sources.topic import RAW_SCHEMA
+
+    batch = moving_avg.market_value_moving_avg(jobs.snapshot_view_of(spark.createDataFrame(all_rows, RAW_SCHEMA)))
+    same(read_moving_avg(spark, base), batch)
