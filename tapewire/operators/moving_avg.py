@@ -54,11 +54,14 @@ def moving_average(
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     value: str = "market_value",
     out: str = "moving_avg_15min",
+    flag: str | None = None,
 ) -> DataFrame:
     """Row-frame moving average of ``value`` per instance over ``points``.
 
     ``points`` needs ``instance``, ``time``, ``src_partition``, ``src_offset``
-    and ``value``; other columns are carried through unchanged.
+    and ``value``; other columns are carried through unchanged.  With
+    ``flag`` (a boolean column), ``<flag>_in_frame`` tells whether any row of
+    the frame has the flag set.
     """
     before = frame_rows - 1
     columns = points.columns
@@ -71,16 +74,21 @@ def moving_average(
         .withColumn("_count", F.count(F.lit(1)).over(bucket_all))
         .withColumn("_avg", F.avg(value).over(in_bucket.rowsBetween(-before, 0)))
     )
+    if flag:
+        staged = staged.withColumn("_flag", F.max(F.col(flag)).over(in_bucket.rowsBetween(-before, 0)))
     # Heads and tails of every bucket regroup into one group per instance
     # (NULL group); other rows stay in their bucket's group.  One pass then
     # gives the heads their frames across bucket boundaries.
     is_edge = (F.col("_pos") <= before) | (F.col("_pos") > F.col("_count") - before)
     regrouped = staged.withColumn("_group", F.when(~is_edge, F.col("_bucket")))
     across = Window.partitionBy("instance", "_group").orderBy(*ORDER).rowsBetween(-before, 0)
-    return regrouped.withColumn("_edge_avg", F.avg(value).over(across)).select(
-        *columns,
-        F.when(F.col("_pos") <= before, F.col("_edge_avg")).otherwise(F.col("_avg")).alias(out),
-    )
+    head = F.col("_pos") <= before
+    finished = regrouped.withColumn("_edge_avg", F.avg(value).over(across))
+    outputs = [F.when(head, F.col("_edge_avg")).otherwise(F.col("_avg")).alias(out)]
+    if flag:
+        finished = finished.withColumn("_edge_flag", F.max(F.col(flag)).over(across))
+        outputs.append(F.when(head, F.col("_edge_flag")).otherwise(F.col("_flag")).alias(f"{flag}_in_frame"))
+    return finished.select(*columns, *outputs)
 
 
 def market_value_moving_avg(snapshot_view: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:

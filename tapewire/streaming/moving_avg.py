@@ -10,7 +10,9 @@ averages of up to 15 rows after it, so each micro-batch is handled in
    found.  Rows of that instance from there on are recomputed, with the 15
    rows just before it as context (a top-15 per instance that Spark limits
    map-side before shuffling).
-3. The recomputed rows are upserted by source position.
+3. Of those, the rows with a new row in their frame (a new row and up to 15
+   after it) are upserted by source position, so a batch writes at most 16
+   rows per new row.
 
 Only history days from the batch's earliest new row on (plus a lookback) are
 read; an instance too sparse to find its 15 context rows there reads older
@@ -87,7 +89,7 @@ def revised_rows(
         .agg(F.min(order).alias("_first"), F.min(DAY_COLUMN).alias("_first_day"))
     )
     earliest = first_new.agg(F.min("_first_day")).first()[0]
-    columns = ["instance", *ORDER, "market_value"]
+    columns = ["instance", *ORDER, "market_value", BATCH_COLUMN]
     if earliest is None:
         return spark.createDataFrame([], _OUTPUT_DDL)
     lower = earliest - lookback_days
@@ -108,10 +110,20 @@ def revised_rows(
             .join(short, "instance")
         )
         context = _latest_before(context.unionByName(older), frame_rows - 1)
-    frame_input = after.withColumn("_emit", F.lit(True)).unionByName(context.withColumn("_emit", F.lit(False)))
-    recomputed = moving_average(frame_input.drop("_first"), frame_rows=frame_rows)
-    copy_no = F.row_number().over(Window.partitionBy("src_partition", "src_offset").orderBy("moving_avg_15min"))
-    return recomputed.where("_emit").withColumn("copy_no", copy_no).select(*OUTPUT, "copy_no")
+    frame_input = (
+        after.withColumn("_emit", F.lit(True))
+        .unionByName(context.withColumn("_emit", F.lit(False)))
+        .withColumn("_new", F.col(BATCH_COLUMN) == F.lit(batch_id))
+        .drop("_first", BATCH_COLUMN)
+    )
+    recomputed = moving_average(frame_input, frame_rows=frame_rows, flag="_new")
+    # A row changes only if a new row is in its frame.  All copies of one
+    # source position are rewritten together, so their copy numbers stay a
+    # consistent set.
+    position = Window.partitionBy("src_partition", "src_offset")
+    changed = recomputed.where("_emit").withColumn("_touched", F.max("_new_in_frame").over(position))
+    copy_no = F.row_number().over(position.orderBy("moving_avg_15min"))
+    return changed.where("_touched").withColumn("copy_no", copy_no).select(*OUTPUT, "copy_no")
 
 
 def _apply_batch(base: str, lookback_days: int):

@@ -47,3 +47,35 @@ def test_short_instances_average_fewer_rows(spark):
     )
     got = [r.moving_avg_15min for r in moving_average(df, bucket_seconds=1).orderBy("time").collect()]
     assert got == [0.0, 0.5, 1.0]
+
+
+@pytest.mark.parametrize("bucket_seconds", [1, 60])
+def test_flag_in_frame(spark, bucket_seconds):
+    rng = random.Random(11)
+    points = made_up_points(seed=3, n=500)
+    flags = {}
+    for p in points:
+        # Copies are full copies, so they share the flag.
+        p["new"] = flags.setdefault((p["src_partition"], p["src_offset"]), rng.random() < 0.05)
+    df = spark.createDataFrame(
+        points, "src_partition int, src_offset bigint, time timestamp, instance string, market_value double, new boolean"
+    )
+    got = moving_average(df, bucket_seconds=bucket_seconds, flag="new").collect()
+    from collections import defaultdict
+
+    by_instance = defaultdict(list)
+    for p in points:
+        by_instance[p["instance"]].append(p)
+    expected = []
+    for rows in by_instance.values():
+        rows.sort(key=lambda p: (p["time"], p["src_partition"], p["src_offset"]))
+        for i, p in enumerate(rows):
+            expected.append({**p, "new_in_frame": any(q["new"] for q in rows[max(0, i - 15): i + 1])})
+    # Copies tie on every order key, so compare per position how many copies see a flagged frame.
+    def summary(rows):
+        out = defaultdict(int)
+        for r in rows:
+            out[(r["src_partition"], r["src_offset"])] += int(r["new_in_frame"])
+        return dict(out)
+
+    assert summary([r.asDict() for r in got]) == summary(expected)
