@@ -9,9 +9,11 @@ Those rows are upserted into the stored table (see ``upserts``), so after
 any number of restarts the table equals the batch metric over every row
 delivered so far.
 
-State grows with windows times keys.  ``watermark`` opts into bounding it:
-windows older than the watermark are dropped from state and rows later than
-it are ignored, which changes results for late data.
+State grows with windows times keys, so it is kept in Spark's RocksDB state
+store (off-heap, spilling to local disk, with changelog checkpoints) rather
+than in executor memory.  ``watermark`` opts into bounding it: windows older
+than the watermark are dropped from state and rows later than it are
+ignored, which changes results for late data.
 """
 
 from __future__ import annotations
@@ -25,6 +27,21 @@ from tapewire.streaming.sinks import with_trigger
 from tapewire.streaming.upserts import read_upserted, upsert_writer
 
 
+STATE_STORE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+ROCKSDB_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB for queries this session starts from now on.
+
+    A query records its provider in its checkpoint, so a restarted query keeps
+    the provider it began with.
+    """
+    spark.conf.set(STATE_STORE_PROVIDER, ROCKSDB_PROVIDER)
+    spark.conf.set(ROCKSDB_CHANGELOG, "true")
+
+
 def maintain_windowed_view(
     view_stream: DataFrame,
     metric: Callable[[DataFrame], DataFrame],
@@ -32,8 +49,15 @@ def maintain_windowed_view(
     checkpoint: str,
     trigger: dict | None = None,
     watermark: str | None = None,
+    rocksdb_state: bool = True,
 ) -> StreamingQuery:
-    """Run ``metric`` over ``view_stream`` and keep its current rows stored at ``table``."""
+    """Run ``metric`` over ``view_stream`` and keep its current rows stored at ``table``.
+
+    With ``rocksdb_state`` (the default) the session's state store becomes
+    RocksDB before the query starts.
+    """
+    if rocksdb_state:
+        use_rocksdb_state(view_stream.sparkSession)
     source = view_stream if watermark is None else view_stream.withWatermark("event_time", watermark)
     writer = (
         metric(source)
