@@ -27,6 +27,8 @@ from tapewire.streaming.sinks import materialize_view
 from tapewire.streaming.windowed import maintain_windowed_view, read_windowed_view
 
 RUN_ONCE = {"availableNow": True}
+# Upsert tables fold their batch history into one base this often.
+COMPACT_EVERY = 100
 
 # Topic segments delivered before the stop, and the full list after the restart.
 FIRST_DELIVERY = [jobs.TOPIC_TABLE]
@@ -100,7 +102,10 @@ def windowed_job(
 
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         def start(raw, base, checkpoint):
-            return maintain_windowed_view(view(raw), metric, f"{base}/table", checkpoint, RUN_ONCE, watermark)
+            return maintain_windowed_view(
+                view(raw), metric, f"{base}/table", checkpoint, RUN_ONCE, watermark,
+                keys=keys, compact_every=COMPACT_EVERY,
+            )
 
         base = deliver_with_restart(spark, data_dir, name, start)
         return read_windowed_view(spark, f"{base}/table", keys, _columns_of(spark, metric, view))
@@ -155,7 +160,7 @@ def market_value_moving_avg_stream(spark: SparkSession, data_dir: str) -> DataFr
     """Stored sixteen-row moving average, rows after a late snapshot revised."""
 
     def start(raw, base, checkpoint):
-        return maintain_moving_avg(jobs.snapshot_view_of(raw), base, checkpoint, RUN_ONCE)
+        return maintain_moving_avg(jobs.snapshot_view_of(raw), base, checkpoint, RUN_ONCE, compact_every=COMPACT_EVERY)
 
     base = deliver_with_restart(spark, data_dir, "market_value_moving_avg_stream", start)
     return read_moving_avg(spark, base)

@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapewire.operators.moving_avg import FRAME_ROWS, ORDER, moving_average, snapshot_points
 from tapewire.streaming.sinks import with_trigger
-from tapewire.streaming.upserts import BATCH_COLUMN, batch_folder, read_batches, read_upserted, write_batch
+from tapewire.streaming.upserts import BATCH_COLUMN, batch_folder, compact, read_partitioned, read_upserted, write_batch
 
 OUTPUT = ["src_partition", "src_offset", "time", "instance", "market_value", "moving_avg_15min"]
 _OUTPUT_DDL = (
@@ -81,7 +81,7 @@ def revised_rows(
     ``lookback_days``) are read.  Instances that find fewer than
     ``frame_rows - 1`` earlier rows there, and only those, also read older days.
     """
-    history = read_batches(spark, _history(base)).where(F.col(BATCH_COLUMN) <= batch_id)
+    history = read_partitioned(spark, _history(base)).where(F.col(BATCH_COLUMN) <= batch_id)
     order = F.struct(*ORDER)
     first_new = (
         history.where(F.col(BATCH_COLUMN) == batch_id)
@@ -126,13 +126,16 @@ def revised_rows(
     return changed.where("_touched").withColumn("copy_no", copy_no).select(*OUTPUT, "copy_no")
 
 
-def _apply_batch(base: str, lookback_days: int):
+def _apply_batch(base: str, lookback_days: int, compact_every: int | None):
     def apply(view_batch: DataFrame, batch_id: int) -> None:
         points = snapshot_points(view_batch)
         if points.isEmpty():
             return
+        spark = view_batch.sparkSession
         store_points(points, base, batch_id)
-        write_batch(revised_rows(view_batch.sparkSession, base, batch_id, lookback_days=lookback_days), _table(base), batch_id)
+        write_batch(revised_rows(spark, base, batch_id, lookback_days=lookback_days), _table(base), batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact(spark, _table(base), KEYS, batch_id)
 
     return apply
 
@@ -143,10 +146,11 @@ def maintain_moving_avg(
     checkpoint: str,
     trigger: dict | None = None,
     lookback_days: int = LOOKBACK_DAYS,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Keep the moving average of ``view_stream`` (the snapshot view) stored under ``base``."""
     writer = view_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        _apply_batch(base, lookback_days)
+        _apply_batch(base, lookback_days, compact_every)
     )
     return with_trigger(writer, trigger).start()
 

@@ -1,11 +1,16 @@
 """Upsert tables on plain Parquet, written by ``foreachBatch``.
 
 A stored view whose rows change (a window revised by a late row) is kept as
-one folder per micro-batch, ``batch_id=N``, holding the rows that batch
-changed.  Writing a batch overwrites its own folder only, so a retried batch
-replaces its earlier attempt and never adds to it.  A reader takes, for every
-key, the row of the highest batch id; no row ever needs deleting because a
-key, once present, stays present.
+one folder per micro-batch, ``batches/batch_id=N``, holding the rows that
+batch changed.  Writing a batch overwrites its own folder only, so a retried
+batch replaces its earlier attempt and never adds to it.  A reader takes, for
+every key, the row of the highest batch id; no row ever needs deleting
+because a key, once present, stays present.
+
+Compaction folds every batch up to ``M`` into ``bases/upto=M`` (the latest
+row per key).  Readers then read the newest complete base and only the
+batches after it, so a long-running stream's reads stay bounded by the
+table's size plus recent changes, not by its whole history of versions.
 """
 
 from __future__ import annotations
@@ -16,43 +21,108 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch_id"
+BASE_COLUMN = "upto"
 
 
-def batch_folder(table: str, batch_id: int) -> str:
-    return f"{table.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
+def batch_folder(path: str, batch_id: int) -> str:
+    return f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Store one micro-batch's changed rows, replacing any earlier attempt of it."""
-    df.write.mode("overwrite").parquet(batch_folder(table, batch_id))
+def _batches(table: str) -> str:
+    return f"{table.rstrip('/')}/batches"
 
 
-def upsert_writer(table: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that upserts each batch into ``table``."""
+def _bases(table: str) -> str:
+    return f"{table.rstrip('/')}/bases"
 
-    def write(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, table, batch_id)
 
-    return write
+def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
+    """Store one micro-batch's changed rows, replacing any earlier attempt of it."""
+    df.write.mode("overwrite").parquet(batch_folder(_batches(table), batch_id))
 
 
-def read_batches(spark: SparkSession, table: str) -> DataFrame:
-    """Every stored version of every row, with its ``batch_id``."""
-    return spark.read.option("basePath", table).parquet(table)
+def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
+    """A folder of ``name=value`` subfolders, with the partition columns."""
+    return spark.read.option("basePath", path).parquet(path)
 
 
-def latest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+def read_batches(spark: SparkSession, table: str) -> DataFrame:
+    """Every stored batch version of every row, with its ``batch_id``."""
+    return read_partitioned(spark, _batches(table))
+
+
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def latest_base(spark: SparkSession, table: str) -> int | None:
+    """Batch id the newest complete compaction folds up to, if any."""
+    fs, bases = _hadoop_fs(spark, _bases(table))
+    if not fs.exists(bases):
+        return None
+    done = []
+    for status in fs.listStatus(bases):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{BASE_COLUMN}="):
+            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                done.append(int(name.split("=", 1)[1]))
+    return max(done) if done else None
+
+
+def versions(spark: SparkSession, table: str, upto: int | None = None) -> DataFrame:
+    """Stored versions a reader needs: the newest base and the batches after it."""
+    base = latest_base(spark, table)
+    if upto is not None and base is not None and base > upto:
+        base = None
+    batches = read_batches(spark, table)
+    if upto is not None:
+        batches = batches.where(F.col(BATCH_COLUMN) <= upto)
+    if base is None:
+        return batches
+    folded = spark.read.parquet(f"{_bases(table)}/{BASE_COLUMN}={base}").withColumn(BATCH_COLUMN, F.lit(base))
+    return batches.where(F.col(BATCH_COLUMN) > base).unionByName(folded.select(*batches.columns))
+
+
+def latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the version of the highest batch id.
 
     Keys compare exactly, NULL equal to NULL, as grouping does.
     """
-    values = [c for c in versions.columns if c not in (*keys, BATCH_COLUMN)]
-    newest = versions.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row")
-    )
+    values = [c for c in rows.columns if c not in (*keys, BATCH_COLUMN)]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row"))
     return newest.select(*keys, *[F.col(f"_row.`{v}`").alias(v) for v in values])
 
 
 def read_upserted(spark: SparkSession, table: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The current table: the latest stored version of each key, as ``columns``."""
-    return latest(read_batches(spark, table), keys).select(*columns)
+    return latest(versions(spark, table), keys).select(*columns)
+
+
+def compact(spark: SparkSession, table: str, keys: Sequence[str], upto: int) -> None:
+    """Fold every version up to batch ``upto`` into ``bases/upto=<upto>``.
+
+    Readers switch to the new base only once it is complete (its ``_SUCCESS``
+    marker exists); earlier batches and bases stay where they are.
+    """
+    current = latest(versions(spark, table, upto), keys)
+    current.write.mode("overwrite").parquet(f"{_bases(table)}/{BASE_COLUMN}={upto}")
+
+
+def upsert_writer(
+    table: str, keys: Sequence[str] | None = None, compact_every: int | None = None
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that upserts each batch into ``table``.
+
+    With ``keys`` and ``compact_every``, every ``compact_every``-th batch also
+    compacts the table.
+    """
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        write_batch(df, table, batch_id)
+        if keys and compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact(df.sparkSession, table, keys, batch_id)
+
+    return write

@@ -50,11 +50,14 @@ def maintain_windowed_view(
     trigger: dict | None = None,
     watermark: str | None = None,
     rocksdb_state: bool = True,
+    keys: Sequence[str] | None = None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Run ``metric`` over ``view_stream`` and keep its current rows stored at ``table``.
 
     With ``rocksdb_state`` (the default) the session's state store becomes
-    RocksDB before the query starts.
+    RocksDB before the query starts.  With the metric's ``keys`` and
+    ``compact_every``, the stored table is compacted every that many batches.
     """
     if rocksdb_state:
         use_rocksdb_state(view_stream.sparkSession)
@@ -63,7 +66,7 @@ def maintain_windowed_view(
         metric(source)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert_writer(table))
+        .foreachBatch(upsert_writer(table, keys, compact_every))
     )
     return with_trigger(writer, trigger).start()
 
