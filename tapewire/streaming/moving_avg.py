@@ -74,12 +74,15 @@ def revised_rows(
     batch_id: int,
     frame_rows: int = FRAME_ROWS,
     lookback_days: int = LOOKBACK_DAYS,
+    persisted: list[DataFrame] | None = None,
 ) -> DataFrame:
     """Rows whose average batch ``batch_id`` may change, recomputed.
 
     Only history days from the batch's earliest new row (less
     ``lookback_days``) are read.  Instances that find fewer than
     ``frame_rows - 1`` earlier rows there, and only those, also read older days.
+    The small context set is persisted while it is checked and used; it is
+    appended to ``persisted`` for the caller to release after writing.
     """
     history = read_partitioned(spark, _history(base)).where(F.col(BATCH_COLUMN) <= batch_id)
     order = F.struct(*ORDER)
@@ -96,7 +99,9 @@ def revised_rows(
     first = first_new.select("instance", "_first")
     recent = history.where(F.col(DAY_COLUMN) >= lower).select(*columns).join(first, "instance")
     after = recent.where(order >= F.col("_first"))
-    context = _latest_before(recent.where(order < F.col("_first")), frame_rows - 1)
+    context = _latest_before(recent.where(order < F.col("_first")), frame_rows - 1).persist()
+    if persisted is not None:
+        persisted.append(context)
     found = context.groupBy("instance").agg(F.count(F.lit(1)).alias("_found"))
     short = (
         first.join(found, "instance", "left")
@@ -128,14 +133,21 @@ def revised_rows(
 
 def _apply_batch(base: str, lookback_days: int, compact_every: int | None):
     def apply(view_batch: DataFrame, batch_id: int) -> None:
-        points = snapshot_points(view_batch)
-        if points.isEmpty():
-            return
-        spark = view_batch.sparkSession
-        store_points(points, base, batch_id)
-        write_batch(revised_rows(spark, base, batch_id, lookback_days=lookback_days), _table(base), batch_id)
-        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            compact(spark, _table(base), KEYS, batch_id)
+        # The batch is decoded once and reused by the emptiness check and the store.
+        points = snapshot_points(view_batch).persist()
+        persisted = [points]
+        try:
+            if points.isEmpty():
+                return
+            spark = view_batch.sparkSession
+            store_points(points, base, batch_id)
+            revised = revised_rows(spark, base, batch_id, lookback_days=lookback_days, persisted=persisted)
+            write_batch(revised, _table(base), batch_id)
+            if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+                compact(spark, _table(base), KEYS, batch_id)
+        finally:
+            for df in persisted:
+                df.unpersist()
 
     return apply
 
