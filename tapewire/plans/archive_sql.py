@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the archive backfill jobs.
+"""DuckDB SQL restating what the archive backfill jobs return.
 
 Each constant states, over the ``instrument_archive`` table, what one job in
 ``tapewire.plans.jobs`` returns; the tests run both and compare.  They are

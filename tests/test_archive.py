@@ -1,4 +1,4 @@
-"""Archive backfill jobs against their DuckDB reference SQL."""
+"""Archive backfill jobs against DuckDB SQL that restates them."""
 
 import duckdb
 import pytest
@@ -26,9 +26,9 @@ def duck(folder: str, sql: str):
 
 @pytest.mark.parametrize("name, sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["odd", "sf0.01"])
-def test_matches_reference_sql(spark, data_root, which, name, sql):
+def test_matches_duckdb_sql(spark, data_root, which, name, sql):
     folder = str(data_root / which)
     df = getattr(jobs, name)(spark, folder)
     expected = duck(folder, sql)
-    assert expected, "reference returned no rows"
+    assert expected, "the SQL returned no rows"
     assert_same_rows([r.asDict() for r in df.collect()], expected, df.columns)
