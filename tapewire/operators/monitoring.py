@@ -1,14 +1,15 @@
-"""Reports on the health of the topic itself: delivery delay and repeats.
+"""Reports on the health of the topic itself: delay, repeats, name spellings.
 
-The streaming views take every row however late it arrives, and keep every
-delivery of a repeated row.  These reports measure both, so an operator can
-choose a watermark for the bounded-state variant and see where producers
-retry or consumers re-read.
+The streaming views take every row however late it arrives, keep every
+delivery of a repeated row, and group instance names exactly as sent.  These
+reports measure all three, so an operator can choose a watermark for the
+bounded-state variant, see where producers retry or consumers re-read, and
+find accounts whose metrics are split across spellings of one name.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewire.functions import udfs, wire
@@ -20,24 +21,32 @@ LATENESS_QUANTILES = [0.5, 0.9, 0.99]
 PERCENTILE_ACCURACY = 10000
 
 
-def _event_times(raw: DataFrame) -> DataFrame:
-    """``stream, event_time, broker_ts`` for every decodable message of the three streams."""
-    decoders = {
-        wire.SNAPSHOT_STREAM: udfs.decode_snapshot,
-        wire.TRADE_STREAM: udfs.decode_trade,
-        wire.INSTRUMENT_STREAM: udfs.decode_instrument,
-    }
+_DECODERS = {
+    wire.SNAPSHOT_STREAM: udfs.decode_snapshot,
+    wire.TRADE_STREAM: udfs.decode_trade,
+    wire.INSTRUMENT_STREAM: udfs.decode_instrument,
+}
+
+
+def _decoded_fields(raw: DataFrame, fields: list[str], keep: list[str] | None = None) -> DataFrame:
+    """``stream``, the named record fields and ``keep`` for every decodable message of the three streams."""
+    extra = list(keep or [])
     parts = []
-    for stream, decoder in decoders.items():
-        routed = route_raw(raw, stream, keep=["broker_ts"])
+    for stream, decoder in _DECODERS.items():
+        routed = route_raw(raw, stream, keep=extra)
         parts.append(
-            routed.select(F.lit(stream).alias("stream"), decoder("value").alias("_rec"), "broker_ts")
-            .select("stream", F.col("_rec.event_time").alias("event_time"), "broker_ts")
-            .where(F.col("event_time").isNotNull())
+            routed.select(F.lit(stream).alias("stream"), decoder("value").alias("_rec"), *extra)
+            .where(F.col("_rec").isNotNull())
+            .select("stream", *[F.col(f"_rec.{f}").alias(f) for f in fields], *extra)
         )
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def _event_times(raw: DataFrame) -> DataFrame:
+    """``stream, event_time, broker_ts`` for every decodable message of the three streams."""
+    return _decoded_fields(raw, ["event_time"], keep=["broker_ts"])
+
+
 def delivery_lateness(raw: DataFrame) -> DataFrame:
     """Per stream and hour of broker time: messages and how far event time lags delivery.
 
@@ -102,3 +111,22 @@ def duplicate_deliveries(raw: DataFrame) -> DataFrame:
         )
     )
     return same_position.unionByName(same_payload)
+
+
+def instance_spelling_variants(raw: DataFrame) -> DataFrame:
+    """Instance names that differ only by letter case or surrounding spaces.
+
+    Metrics group instances exactly as sent, so such spellings split one
+    account's figures.  One row per spelling of every name that has more than
+    one: ``normalized`` (lower case, spaces trimmed), ``instance`` as sent,
+    ``messages`` decoded under that spelling (all three streams) and
+    ``spellings`` of the normalized name.
+    """
+    names = _decoded_fields(raw, ["instance"]).withColumn("normalized", F.lower(F.trim("instance")))
+    per_spelling = names.groupBy("normalized", "instance").agg(F.count(F.lit(1)).alias("messages"))
+    spellings = F.count(F.lit(1)).over(Window.partitionBy("normalized"))
+    return (
+        per_spelling.withColumn("spellings", spellings)
+        .where(F.col("spellings") > 1)
+        .select("normalized", "instance", "messages", "spellings")
+    )

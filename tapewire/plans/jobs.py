@@ -263,3 +263,8 @@ def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source positions delivered more than once, and payloads repeated at new positions (written)."""
     return store(spark, monitoring.duplicate_deliveries(topic(spark, data_dir)), "duplicate_deliveries")
+
+
+def instance_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings of instance names that differ only by case or surrounding spaces (written)."""
+    return store(spark, monitoring.instance_spelling_variants(topic(spark, data_dir)), "instance_spelling_variants")

@@ -265,3 +265,22 @@ def test_duplicate_deliveries(spark, odd_dir, raw_rows):
     assert expected
     df = jobs.duplicate_deliveries(spark, odd_dir)
     assert_same_rows(collect(df), expected, df.columns)
+
+
+def test_instance_spelling_variants(spark, odd_dir, raw_rows):
+    from collections import Counter, defaultdict
+
+    counts = Counter()
+    for rec in snapshots(raw_rows) + trades(raw_rows) + instruments(raw_rows):
+        if rec["ds"] is not None:
+            counts[rec["instance"]] += 1
+    groups = defaultdict(list)
+    for name, n in counts.items():
+        groups[name.strip(" ").lower()].append((name, n))
+    expected = [
+        {"normalized": norm, "instance": name, "messages": n, "spellings": len(members)}
+        for norm, members in groups.items() if len(members) > 1 for name, n in members
+    ]
+    assert expected
+    df = jobs.instance_spelling_variants(spark, odd_dir)
+    assert_same_rows(collect(df), expected, df.columns)
