@@ -6,18 +6,17 @@ averages of up to 15 rows after it, so each micro-batch is handled in
 
 1. The batch's snapshot points are stored in a history table
    (``history/batch_id=N/event_day=D``, overwritten on retry).
-2. For each instance the batch touches, the earliest new row in order is
-   found.  Rows of that instance from there on are recomputed, with the 15
-   rows just before it as context (a top-15 per instance that Spark limits
-   map-side before shuffling).
+2. Per-bucket row counts (30-second buckets of event time) pick the rows
+   that can change: buckets holding new rows and those up to 15 rows after
+   them, plus up to 15 rows before them as context.  Only those rows are
+   windowed, so a row days late costs its neighbourhood, not the days after it.
 3. Of those, the rows with a new row in their frame (a new row and up to 15
    after it) are upserted by source position, so a batch writes at most 16
    rows per new row.
 
 Only history days from the batch's earliest new row on (plus a lookback) are
 read; an instance too sparse to find its 15 context rows there reads older
-days too.  Work per batch is bounded by how far back the batch's rows reach,
-not by an instance's whole history.  Full copies of one message share a source
+days too (a top-15 per instance that Spark limits map-side).  Full copies of one message share a source
 position, so stored rows are keyed by position plus a copy number.
 """
 
@@ -41,6 +40,8 @@ DAY_COLUMN = "event_day"
 SECONDS_PER_DAY = 86400
 # Days before a batch's earliest new row read for context before falling back.
 LOOKBACK_DAYS = 1
+# Width of the time buckets that decide which rows a batch recomputes.
+BUCKET_SECONDS = 30
 
 
 def _history(base: str) -> str:
@@ -68,6 +69,35 @@ def _latest_before(rows: DataFrame, keep: int) -> DataFrame:
     return rows.withColumn("_rank", F.row_number().over(latest_first)).where(F.col("_rank") <= keep).drop("_rank")
 
 
+def _chosen_buckets(recent: DataFrame, batch_id: int, reach: int) -> DataFrame:
+    """``instance, _bucket, _emit`` for the time buckets a batch must recompute.
+
+    From row counts per bucket (a small aggregate): a bucket is emitted when it
+    holds a new row or fewer than ``reach`` rows separate it from an earlier
+    bucket that does, since only those rows can have a new row in their frame;
+    it is context when fewer than ``reach`` rows separate it from a later
+    bucket holding a new row, since emitted frames reach that far back.
+    """
+    counts = recent.groupBy("instance", "_bucket").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.max(F.col(BATCH_COLUMN) == F.lit(batch_id)).alias("_has_new"),
+    )
+    by_bucket = Window.partitionBy("instance").orderBy("_bucket")
+    earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    later = by_bucket.rowsBetween(1, Window.unboundedFollowing)
+    ranged = counts.withColumn(
+        "_through", F.sum("_rows").over(by_bucket.rowsBetween(Window.unboundedPreceding, 0))
+    ).withColumn("_before", F.col("_through") - F.col("_rows"))
+    marked = ranged.withColumn(
+        "_last_new", F.max(F.when(F.col("_has_new"), F.col("_through"))).over(earlier)
+    ).withColumn("_next_new", F.min(F.when(F.col("_has_new"), F.col("_before"))).over(later))
+    emit = F.col("_has_new") | (F.col("_before") - F.col("_last_new") < reach)
+    context = F.col("_next_new") - F.col("_through") < reach
+    return marked.where(emit | context).select(
+        "instance", "_bucket", F.coalesce(emit, F.lit(False)).alias("_emit")
+    )
+
+
 def revised_rows(
     spark: SparkSession,
     base: str,
@@ -75,14 +105,18 @@ def revised_rows(
     frame_rows: int = FRAME_ROWS,
     lookback_days: int = LOOKBACK_DAYS,
     persisted: list[DataFrame] | None = None,
+    bucket_seconds: int = BUCKET_SECONDS,
 ) -> DataFrame:
     """Rows whose average batch ``batch_id`` may change, recomputed.
 
     Only history days from the batch's earliest new row (less
-    ``lookback_days``) are read.  Instances that find fewer than
-    ``frame_rows - 1`` earlier rows there, and only those, also read older days.
-    The small context set is persisted while it is checked and used; it is
-    appended to ``persisted`` for the caller to release after writing.
+    ``lookback_days``) are read.  Of those, only time buckets holding new rows,
+    the buckets up to ``frame_rows - 1`` rows after them, and the buckets up to
+    that many rows before them (context) are windowed.  Instances that find
+    fewer than ``frame_rows - 1`` earlier rows in the days read, and only
+    those, take their context from older days.  The small context set is
+    persisted while it is checked; it is appended to ``persisted`` for the
+    caller to release after writing.
     """
     history = read_partitioned(spark, _history(base)).where(F.col(BATCH_COLUMN) <= batch_id)
     order = F.struct(*ORDER)
@@ -97,8 +131,12 @@ def revised_rows(
         return spark.createDataFrame([], _OUTPUT_DDL)
     lower = earliest - lookback_days
     first = first_new.select("instance", "_first")
-    recent = history.where(F.col(DAY_COLUMN) >= lower).select(*columns).join(first, "instance")
-    after = recent.where(order >= F.col("_first"))
+    recent = (
+        history.where(F.col(DAY_COLUMN) >= lower)
+        .select(*columns)
+        .join(first, "instance")
+        .withColumn("_bucket", F.floor(F.unix_seconds("time") / F.lit(bucket_seconds)).cast("long"))
+    )
     context = _latest_before(recent.where(order < F.col("_first")), frame_rows - 1).persist()
     if persisted is not None:
         persisted.append(context)
@@ -108,19 +146,18 @@ def revised_rows(
         .where(F.coalesce(F.col("_found"), F.lit(0)) < frame_rows - 1)
         .select("instance", "_first")
     )
+    chosen = _chosen_buckets(recent, batch_id, frame_rows - 1)
+    frame_input = recent.join(chosen, ["instance", "_bucket"]).drop("_bucket", "_first")
     if short.limit(1).count():
         older = (
             history.where(F.col(DAY_COLUMN) < lower)
             .select(*columns)
             .join(short, "instance")
+            .where(order < F.col("_first"))
+            .drop("_first")
         )
-        context = _latest_before(context.unionByName(older), frame_rows - 1)
-    frame_input = (
-        after.withColumn("_emit", F.lit(True))
-        .unionByName(context.withColumn("_emit", F.lit(False)))
-        .withColumn("_new", F.col(BATCH_COLUMN) == F.lit(batch_id))
-        .drop("_first", BATCH_COLUMN)
-    )
+        frame_input = frame_input.unionByName(_latest_before(older, frame_rows - 1).withColumn("_emit", F.lit(False)))
+    frame_input = frame_input.withColumn("_new", F.col(BATCH_COLUMN) == F.lit(batch_id)).drop(BATCH_COLUMN)
     recomputed = moving_average(frame_input, frame_rows=frame_rows, flag="_new")
     # A row changes only if a new row is in its frame.  All copies of one
     # source position are rewritten together, so their copy numbers stay a

@@ -155,3 +155,34 @@ def test_moving_avg_stream_across_days_with_sparse_instances(spark, tmp_path, lo
 
     batch = moving_avg.market_value_moving_avg(jobs.snapshot_view_of(spark.createDataFrame(all_rows, RAW_SCHEMA)))
     same(read_moving_avg(spark, base), batch)
+
+
+def test_chosen_buckets_match_their_definition(spark):
+    """Random bucket counts: emit and context sets against a brute-force statement."""
+    import random
+
+    from tapewire.streaming.moving_avg import _chosen_buckets
+
+    rng = random.Random(5)
+    rows, layout = [], {}
+    for instance in ["a", "b", "c"]:
+        buckets = sorted(rng.sample(range(200), 60))
+        layout[instance] = []
+        for b in buckets:
+            count = rng.choice([1, 1, 2, 3, 7, 14, 15, 16])
+            new = rng.random() < 0.08
+            layout[instance].append((b, count, new))
+            rows += [(instance, b, 9 if (new and i == 0) else 1) for i in range(count)]
+    df = spark.createDataFrame(rows, "instance string, _bucket long, batch_id int")
+    got = {(r.instance, r._bucket): r._emit for r in _chosen_buckets(df, 9, 15).collect()}
+    expected = {}
+    for instance, buckets in layout.items():
+        def between(i, k, buckets=buckets):
+            return sum(c for _, c, _ in buckets[i + 1:k])
+
+        for j, (b, _, new_j) in enumerate(buckets):
+            emit = new_j or any(buckets[i][2] and between(i, j) < 15 for i in range(j))
+            context = any(buckets[k][2] and between(j, k) < 15 for k in range(j + 1, len(buckets)))
+            if emit or context:
+                expected[(instance, b)] = emit
+    assert got == expected
