@@ -11,6 +11,7 @@ unchanged.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,8 @@ from tapewire.streaming.sinks import ingest_topic as ingest_raw
 from tapewire.streaming.sinks import materialize_view
 from tapewire.streaming.windowed import maintain_windowed_view, read_windowed_view
 
+log = logging.getLogger(__name__)
+
 RUN_ONCE = {"availableNow": True}
 # Upsert tables fold their batch history into one base this often.
 COMPACT_EVERY = 100
@@ -44,16 +47,42 @@ def deliver_with_restart(
     """Run ``start(raw_stream, base, checkpoint)`` to the end of the topic, stop, resume.
 
     Returns the run's base folder, where ``start`` keeps its table.
+    Each delivery's micro-batch progress is logged (see ``delivery_progress``).
     """
     base = run_dir(spark, name)
     checkpoint = f"{base}/checkpoint"
     spread_to = spark.sparkContext.defaultParallelism
-    for segments in (FIRST_DELIVERY, AFTER_RESTART):
+    for label, segments in (("first", FIRST_DELIVERY), ("after_restart", AFTER_RESTART)):
         query = start(read_topic_stream(spark, data_dir, segments, spread_to), base, checkpoint)
         query.awaitTermination()
+        summary = delivery_progress(query)
+        log.info(
+            "%s %s delivery: %d micro-batches, %d input rows, %d ms",
+            name, label, summary["batches"], summary["input_rows"], sum(summary["batch_ms"]),
+            extra={"job": name, "delivery": label, "progress": summary},
+        )
     return base
 
 
+def delivery_progress(query: StreamingQuery) -> dict:
+    """Micro-batch times, input rows and state-store rows of a finished run of ``query``.
+
+    ``state_rows_total`` is the state kept after the run's last batch, summed over
+    stateful operators; ``state_rows_updated`` counts rows written over the run.
+    Batches that read nothing (the final check of an ``availableNow`` run) are left out.
+    """
+    batches = [p for p in query.recentProgress if p.numInputRows > 0]
+    last_state = batches[-1].stateOperators if batches else []
+    return {
+        "batches": len(batches),
+        "batch_ms": [p.batchDuration for p in batches],
+        "input_rows": sum(p.numInputRows for p in batches),
+        "state_rows_total": sum(op.numRowsTotal for op in last_state),
+        "state_rows_updated": sum(op.numRowsUpdated for b in batches for op in b.stateOperators),
+        "state_memory_bytes": sum(op.memoryUsedBytes for op in last_state),
+    }
+
+
 def _append_job(name: str, transform: Callable[[DataFrame], DataFrame]):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         def start(raw, base, checkpoint):

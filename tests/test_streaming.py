@@ -54,6 +54,24 @@ def test_windowed_stream_equals_batch(spark, odd_dir, job, metric, view):
     same(job(spark, odd_dir), metric(view(both_deliveries(spark, odd_dir))))
 
 
+def test_each_delivery_logs_its_micro_batches(spark, odd_dir, caplog):
+    """Both deliveries report their batches, every delivered row, and the windows kept in state."""
+    import logging
+
+    with caplog.at_level(logging.INFO, logger=streams.__name__):
+        stored = streams.traded_value_15min_stream(spark, odd_dir)
+    runs = {r.delivery: r.progress for r in caplog.records if getattr(r, "job", None) == "traded_value_15min_stream"}
+    assert set(runs) == {"first", "after_restart"}
+    first_rows = spark.read.parquet(f"{odd_dir}/{jobs.TOPIC_TABLE}").count()
+    replay_rows = spark.read.parquet(f"{odd_dir}/{jobs.REPLAY_TABLE}").count()
+    assert runs["first"]["input_rows"] == first_rows
+    assert runs["after_restart"]["input_rows"] == replay_rows
+    for progress in runs.values():
+        assert progress["batches"] == len(progress["batch_ms"]) >= 1
+    # No watermark: every window ever seen stays in state, one row per stored window.
+    assert runs["after_restart"]["state_rows_total"] == stored.count()
+
+
 def test_cash_ratio_stream(spark, odd_dir):
     same(streams.cash_ratio_stream(spark, odd_dir), metrics.cash_ratio(metrics.cash_1min(jobs.snapshot_view_of(both_deliveries(spark, odd_dir)))))
 
