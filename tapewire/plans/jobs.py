@@ -132,12 +132,12 @@ def sql_over_topic(
 
 def snapshot_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed snapshot view with whole-second times (written)."""
-    return store(spark, snapshot_view_of(topic(spark, data_dir)), "snapshot_view")
+    return store(spark, snapshot_view_of(topic(spark, data_dir)), "snapshot_view", date_of="event_time")
 
 
 def trade_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed trade view with whole-second times (written)."""
-    return store(spark, trade_view_of(topic(spark, data_dir)), "trade_view")
+    return store(spark, trade_view_of(topic(spark, data_dir)), "trade_view", date_of="event_time")
 
 
 def instrument_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +147,7 @@ def instrument_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def position_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed position rows, one per instrument of each report (written)."""
-    return store(spark, position_view_of(topic(spark, data_dir)), "position_view")
+    return store(spark, position_view_of(topic(spark, data_dir)), "position_view", date_of="event_time")
 
 
 def ordered_snapshot_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,7 +237,8 @@ def archive_instrument_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_position_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed position rows from archived JSON-text reports (written)."""
-    return store(spark, views.archive_position_view(archive(spark, data_dir)), "archive_position_view")
+    df = views.archive_position_view(archive(spark, data_dir))
+    return store(spark, df, "archive_position_view", date_of="event_time")
 
 
 def archive_market_value_1min(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,9 +17,13 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 WAREHOUSE_CONF = "tapewire.warehouse.dir"
+# Partition column of row-level tables: the UTC date of the row's event time.
+DATE_PARTITION = "event_date"
+SECONDS_PER_DAY = 86400
 _local_roots: dict[int, str] = {}
 
 
@@ -76,6 +80,22 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
-def store(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as job ``name``'s table in a fresh run folder; return the stored table."""
-    return write_table(df, _join(run_dir(spark, name), "table"))
+def utc_date(time: str) -> Column:
+    """UTC calendar date of timestamp column ``time``, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(time)) / F.lit(SECONDS_PER_DAY)).cast("int"))
+
+
+def store(spark: SparkSession, df: DataFrame, name: str, date_of: str | None = None) -> DataFrame:
+    """Write ``df`` as job ``name``'s table in a fresh run folder; return the stored table.
+
+    With ``date_of`` (a timestamp column) the table is partitioned by that
+    column's UTC date (``event_date=YYYY-MM-DD`` folders; NULL times go to
+    Spark's default partition), so a reader of some days opens only their
+    folders.  Each write task sorts its own rows by date; nothing is shuffled.
+    The returned table leaves the partition column out, keeping ``df``'s columns.
+    """
+    path = _join(run_dir(spark, name), "table")
+    if date_of is None:
+        return write_table(df, path)
+    dated = df.withColumn(DATE_PARTITION, utc_date(date_of))
+    return write_table(dated, path, [DATE_PARTITION]).select(*df.columns)

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tapewire.operators import decode, metrics
 from tapewire.operators.metrics import METRIC_KEYS
 from tapewire.plans import jobs
-from tapewire.plans.storage import run_dir
+from tapewire.plans.storage import DATE_PARTITION, run_dir, utc_date
 from tapewire.sources.topic import read_topic_stream
 from tapewire.streaming.moving_avg import maintain_moving_avg, read_moving_avg
 from tapewire.streaming.sinks import ingest_topic as ingest_raw
@@ -83,13 +83,18 @@ def delivery_progress(query: StreamingQuery) -> dict:
     }
 
 
-def _append_job(name: str, transform: Callable[[DataFrame], DataFrame]):
+def _append_job(name: str, transform: Callable[[DataFrame], DataFrame], date_of: str | None = None):
+    """A job keeping ``transform`` of the topic stored, partitioned by the UTC date of ``date_of``."""
+
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         def start(raw, base, checkpoint):
-            return materialize_view(transform(raw), f"{base}/table", checkpoint, RUN_ONCE)
+            rows, by = transform(raw), None
+            if date_of is not None:
+                rows, by = rows.withColumn(DATE_PARTITION, utc_date(date_of)), [DATE_PARTITION]
+            return materialize_view(rows, f"{base}/table", checkpoint, RUN_ONCE, partition_by=by)
 
         base = deliver_with_restart(spark, data_dir, name, start)
-        return spark.read.parquet(f"{base}/table")
+        return spark.read.parquet(f"{base}/table").drop(DATE_PARTITION)
 
     job.__name__ = name
     job.__doc__ = f"Stored {name.replace('_', ' ')}, kept current across a stop and restart."
@@ -111,9 +116,9 @@ materialize_trades = _append_job("materialize_trades", jobs.trade_records)
 materialize_instruments = _append_job(
     "materialize_instruments", lambda raw: decode.instrument_rows_as_json(jobs.instrument_records(raw))
 )
-snapshot_view_stream = _append_job("snapshot_view_stream", jobs.snapshot_view_of)
-trade_view_stream = _append_job("trade_view_stream", jobs.trade_view_of)
-position_view_stream = _append_job("position_view_stream", jobs.position_view_of)
+snapshot_view_stream = _append_job("snapshot_view_stream", jobs.snapshot_view_of, date_of="event_time")
+trade_view_stream = _append_job("trade_view_stream", jobs.trade_view_of, date_of="event_time")
+position_view_stream = _append_job("position_view_stream", jobs.position_view_of, date_of="event_time")
 
 
 def _columns_of(spark: SparkSession, metric, view) -> list[str]:

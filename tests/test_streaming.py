@@ -36,8 +36,19 @@ def test_materialized_instruments(spark, odd_dir):
     same(stored, batch)
 
 
-def test_position_view_stream(spark, odd_dir):
-    same(streams.position_view_stream(spark, odd_dir), jobs.position_view_of(both_deliveries(spark, odd_dir)))
+@pytest.mark.parametrize(
+    "job, view",
+    [
+        (streams.snapshot_view_stream, jobs.snapshot_view_of),
+        (streams.trade_view_stream, jobs.trade_view_of),
+        (streams.position_view_stream, jobs.position_view_of),
+    ],
+    ids=["snapshot", "trade", "position"],
+)
+def test_view_streams_equal_batch(spark, odd_dir, job, view):
+    stored = job(spark, odd_dir)
+    assert "event_date" not in stored.columns
+    same(stored, view(both_deliveries(spark, odd_dir)))
 
 
 @pytest.mark.parametrize(

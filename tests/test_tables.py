@@ -120,6 +120,35 @@ def test_views(spark, odd_dir, snapshot_view_rows, trade_view_rows, position_row
     assert_same_rows(collect(pos), position_rows, pos.columns)
 
 
+def test_views_are_stored_by_utc_event_date(spark, odd_dir, snapshot_view_rows):
+    """Each row lands in the folder of its event time's UTC date; NULL times in the default one."""
+    import datetime as dt
+    from collections import Counter
+
+    from pyspark.sql import functions as F
+
+    snap = jobs.snapshot_view(spark, odd_dir)
+    assert "event_date" not in snap.columns
+    root = snap.inputFiles()[0].rsplit("/event_date=", 1)[0]
+    stored = spark.read.parquet(root)
+    got = Counter((r.event_date, r.src_partition, r.src_offset) for r in stored.collect())
+
+    def utc_date(t):
+        if t is None:
+            return None
+        return dt.datetime.fromtimestamp(t.replace(tzinfo=dt.timezone.utc).timestamp(), dt.timezone.utc).date()
+
+    expected = Counter((utc_date(r["event_time"]), r["src_partition"], r["src_offset"]) for r in snapshot_view_rows)
+    assert got == expected
+    assert any(d is None for d, _, _ in expected)
+
+    day = min(d for d, _, _ in expected if d is not None)
+    one_day = stored.where(F.col("event_date") == F.lit(day))
+    plan = one_day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan
+    assert one_day.count() == sum(n for (d, _, _), n in expected.items() if d == day)
+
+
 def test_instrument_columns(spark, odd_dir, raw_rows):
     expected = []
     for rec in instruments(raw_rows):
