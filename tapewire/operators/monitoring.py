@@ -94,9 +94,13 @@ def duplicate_deliveries(raw: DataFrame) -> DataFrame:
             F.lit(1).cast("bigint").alias("positions"),
         )
     )
-    distinct_positions = raw.select("key", "value", *POSITION).dropDuplicates(["key", "value", *POSITION])
+    # Payloads are compared by SHA-256 digest, so the two shuffles below carry
+    # 32 bytes per row instead of the payload; both combine map-side, so a
+    # payload repeated at a huge number of positions costs one row per task.
+    digested = raw.select("key", F.unhex(F.sha2("value", 256)).alias("_digest"), *POSITION)
+    distinct_positions = digested.dropDuplicates(["key", "_digest", *POSITION])
     same_payload = (
-        distinct_positions.groupBy("key", "value")
+        distinct_positions.groupBy("key", "_digest")
         .agg(
             F.count(F.lit(1)).alias("positions"),
             F.min(F.struct(*POSITION)).alias("_first"),
