@@ -35,6 +35,10 @@ def _instrument(values: pa.Array) -> pa.Array:
     return wire.decode_instruments(values)
 
 
+def _header(streams: pa.Array, values: pa.Array) -> pa.Array:
+    return wire.decode_headers(streams, values)
+
+
 def _payload_failed(streams: pa.Array, values: pa.Array) -> pa.Array:
     return wire.payload_failures(streams, values)
 
@@ -48,6 +52,7 @@ def _udfs() -> dict:
         "snapshot": F.arrow_udf(_snapshot, wire.SNAPSHOT_STRUCT).asNondeterministic(),
         "trade": F.arrow_udf(_trade, wire.TRADE_STRUCT).asNondeterministic(),
         "instrument": F.arrow_udf(_instrument, wire.INSTRUMENT_STRUCT).asNondeterministic(),
+        "header": F.arrow_udf(_header, wire.HEADER_STRUCT).asNondeterministic(),
         "payload_failed": F.arrow_udf(_payload_failed, "boolean").asNondeterministic(),
     }
 
@@ -72,6 +77,14 @@ def decode_instrument(value: Column | str) -> Column:
     return _udfs()["instrument"](value)
 
 
+def decode_header(stream: Column | str, value: Column | str) -> Column:
+    """``struct<ds, instance, market_type, event_time, log_time>`` of a payload, parsed by its stream label.
+
+    NULL for a label other than the three streams or a payload that does not parse.
+    """
+    return _udfs()["header"](stream, value)
+
+
 def payload_failed(stream: Column | str, value: Column | str) -> Column:
     """True where the payload of a known stream is NULL or malformed for its type."""
     return _udfs()["payload_failed"](stream, value)

@@ -283,6 +283,32 @@ _CLASS_BY_STREAM = {
 }
 
 
+# Fields every payload message carries, whatever its stream.
+HEADER_COLUMNS = ["ds", "instance", "market_type", "event_time", "log_time"]
+HEADER_PAIRS = _scalar_fields(ACCOUNT_SNAPSHOT_FIELDS, HEADER_COLUMNS)
+HEADER_STRUCT = _spark_struct(HEADER_PAIRS)
+_ARROW_HEADER = _arrow_struct(HEADER_PAIRS)
+
+
+def decode_headers(streams: pa.Array, values: pa.Array) -> pa.Array:
+    """The fields all payloads share, each parsed as the message its stream label names.
+
+    NULL where the label is not one of the three streams or the payload does
+    not parse.  Instrument rows are skipped over, not built.
+    """
+    classes = message_classes()
+    columns = {n: [] for n in HEADER_COLUMNS}
+    missing = []
+    for stream, payload in zip(streams.to_pylist(), values.to_pylist()):
+        name = _CLASS_BY_STREAM.get(stream)
+        msg = None if name is None else _parse(classes[name], payload)
+        missing.append(msg is None)
+        for n in HEADER_COLUMNS:
+            columns[n].append(None if msg is None else getattr(msg, n))
+    arrays = [pa.array(columns[n], type=_ARROW_HEADER.field(n).type) for n in HEADER_COLUMNS]
+    return pa.StructArray.from_arrays(arrays, fields=list(_ARROW_HEADER), mask=pa.array(missing, pa.bool_()))
+
+
 def payload_failures(streams: pa.Array, values: pa.Array) -> pa.Array:
     """True where a known stream's payload is NULL or does not parse as its message.
 

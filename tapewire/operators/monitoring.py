@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewire.functions import udfs, wire
-from tapewire.operators.decode import POSITION, route_raw
+from tapewire.operators.decode import POSITION, tag_messages
 
 # Quantiles of delivery delay reported per stream and hour.
 LATENESS_QUANTILES = [0.5, 0.9, 0.99]
@@ -21,25 +21,24 @@ LATENESS_QUANTILES = [0.5, 0.9, 0.99]
 PERCENTILE_ACCURACY = 10000
 
 
-_DECODERS = {
-    wire.SNAPSHOT_STREAM: udfs.decode_snapshot,
-    wire.TRADE_STREAM: udfs.decode_trade,
-    wire.INSTRUMENT_STREAM: udfs.decode_instrument,
-}
+# Streams whose payloads the reports read.
+_PAYLOAD_STREAMS = [wire.SNAPSHOT_STREAM, wire.TRADE_STREAM, wire.INSTRUMENT_STREAM]
 
 
 def _decoded_fields(raw: DataFrame, fields: list[str], keep: list[str] | None = None) -> DataFrame:
-    """``stream``, the named record fields and ``keep`` for every decodable message of the three streams."""
+    """``stream``, the named header fields and ``keep`` for every decodable message of the three streams.
+
+    One pass: keys are tagged once and each payload's header is parsed by its
+    own stream's message type, without building instrument rows.
+    """
     extra = list(keep or [])
-    parts = []
-    for stream, decoder in _DECODERS.items():
-        routed = route_raw(raw, stream, keep=extra)
-        parts.append(
-            routed.select(F.lit(stream).alias("stream"), decoder("value").alias("_rec"), *extra)
-            .where(F.col("_rec").isNotNull())
-            .select("stream", *[F.col(f"_rec.{f}").alias(f) for f in fields], *extra)
-        )
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    tagged = tag_messages(raw.select(*POSITION, "key", "value", *extra), keep=extra)
+    return (
+        tagged.where(F.col("stream").isin(*_PAYLOAD_STREAMS))
+        .select("stream", udfs.decode_header("stream", "value").alias("_rec"), *extra)
+        .where(F.col("_rec").isNotNull())
+        .select("stream", *[F.col(f"_rec.{f}").alias(f) for f in fields], *extra)
+    )
 
 
 def _event_times(raw: DataFrame) -> DataFrame:

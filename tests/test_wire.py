@@ -114,3 +114,29 @@ def test_payload_failures_only_for_known_streams():
     streams = pa.array(["trade", "trade", "nope", None, "account_snapshot"])
     values = pa.array([bytes.fromhex(TRADE_HEX), None, b"\x00", b"\x00", bytes.fromhex("1205")], pa.binary())
     assert wire.payload_failures(streams, values).to_pylist() == [False, True, None, None, True]
+
+
+def test_headers_match_the_full_decoders(odd_dir):
+    """Header decoding of every odd topic row equals the common fields of its stream's full decoder."""
+    import pyarrow.parquet as pq
+
+    from tapewire.functions.wire import HEADER_COLUMNS
+
+    table = pq.read_table(f"{odd_dir}/topic_messages.parquet", columns=["key", "value"])
+    keys = wire.decode_keys(table["key"].combine_chunks()).to_pylist()
+    streams = pa.array([None if k is None else k["stream"] for k in keys], pa.string())
+    values = table["value"].combine_chunks()
+    headers = wire.decode_headers(streams, values).to_pylist()
+    full = {
+        wire.SNAPSHOT_STREAM: wire.decode_snapshots(values).to_pylist(),
+        wire.TRADE_STREAM: wire.decode_trades(values).to_pylist(),
+        wire.INSTRUMENT_STREAM: wire.decode_instruments(values).to_pylist(),
+    }
+    seen = set()
+    for i, (stream, header) in enumerate(zip(streams.to_pylist(), headers)):
+        record = full[stream][i] if stream in full else None
+        expected = None if record is None else {c: record[c] for c in HEADER_COLUMNS}
+        assert header == expected, (i, stream)
+        seen.add((stream in full, header is None))
+    # Decoded rows, undecodable payloads of known streams, and other labels all occur.
+    assert seen == {(True, False), (True, True), (False, True)}
