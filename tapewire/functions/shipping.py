@@ -3,7 +3,7 @@
 Arrow UDFs and ``mapInArrow`` functions are pickled by reference, so every
 executor's Python worker must be able to import ``tapewire``.  When the
 package is installed (site-packages) nothing is needed.  Otherwise the
-package's files are zipped once per SparkContext and registered with
+package's files are zipped once per Spark application and registered with
 ``addPyFile``, which Spark copies to every executor, as ``--py-files`` would.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 
 import tapewire
 
-_shipped: set[int] = set()
+_shipped: set[str] = set()
 
 
 def ship_package(spark: SparkSession | None = None) -> None:
@@ -25,7 +25,7 @@ def ship_package(spark: SparkSession | None = None) -> None:
     if spark is None:
         return
     sc = spark.sparkContext
-    if id(sc) in _shipped:
+    if sc.applicationId in _shipped:
         return
     package_dir = Path(tapewire.__file__).resolve().parent
     if not {"site-packages", "dist-packages"} & set(package_dir.parts):
@@ -35,4 +35,4 @@ def ship_package(spark: SparkSession | None = None) -> None:
                 if f.is_file() and "__pycache__" not in f.parts:
                     z.write(f, f.relative_to(package_dir.parent))
         sc.addPyFile(str(archive))
-    _shipped.add(id(sc))
+    _shipped.add(sc.applicationId)

@@ -43,10 +43,14 @@ def _payload_failed(streams: pa.Array, values: pa.Array) -> pa.Array:
     return wire.payload_failures(streams, values)
 
 
-@functools.cache
 def _udfs() -> dict:
-    """The UDF objects, created on first use (where a session exists)."""
+    """The UDF objects, with the package shipped to the session in use."""
     ship_package()
+    return _built()
+
+
+@functools.cache
+def _built() -> dict:
     return {
         "key": F.arrow_udf(_key, wire.KEY_STRUCT).asNondeterministic(),
         "snapshot": F.arrow_udf(_snapshot, wire.SNAPSHOT_STRUCT).asNondeterministic(),
