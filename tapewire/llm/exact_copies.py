@@ -30,9 +30,12 @@ def squeezed(text: Column) -> Column:
 
 
 def _numbers(parts: DataFrame, *columns: str) -> DataFrame:
-    """An integer for every value of ``columns`` that occurs more than once, in sort order."""
+    """An integer for every value of ``columns`` that occurs more than once.
+
+    Grouping has brought equal values together, so each task sorts and numbers its own.
+    """
     repeated = parts.groupBy(*columns).agg(F.sum("copies").alias("all")).where("all > 1").drop("all")
-    return checkpoint(repeated.orderBy(*columns).withColumn("name", F.monotonically_increasing_id()))
+    return checkpoint(repeated.sortWithinPartitions(*columns).withColumn("name", F.monotonically_increasing_id()))
 
 
 def exact_copies(
