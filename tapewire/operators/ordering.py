@@ -5,29 +5,25 @@ rows equal in every sort key share a rank (SQL ``rank()``).  A window with no
 partition would move every row into one task; instead the rank is computed
 the way Spark numbers rows in ``zipWithIndex``:
 
-1. ``repartitionByRange`` + ``sortWithinPartitions`` give a global order
-   spread over many tasks.  Equal keys always land in one partition.  The
-   input is persisted while its range bounds are sampled, so it is computed
-   once.
-2. The sorted data is checkpointed, so later passes see exactly the same
-   partitions and lineage is cut.
-3. One small job counts the rows of each partition; the prefix sums of those
-   counts (one number per partition) are each partition's rank offset.
-4. ``mapInArrow`` ranks rows inside each partition in one ordered pass,
-   vectorized per Arrow batch.
-
-The result keeps the range partitioning, so it is also returned in rank order.
+1. ``repartitionByRange`` + ``sortWithinPartitions`` give a global order spread
+   over many tasks.  A hash of the whole row breaks ties, so rows that are equal
+   in every sort key can be spread too.
+2. ``mapInArrow`` ranks rows inside each partition in one ordered pass.  The
+   result is checkpointed together with the partition's number, so later steps do
+   not depend on how Spark arranges its tasks.
+3. One small job gives each partition's row count and its first and last keys.
+   From these (one row per partition) follow the rank at which each partition
+   starts, and the rank of ties that began in an earlier one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import StorageLevel, TaskContext
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -51,9 +47,9 @@ def _same_as_previous(column: pa.Array, carried: pa.Array | None) -> np.ndarray:
     return same
 
 
-def _rank_partitions(offsets: list[int], keys: Sequence[str]):
+def _rank_within(keys: Sequence[str]):
     def rank(batches):
-        seen = offsets[TaskContext.get().partitionId()]
+        seen = 0
         carried = None
         current_rank = 0
         for batch in batches:
@@ -72,7 +68,7 @@ def _rank_partitions(offsets: list[int], keys: Sequence[str]):
             carried = {k: batch.column(k).slice(n - 1, 1) for k in keys}
             yield pa.RecordBatch.from_arrays(
                 list(batch.columns) + [pa.array(ranks, pa.int64())],
-                names=list(batch.schema.names) + ["rank"],
+                names=list(batch.schema.names) + ["_rank"],
             )
 
     return rank
@@ -80,17 +76,28 @@ def _rank_partitions(offsets: list[int], keys: Sequence[str]):
 
 def ranked_in_order(df: DataFrame, keys: Sequence[str], partitions: int | None = None) -> DataFrame:
     """Every row of ``df`` plus ``rank`` by ``keys`` ascending, NULLs last, in rank order."""
-    order = [F.asc_nulls_last(k) for k in keys]
+    order = [*(F.asc_nulls_last(k) for k in keys), F.xxhash64(*df.columns)]
     spark = df.sparkSession
     ship_package(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Range partitioning first samples its input with a job of its own; the
     # input is persisted so that sampling and shuffling evaluate it once.
     source = df.persist(StorageLevel.MEMORY_AND_DISK)
-    stored = checkpoint(source.repartitionByRange(n, *order).sortWithinPartitions(*order))
+    ordered = source.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    numbered = ordered.withColumn("_part", F.spark_partition_id())
+    schema = StructType([*numbered.schema.fields, StructField("_rank", LongType(), False)])
+    stored = checkpoint(numbered.mapInArrow(_rank_within(list(keys)), schema))
     source.unpersist()
-    counts = dict(stored.groupBy(F.spark_partition_id().alias("p")).count().collect())
-    sizes = [counts.get(p, 0) for p in range(stored.rdd.getNumPartitions())]
-    offsets = [0, *accumulate(sizes)][:-1]
-    schema = StructType(list(stored.schema.fields) + [StructField("rank", LongType(), False)])
-    return stored.mapInArrow(_rank_partitions(offsets, list(keys)), schema)
+    key = F.array(*(F.col(k).cast("string") for k in keys))
+    ends = stored.groupBy("_part").agg(
+        F.count("*").alias("rows"), F.max("_rank").alias("last_rank"), F.min_by(key, "_rank").alias("first"), F.max_by(key, "_rank").alias("last")
+    )
+    starts, seen, tied, previous = [], 0, 0, None
+    for part in ends.orderBy("_part").collect():  # a row for each partition
+        first = tied if part["first"] == previous else seen + 1
+        starts.append((part["_part"], seen, first))
+        tied = first if part["last_rank"] == 1 else seen + part["last_rank"]
+        previous, seen = part["last"], seen + part["rows"]
+    offsets = F.broadcast(spark.createDataFrame(starts, "_part int, _seen long, _first long"))
+    rank = F.when(F.col("_rank") == 1, F.col("_first")).otherwise(F.col("_seen") + F.col("_rank"))
+    return stored.join(offsets, "_part").select(*df.columns, rank.alias("rank"))

@@ -3,6 +3,8 @@
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from tapewire.operators.ordering import ranked_in_order
 
 
@@ -38,3 +40,13 @@ def test_rank_of_empty_and_single_partition(spark):
     assert got == [("x", 1), ("x", 1), ("y", 3)]
     empty = spark.createDataFrame([], "id int, k string")
     assert ranked_in_order(empty, ["k"], partitions=3).collect() == []
+
+
+def test_ties_are_split_and_ranks_survive_rearranged_partitions(spark):
+    rows = [(i, None if i % 10 else i) for i in range(2000)]
+    ranked = ranked_in_order(spark.createDataFrame(rows, "id int, k int"), ["k"], partitions=6)
+    sizes = ranked.groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in sizes) < 700
+    expected = {i: 201 if k is None else 1 + i // 10 for i, k in rows}
+    for df in (ranked, ranked.coalesce(1), ranked.union(ranked), ranked.limit(50)):
+        assert all(r["rank"] == expected[r.id] for r in df.collect())
