@@ -14,20 +14,20 @@ messages.  Instead the work is split by time bucket:
    inside the bucket, so their average is final.
 2. The first 15 rows of a bucket (its head) need up to 15 rows from earlier
    buckets.  Those are always among the last 15 rows (the tail) of the
-   earlier buckets, so a second window over heads and tails only, partitioned
-   by instance, gives the heads their exact frames.
+   earlier buckets, so a second window over heads and tails only gives the
+   heads their exact frames.
 
-The second pass groups heads and tails of all buckets by instance (other
-rows keep their bucket as group), so its largest group holds at most 30 rows
-per non-empty bucket of one instance: bounded by the number of buckets, not
-by the instance's volume.  Both passes run in one pipeline over a single
+The second window runs in stages, first within each day and then over the whole
+instance, and each stage passes on only heads and tails of its groups.  So the
+largest group holds one bucket's rows, 30 rows per bucket of a day, or 30 rows
+per day.  All stages run in one pipeline over a single
 decode of the input; no row is joined back, so repeated rows (full copies
 that sort together) keep one output row each.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewire.functions.times import truncating_div
@@ -35,6 +35,7 @@ from tapewire.functions.times import truncating_div
 ORDER = ["time", "src_partition", "src_offset"]
 FRAME_ROWS = 16
 DEFAULT_BUCKET_SECONDS = 5
+DAY_SECONDS = 86400
 
 
 def snapshot_points(snapshot_view: DataFrame) -> DataFrame:
@@ -63,32 +64,37 @@ def moving_average(
     ``flag`` (a boolean column), ``<flag>_in_frame`` tells whether any row of
     the frame has the flag set.
     """
-    before = frame_rows - 1
-    columns = points.columns
+    staged = points.withColumn("_edge", F.lit(True)).withColumn("_open", F.lit(True))
     bucket = truncating_div(F.unix_seconds("time"), bucket_seconds)
-    in_bucket = Window.partitionBy("instance", "_bucket").orderBy(*ORDER)
-    bucket_all = Window.partitionBy("instance", "_bucket")
-    staged = (
-        points.withColumn("_bucket", bucket)
-        .withColumn("_pos", F.row_number().over(in_bucket))
-        .withColumn("_count", F.count(F.lit(1)).over(bucket_all))
-        .withColumn("_avg", F.avg(value).over(in_bucket.rowsBetween(-before, 0)))
-    )
-    if flag:
-        staged = staged.withColumn("_flag", F.max(F.col(flag)).over(in_bucket.rowsBetween(-before, 0)))
-    # Heads and tails of every bucket regroup into one group per instance
-    # (NULL group); other rows stay in their bucket's group.  One pass then
-    # gives the heads their frames across bucket boundaries.
-    is_edge = (F.col("_pos") <= before) | (F.col("_pos") > F.col("_count") - before)
-    regrouped = staged.withColumn("_group", F.when(~is_edge, F.col("_bucket")))
-    across = Window.partitionBy("instance", "_group").orderBy(*ORDER).rowsBetween(-before, 0)
-    head = F.col("_pos") <= before
-    finished = regrouped.withColumn("_edge_avg", F.avg(value).over(across))
-    outputs = [F.when(head, F.col("_edge_avg")).otherwise(F.col("_avg")).alias(out)]
+    for group in (bucket, truncating_div(F.unix_seconds("time"), DAY_SECONDS), F.lit(0)):
+        staged = _averaged(staged, group, bucket, frame_rows, value, flag)
+    outputs = [F.col("_avg").alias(out)] + ([F.col("_flag").alias(f"{flag}_in_frame")] if flag else [])
+    return staged.select(*points.columns, *outputs)
+
+
+def _averaged(
+    rows: DataFrame, group: Column, bucket: Column, frame_rows: int, value: str, flag: str | None
+) -> DataFrame:
+    """One stage: frames within ``group`` for the rows that are still ``_open``.
+
+    Only ``_edge`` rows take part; the others stay apart in their ``bucket``.
+    Afterwards the edges are the first and last rows of each group, and those of
+    the first rows whose frame may reach further back stay open.
+    """
+    before = frame_rows - 1
+    grouped = rows.withColumn("_group", F.when(F.col("_edge"), group).otherwise(bucket))
+    whole = Window.partitionBy("instance", "_edge", "_group")
+    ordered = whole.orderBy(*ORDER)
+    frame = ordered.rowsBetween(-before, 0)
+    found = {"_pos": F.row_number().over(ordered), "_count": F.count(F.lit(1)).over(whole), "_new_avg": F.avg(value).over(frame)}
     if flag:
-        finished = finished.withColumn("_edge_flag", F.max(F.col(flag)).over(across))
-        outputs.append(F.when(head, F.col("_edge_flag")).otherwise(F.col("_flag")).alias(f"{flag}_in_frame"))
-    return finished.select(*columns, *outputs)
+        found["_new_flag"] = F.max(F.col(flag)).over(frame)
+    done = grouped.withColumns(found)
+    for column in ("_avg", "_flag") if flag else ("_avg",):
+        kept = F.col(column) if column in rows.columns else F.lit(None)
+        done = done.withColumn(column, F.when(F.col("_open"), F.col(f"_new{column}")).otherwise(kept))
+    head, tail = F.col("_pos") <= before, F.col("_pos") > F.col("_count") - before
+    return done.withColumns({"_open": F.col("_open") & head, "_edge": F.col("_edge") & (head | tail)}).drop("_group", *found)
 
 
 def market_value_moving_avg(snapshot_view: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
