@@ -16,12 +16,9 @@ from tapewire.functions import udfs, wire
 
 POSITION = ["src_partition", "src_offset"]
 
-# Schema for reading one instrument row back from JSON text.  ``code`` is
-# read as a variant so that only a JSON string counts as a code.
-ROW_JSON_DDL = "code variant, data array<double>, _corrupt_record string"
-# Schema that accepts any JSON object: every field value read as text.
-OBJECT_PROBE_DDL = "code string, data string, _corrupt_record string"
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+# One instrument row as read from JSON text, its values still typed as written.
+ROW_JSON_DDL = "array<struct<code: variant, data: variant>>"
+NUMBERS = "^ARRAY<(BIGINT|DECIMAL|DOUBLE|FLOAT)"
 
 
 def tag_messages(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -141,26 +138,20 @@ def with_parsed_row(df: DataFrame, text: str, code: str = "code", data: str = "d
     null or not an array of numbers.  ``NaN`` reads as NaN; escapes are
     decoded; spacing and key order do not matter.
 
-    Each text is parsed twice, once to learn whether it is an object at all
-    and once into typed fields; both parses sit in their own projection so
-    Catalyst keeps them from being repeated per use.
+    Each text is parsed once, as the first of two elements of a JSON array.  An
+    array of another length shows that the text is not one whole value.
     """
-    staged = df.withColumn("_probe", F.from_json(text, OBJECT_PROBE_DDL, _JSON_OPTIONS)).withColumn(
-        "_typed", F.from_json(text, ROW_JSON_DDL, _JSON_OPTIONS)
-    )
-    is_object = F.col("_probe").isNotNull() & F.col("_probe._corrupt_record").isNull()
-    numbers = F.col("_typed.data")
+    wrapped = F.concat(F.lit("["), F.col(text), F.lit(",{}]"))
+    staged = df.withColumn("_parsed", F.from_json(wrapped, ROW_JSON_DDL, {"allowSingleQuotes": "false"}))
+    row = F.get("_parsed", F.lit(0))
+    is_object = (F.size("_parsed") == 2) & row.isNotNull()
+    numbers = F.when(F.schema_of_variant(row["data"]).rlike(NUMBERS), F.try_variant_get(row["data"], "$", "array<double>"))
     clean = F.when(~F.exists(numbers, lambda x: x.isNull()), numbers)
+    name = F.when(F.schema_of_variant(row["code"]) == "STRING", F.variant_get(row["code"], "$", "string"))
     return (
-        staged.withColumn(
-            code,
-            F.when(
-                is_object & (F.schema_of_variant("_typed.code") == F.lit("STRING")),
-                F.variant_get("_typed.code", "$", "string"),
-            ),
-        )
+        staged.withColumn(code, F.when(is_object, name))
         .withColumn(data, F.when(is_object, F.coalesce(clean, F.array().cast("array<double>"))))
-        .drop("_probe", "_typed")
+        .drop("_parsed")
     )
 
 
