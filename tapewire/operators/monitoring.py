@@ -78,7 +78,7 @@ def duplicate_deliveries(raw: DataFrame) -> DataFrame:
 
     ``redelivered``: one source position delivered ``copies`` times (a
     consumer re-read).  ``retried``: one key and payload at ``positions``
-    distinct source positions (a producer retry).  Returns
+    distinct source positions (a producer retry; NULL and empty payloads are left out).  Returns
     ``kind, src_partition, first_offset, copies, positions``.
     """
     same_position = (
@@ -96,7 +96,8 @@ def duplicate_deliveries(raw: DataFrame) -> DataFrame:
     # Payloads are compared by SHA-256 digest, so the two shuffles below carry
     # 32 bytes per row instead of the payload; both combine map-side, so a
     # payload repeated at a huge number of positions costs one row per task.
-    digested = raw.select("key", F.unhex(F.sha2("value", 256)).alias("_digest"), *POSITION)
+    # Payloads without content are alike by nature, not because one was sent again.
+    digested = raw.where(F.octet_length("value") > 0).select("key", F.unhex(F.sha2("value", 256)).alias("_digest"), *POSITION)
     distinct_positions = digested.dropDuplicates(["key", "_digest", *POSITION])
     same_payload = (
         distinct_positions.groupBy("key", "_digest")

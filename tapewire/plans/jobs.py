@@ -31,6 +31,11 @@ def topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_topic(spark, _path(data_dir, TOPIC_TABLE))
 
 
+def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivery of the topic: the first reading and what the restarted consumer got."""
+    return read_topic(spark, [_path(data_dir, TOPIC_TABLE), _path(data_dir, REPLAY_TABLE)])
+
+
 def archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_instrument_archive(spark, _path(data_dir, ARCHIVE_TABLE))
 
@@ -258,12 +263,12 @@ def archive_position_1min(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stream and hour of delivery: messages and quantiles of delivery delay (written)."""
-    return store(spark, monitoring.delivery_lateness(topic(spark, data_dir)), "delivery_lateness")
+    return store(spark, monitoring.delivery_lateness(deliveries(spark, data_dir)), "delivery_lateness")
 
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source positions delivered more than once, and payloads repeated at new positions (written)."""
-    return store(spark, monitoring.duplicate_deliveries(topic(spark, data_dir)), "duplicate_deliveries")
+    return store(spark, monitoring.duplicate_deliveries(deliveries(spark, data_dir)), "duplicate_deliveries")
 
 
 def instance_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:

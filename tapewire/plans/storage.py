@@ -19,6 +19,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 WAREHOUSE_CONF = "tapewire.warehouse.dir"
 # Partition column of row-level tables: the UTC date of the row's event time.
@@ -77,7 +78,9 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # A partitioned table without rows has no file to read the schema from.
+    stored = StructType([f for f in df.schema if f.name not in (partition_by or [])])
+    return df.sparkSession.read.schema(stored).parquet(path)
 
 
 def utc_date(time: str) -> Column:

@@ -21,7 +21,7 @@ from tapewire.operators import decode, metrics
 from tapewire.operators.metrics import METRIC_KEYS
 from tapewire.plans import jobs
 from tapewire.plans.storage import DATE_PARTITION, run_dir, utc_date
-from tapewire.sources.topic import read_topic_stream
+from tapewire.sources.topic import RAW_SCHEMA, read_topic_stream
 from tapewire.streaming.moving_avg import maintain_moving_avg, read_moving_avg
 from tapewire.streaming.sinks import ingest_topic as ingest_raw
 from tapewire.streaming.sinks import materialize_view
@@ -94,7 +94,9 @@ def _append_job(name: str, transform: Callable[[DataFrame], DataFrame], date_of:
             return materialize_view(rows, f"{base}/table", checkpoint, RUN_ONCE, partition_by=by)
 
         base = deliver_with_restart(spark, data_dir, name, start)
-        return spark.read.parquet(f"{base}/table").drop(DATE_PARTITION)
+        # The schema is given, as a table without rows has no file to read it from.
+        schema = transform(spark.createDataFrame([], RAW_SCHEMA)).schema
+        return spark.read.schema(schema).parquet(f"{base}/table").drop(DATE_PARTITION)
 
     job.__name__ = name
     job.__doc__ = f"Stored {name.replace('_', ' ')}, kept current across a stop and restart."

@@ -38,23 +38,24 @@ RAW_SCHEMA = StructType(
 RAW_COLUMNS = [f.name for f in RAW_SCHEMA]
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df``, hashed by source position over ``min_partitions`` tasks if its scan gives fewer.
-
-    Parquet splits only at row-group boundaries, so a large file written as
-    one row group would be decoded by one task.  Hashing on the source
-    position is deterministic (a retried task gets the same rows) without the
-    local sort a round-robin split needs.  A big input already has many
-    splits and passes through unchanged, without a shuffle.
+# Session setting: tasks over which batch scans are dealt out before decoding.
+SCAN_PARTITIONS_CONF = "tapewire.scan.partitions"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` dealt out by source position over as many tasks as the session asks for.
+
+    Parquet splits only at row-group boundaries, so a large file written as one
+    row group is decoded by one task.  For such inputs set
+    ``tapewire.scan.partitions``; it shuffles the payloads once.  Unset, as by
+    default, the scan's own splits are used.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target, "src_partition", "src_offset")
-    return df
+    tasks = df.sparkSession.conf.get(SCAN_PARTITIONS_CONF, None)
+    return df.repartition(int(tasks), "src_partition", "src_offset") if tasks else df
 
 
 def read_topic(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
-    """Batch read of stored raw topic rows (Parquet files or folders), spread for decoding."""
+    """Batch read of stored raw topic rows (Parquet files or folders)."""
     paths = [path] if isinstance(path, str) else list(path)
     return spread(spark.read.schema(RAW_SCHEMA).parquet(*paths).select(*RAW_COLUMNS))
 

@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapewire.operators.moving_avg import FRAME_ROWS, ORDER, moving_average, snapshot_points
 from tapewire.streaming.sinks import with_trigger
-from tapewire.streaming.upserts import BATCH_COLUMN, batch_folder, compact, read_partitioned, read_upserted, write_batch
+from tapewire.streaming.upserts import BATCH_COLUMN, batch_folder, compact, has_batches, read_partitioned, read_upserted, write_batch
 
 OUTPUT = ["src_partition", "src_offset", "time", "instance", "market_value", "moving_avg_15min"]
 _OUTPUT_DDL = (
@@ -205,5 +205,7 @@ def maintain_moving_avg(
 
 
 def read_moving_avg(spark: SparkSession, base: str) -> DataFrame:
-    """The stored moving average as it stands."""
+    """The stored moving average as it stands; empty before the first snapshot."""
+    if not has_batches(spark, _table(base)):
+        return spark.createDataFrame([], _OUTPUT_DDL).select(*OUTPUT)
     return read_upserted(spark, _table(base), KEYS, OUTPUT)

@@ -57,6 +57,12 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
+def has_batches(spark: SparkSession, table: str) -> bool:
+    """Whether any batch was ever written."""
+    fs, batches = _hadoop_fs(spark, _batches(table))
+    return fs.exists(batches)
+
+
 def latest_base(spark: SparkSession, table: str) -> int | None:
     """Batch id the newest complete compaction folds up to, if any."""
     fs, bases = _hadoop_fs(spark, _bases(table))

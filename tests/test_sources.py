@@ -1,7 +1,7 @@
 """Source readers: raw schema, Kafka options, stream replay across a restart."""
 
 from tapewire.plans import jobs
-from tapewire.sources.topic import RAW_COLUMNS, kafka_options, read_topic, read_topic_stream
+from tapewire.sources.topic import RAW_COLUMNS, SCAN_PARTITIONS_CONF, kafka_options, read_topic, read_topic_stream
 
 
 def test_kafka_options_come_from_the_caller():
@@ -21,7 +21,12 @@ def test_kafka_options_come_from_the_caller():
 def test_batch_read_keeps_raw_columns(spark, odd_dir):
     df = read_topic(spark, f"{odd_dir}/{jobs.TOPIC_TABLE}")
     assert df.columns == RAW_COLUMNS
-    assert df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert df.rdd.getNumPartitions() == 1
+    spark.conf.set(SCAN_PARTITIONS_CONF, "5")
+    try:
+        assert read_topic(spark, f"{odd_dir}/{jobs.TOPIC_TABLE}").rdd.getNumPartitions() == 5
+    finally:
+        spark.conf.unset(SCAN_PARTITIONS_CONF)
 
 
 def test_stream_restart_reads_only_new_segments(spark, odd_dir, tmp_path):

@@ -31,6 +31,11 @@ def raw_rows(odd_dir):
     return pq.read_table(f"{odd_dir}/{jobs.TOPIC_TABLE}").to_pylist()
 
 
+@pytest.fixture(scope="module")
+def delivered_rows(odd_dir, raw_rows):
+    return raw_rows + pq.read_table(f"{odd_dir}/{jobs.REPLAY_TABLE}").to_pylist()
+
+
 @pytest.fixture(scope="module")
 def snapshot_view_rows(raw_rows):
     return [view(r, SNAPSHOT_VALUES) for r in snapshots(raw_rows)]
@@ -251,13 +256,13 @@ def test_windows_floor_before_1970():
     assert math.isnan(float("nan"))
 
 
-def test_delivery_lateness(spark, odd_dir, raw_rows):
+def test_delivery_lateness(spark, odd_dir, delivered_rows):
     import datetime as dt
     from collections import defaultdict
 
     names = {"account_snapshot": "AccountSnapshot", "trade": "Trade", "elixir_instrument": "ElixirInstrument"}
     groups = defaultdict(list)
-    for r in raw_rows:
+    for r in delivered_rows:
         stream = label(r["key"])
         if stream not in names:
             continue
@@ -277,16 +282,17 @@ def test_delivery_lateness(spark, odd_dir, raw_rows):
     assert_same_rows(collect(df), expected, df.columns)
 
 
-def test_duplicate_deliveries(spark, odd_dir, raw_rows):
+def test_duplicate_deliveries(spark, odd_dir, delivered_rows):
     from collections import Counter, defaultdict
 
     expected = []
-    for (part, off), n in Counter((r["src_partition"], r["src_offset"]) for r in raw_rows).items():
+    for (part, off), n in Counter((r["src_partition"], r["src_offset"]) for r in delivered_rows).items():
         if n > 1:
             expected.append({"kind": "redelivered", "src_partition": part, "first_offset": off, "copies": n, "positions": 1})
     by_payload = defaultdict(set)
-    for r in raw_rows:
-        by_payload[(r["key"], r["value"])].add((r["src_partition"], r["src_offset"]))
+    for r in delivered_rows:
+        if r["value"]:
+            by_payload[(r["key"], r["value"])].add((r["src_partition"], r["src_offset"]))
     for positions in by_payload.values():
         if len(positions) > 1:
             part, off = min(positions)
