@@ -74,7 +74,7 @@ def find_documents(blocks: DataFrame, end_id: int) -> DataFrame:
     size = F.floor(F.coalesce(F.octet_length("ids"), F.lit(0)) / 4)
     summaries = checkpoint(
         blocks.select("file", "block", "start", size.alias("size"), found.alias("ends"))
-        .withColumn("stop", F.col("start") + F.element_at("ends", -1) + 1)
+        .withColumn("stop", F.col("start") + F.try_element_at("ends", F.lit(-1)) + 1)
         .withColumn("stride", F.floor(F.col("block") / STRIDE))
     )
 

@@ -74,6 +74,15 @@ def test_word_lookup_equals_the_tokenizer():
         assert ids == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def least_bins(counts, capacity, small):
+    """Martello and Toth's lower bound: what large items leave over, those from ``small`` on can fill."""
+    alone = sum(n for s, n in counts.items() if s > capacity - small)
+    large = {s: n for s, n in counts.items() if capacity / 2 < s <= capacity - small}
+    room = sum((capacity - s) * n for s, n in large.items())
+    rest = sum(s * n for s, n in counts.items() if small <= s <= capacity / 2)
+    return alone + sum(large.values()) + max(0, -(-(rest - room) // capacity))
+
+
 def test_patterns_hold_every_item():
     rng = random.Random(2)
     counts = {s: rng.randint(0, 500) for s in range(1, 65)}
@@ -85,8 +94,7 @@ def test_patterns_hold_every_item():
             placed[s] += n * times
     assert all(placed[s] >= counts[s] for s in counts)
     used = sum(times for _, times in plan)
-    over_half = sum(n for s, n in counts.items() if s > 32)  # no two of them fit together
-    assert used <= 1.01 * max(over_half, sum(s * n for s, n in counts.items()) / 64) + 1
+    assert used <= 1.01 * max(least_bins(counts, 64, small) for small in range(33)) + 1
     assert plan_patterns({}, 64) == []
 
 
