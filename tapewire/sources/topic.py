@@ -61,7 +61,7 @@ def read_topic(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
 
 
 def read_topic_stream(
-    spark: SparkSession, base_dir: str, segments: Sequence[str], spread_to: int | None = None
+    spark: SparkSession, base_dir: str, segments: Sequence[str], spread_to: int | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Streaming read of stored topic segments under ``base_dir``.
 
@@ -70,13 +70,16 @@ def read_topic_stream(
     checkpoint, so restarting with more segments listed reads only the new
     ones: a restart continues the topic without reading a row twice.
     ``spread_to`` hashes each micro-batch by source position over that many
-    tasks, for segments stored as few large files.
+    tasks, for segments stored as few large files.  ``files_per_batch`` bounds a
+    micro-batch, so that a backlog is worked off in steps.
     """
     # Always a glob, so a single segment file is matched below base_dir rather
     # than read as the stream's root folder.
     pattern = "{" + ",".join(segments) + "}"
+    limits = {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {}
     stream = (
         spark.readStream.schema(RAW_SCHEMA)
+        .options(**limits)
         .option("basePath", base_dir)
         .parquet(f"{base_dir.rstrip('/')}/{pattern}")
         .select(*RAW_COLUMNS)
@@ -89,6 +92,7 @@ def kafka_options(
     topic: str,
     client_options: Mapping[str, str] | None = None,
     min_partitions: int | None = None,
+    source_options: Mapping[str, str] | None = None,
 ) -> dict[str, str]:
     """Options for Spark's Kafka source: one topic from the earliest offset.
 
@@ -97,7 +101,8 @@ def kafka_options(
     are passed through with Spark's ``kafka.`` prefix.  Credentials always come
     from the caller.  ``min_partitions`` lets Spark split a topic partition's
     offset range over several tasks, so decoding is not capped by the topic's
-    partition count.
+    partition count.  ``source_options`` are Spark's own options for the source,
+    such as ``maxOffsetsPerTrigger``, which bounds a micro-batch.
     """
     opts = {
         "kafka.bootstrap.servers": bootstrap_servers,
@@ -109,7 +114,7 @@ def kafka_options(
         opts["minPartitions"] = str(min_partitions)
     for k, v in (client_options or {}).items():
         opts[k if k.startswith("kafka.") else f"kafka.{k}"] = v
-    return opts
+    return opts | dict(source_options or {})
 
 
 def from_kafka_records(df: DataFrame) -> DataFrame:

@@ -40,3 +40,22 @@ def test_stream_restart_reads_only_new_segments(spark, odd_dir, tmp_path):
     first = spark.read.parquet(f"{odd_dir}/{jobs.TOPIC_TABLE}").count()
     replay = spark.read.parquet(f"{odd_dir}/{jobs.REPLAY_TABLE}").count()
     assert counts == [first, first + replay, first + replay]
+
+
+def test_spark_options_reach_the_kafka_source():
+    opts = kafka_options("b:1", "t", {"security.protocol": "SSL"}, source_options={"maxOffsetsPerTrigger": "1000"})
+    assert opts["maxOffsetsPerTrigger"] == "1000"
+    assert opts["kafka.security.protocol"] == "SSL"
+
+
+def test_backlog_runs_in_bounded_batches(spark, odd_dir, tmp_path):
+    segments = [jobs.TOPIC_TABLE, jobs.REPLAY_TABLE]
+    stream = read_topic_stream(spark, odd_dir, segments, files_per_batch=1)
+    query = (
+        stream.writeStream.format("parquet").option("path", str(tmp_path / "t"))
+        .option("checkpointLocation", str(tmp_path / "c")).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    assert sum(p.numInputRows > 0 for p in query.recentProgress) == 2
+    both = read_topic(spark, [f"{odd_dir}/{s}" for s in segments])
+    assert spark.read.parquet(str(tmp_path / "t")).count() == both.count()
