@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewire.functions import udfs, wire
-from tapewire.operators import decode, metrics, monitoring, moving_avg, ordering, views
-from tapewire.plans.storage import store
+from tapewire.operators import accounts, decode, metrics, monitoring, moving_avg, ordering, views
+from tapewire.plans.storage import checkpoint, store
 from tapewire.sources.archive import read_instrument_archive
 from tapewire.sources.topic import read_topic
 
@@ -258,6 +258,28 @@ def archive_position_1min(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(spark, df, "archive_position_1min")
 
 
+# ---------------------------------------------------------------------------
+# Accounts
+
+def daily_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's day: opening and closing figures and its trades, each counted once (written)."""
+    raw = topic(spark, data_dir)
+    return store(spark, accounts.daily_statement(snapshot_records(raw), trade_records(raw)), "daily_statement")
+
+
+def drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fall of an account's total value below its earlier peak (written)."""
+    return store(spark, accounts.drawdowns(snapshot_records(topic(spark, data_dir))), "drawdowns")
+
+
+def server_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts' own figures against the server's, per day; each difference is kept in ``server_breaks`` (written)."""
+    raw = topic(spark, data_dir)
+    pairs = checkpoint(accounts.server_pairs(snapshot_records(raw), position_view_of(raw)))
+    store(spark, accounts.server_breaks(pairs), "server_breaks")
+    return accounts.server_reconciliation(pairs)
+
+
 # ---------------------------------------------------------------------------
 # Topic health
 
