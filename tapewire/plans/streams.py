@@ -22,6 +22,7 @@ from tapewire.operators.metrics import METRIC_KEYS
 from tapewire.plans import jobs
 from tapewire.plans.storage import DATE_PARTITION, run_dir, utc_date
 from tapewire.sources.topic import RAW_SCHEMA, read_topic_stream
+from tapewire.streaming import holdings
 from tapewire.streaming.moving_avg import maintain_moving_avg, read_moving_avg
 from tapewire.streaming.sinks import ingest_topic as ingest_raw
 from tapewire.streaming.sinks import materialize_view
@@ -200,3 +201,13 @@ def market_value_moving_avg_stream(spark: SparkSession, data_dir: str) -> DataFr
 
     base = deliver_with_restart(spark, data_dir, "market_value_moving_avg_stream", start)
     return read_moving_avg(spark, base)
+
+
+def firm_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions and market value per instrument over every account's latest report, kept current."""
+
+    def start(raw, base, checkpoint):
+        return holdings.maintain_holdings(jobs.instrument_records(raw), f"{base}/table", checkpoint, RUN_ONCE, COMPACT_EVERY)
+
+    base = deliver_with_restart(spark, data_dir, "firm_exposure", start)
+    return holdings.firm_exposure(holdings.read_holdings(spark, f"{base}/table"))

@@ -5,7 +5,8 @@ one folder per micro-batch, ``batches/batch_id=N``, holding the rows that
 batch changed.  Writing a batch overwrites its own folder only, so a retried
 batch replaces its earlier attempt and never adds to it.  A reader takes, for
 every key, the row of the highest batch id; no row ever needs deleting
-because a key, once present, stays present.
+because a key, once present, stays present.  Where a late row must not replace
+a newer one, ``newest_by`` names the columns that decide instead.
 
 Compaction folds every batch up to ``M`` into ``bases/upto=M`` (the latest
 row per key).  Readers then read the newest complete base and only the
@@ -92,33 +93,40 @@ def versions(spark: SparkSession, table: str, upto: int | None = None) -> DataFr
     return batches.where(F.col(BATCH_COLUMN) > base).unionByName(folded.select(*batches.columns))
 
 
-def latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, the version of the highest batch id.
+def latest(rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str] = (BATCH_COLUMN,)) -> DataFrame:
+    """Per key, the version with the highest ``newest_by``: by default, of the highest batch id.
 
     Keys compare exactly, NULL equal to NULL, as grouping does.
     """
     values = [c for c in rows.columns if c not in (*keys, BATCH_COLUMN)]
-    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row"))
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.struct(*newest_by)).alias("_row"))
     return newest.select(*keys, *[F.col(f"_row.`{v}`").alias(v) for v in values])
 
 
-def read_upserted(spark: SparkSession, table: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def read_upserted(
+    spark: SparkSession, table: str, keys: Sequence[str], columns: Sequence[str], newest_by: Sequence[str] = (BATCH_COLUMN,)
+) -> DataFrame:
     """The current table: the latest stored version of each key, as ``columns``."""
-    return latest(versions(spark, table), keys).select(*columns)
+    return latest(versions(spark, table), keys, newest_by).select(*columns)
 
 
-def compact(spark: SparkSession, table: str, keys: Sequence[str], upto: int) -> None:
+def compact(
+    spark: SparkSession, table: str, keys: Sequence[str], upto: int, newest_by: Sequence[str] = (BATCH_COLUMN,)
+) -> None:
     """Fold every version up to batch ``upto`` into ``bases/upto=<upto>``.
 
     Readers switch to the new base only once it is complete (its ``_SUCCESS``
     marker exists); earlier batches and bases stay where they are.
     """
-    current = latest(versions(spark, table, upto), keys)
+    current = latest(versions(spark, table, upto), keys, newest_by)
     current.write.mode("overwrite").parquet(f"{_bases(table)}/{BASE_COLUMN}={upto}")
 
 
 def upsert_writer(
-    table: str, keys: Sequence[str] | None = None, compact_every: int | None = None
+    table: str,
+    keys: Sequence[str] | None = None,
+    compact_every: int | None = None,
+    newest_by: Sequence[str] = (BATCH_COLUMN,),
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that upserts each batch into ``table``.
 
@@ -129,6 +137,6 @@ def upsert_writer(
     def write(df: DataFrame, batch_id: int) -> None:
         write_batch(df, table, batch_id)
         if keys and compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            compact(df.sparkSession, table, keys, batch_id)
+            compact(df.sparkSession, table, keys, batch_id, newest_by)
 
     return write
