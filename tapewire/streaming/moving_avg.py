@@ -14,10 +14,11 @@ averages of up to 15 rows after it, so each micro-batch is handled in
    after it) are upserted by source position, so a batch writes at most 16
    rows per new row.
 
-Only history days from the batch's earliest new row on (plus a lookback) are
-read; an instance too sparse to find its 15 context rows there reads older
-days too (a top-15 per instance that Spark limits map-side).  Full copies of one message share a source
-position, so stored rows are keyed by position plus a copy number.
+Row counts per instance and day, kept beside the history, tell which days those
+rows lie in, and only these days are read: a snapshot that is years late, or has
+a wrong event time, opens its own day and the nearest ones that hold 15 rows.
+Full copies of one message share a source position, so stored rows are keyed by
+position plus a copy number.
 """
 
 from __future__ import annotations
@@ -28,7 +29,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapewire.operators.moving_avg import FRAME_ROWS, ORDER, moving_average, snapshot_points
 from tapewire.streaming.sinks import with_trigger
-from tapewire.streaming.upserts import BATCH_COLUMN, batch_folder, compact, has_batches, read_partitioned, read_upserted, write_batch
+from tapewire.streaming.upserts import (
+    BATCH_COLUMN,
+    batch_folder,
+    compact,
+    has_batches,
+    latest,
+    read_partitioned,
+    read_upserted,
+    versions,
+    write_batch,
+)
 
 OUTPUT = ["src_partition", "src_offset", "time", "instance", "market_value", "moving_avg_15min"]
 _OUTPUT_DDL = (
@@ -38,8 +49,7 @@ _OUTPUT_DDL = (
 KEYS = ["src_partition", "src_offset", "copy_no"]
 DAY_COLUMN = "event_day"
 SECONDS_PER_DAY = 86400
-# Days before a batch's earliest new row read for context before falling back.
-LOOKBACK_DAYS = 1
+DAY_KEYS = ["instance", DAY_COLUMN]
 # Width of the time buckets that decide which rows a batch recomputes.
 BUCKET_SECONDS = 30
 
@@ -52,6 +62,10 @@ def _table(base: str) -> str:
     return f"{base.rstrip('/')}/table"
 
 
+def _days(base: str) -> str:
+    return f"{base.rstrip('/')}/day_rows"
+
+
 def event_day(time: str = "time"):
     """Days since 1970-01-01 UTC, independent of the session time zone."""
     return F.floor(F.unix_seconds(time) / F.lit(SECONDS_PER_DAY)).cast("long")
@@ -63,10 +77,24 @@ def store_points(points: DataFrame, base: str, batch_id: int) -> None:
     points.withColumn(DAY_COLUMN, event_day()).write.mode("overwrite").partitionBy(DAY_COLUMN).parquet(folder)
 
 
-def _latest_before(rows: DataFrame, keep: int) -> DataFrame:
-    """Per instance, the ``keep`` rows that sort last (Spark limits this map-side)."""
-    latest_first = Window.partitionBy("instance").orderBy(*[F.col(c).desc() for c in ORDER])
-    return rows.withColumn("_rank", F.row_number().over(latest_first)).where(F.col("_rank") <= keep).drop("_rank")
+def count_days(points: DataFrame, base: str, batch_id: int) -> DataFrame:
+    """Rows per instance and event day so far, for the instances in the batch ``points``.
+
+    Returns ``instance, event_day, _rows, _has_new`` and stores the counts that
+    the batch changed.  Only versions of earlier batches are read, so a retried
+    batch counts its rows once.
+    """
+    spark, table = points.sparkSession, _days(base)
+    new = points.groupBy("instance", event_day().alias(DAY_COLUMN)).agg(F.count(F.lit(1)).alias("_new"))
+    if has_batches(spark, table):
+        known = latest(versions(spark, table, batch_id - 1), DAY_KEYS).join(new.select("instance").distinct(), "instance", "left_semi")
+    else:
+        known = spark.createDataFrame([], f"instance string, {DAY_COLUMN} long, rows long")
+    rows = F.coalesce("rows", F.lit(0)) + F.coalesce("_new", F.lit(0))
+    counts = known.join(new, DAY_KEYS, "full").select(*DAY_KEYS, rows.alias("_rows"), F.col("_new").isNotNull().alias("_has_new"))
+    counts = counts.persist()
+    write_batch(counts.where("_has_new").select(*DAY_KEYS, F.col("_rows").alias("rows")), table, batch_id)
+    return counts
 
 
 def _chosen_buckets(recent: DataFrame, batch_id: int, reach: int) -> DataFrame:
@@ -82,6 +110,11 @@ def _chosen_buckets(recent: DataFrame, batch_id: int, reach: int) -> DataFrame:
         F.count(F.lit(1)).alias("_rows"),
         F.max(F.col(BATCH_COLUMN) == F.lit(batch_id)).alias("_has_new"),
     )
+    return _near_new(counts, reach)
+
+
+def _near_new(counts: DataFrame, reach: int) -> DataFrame:
+    """The choice of ``_chosen_buckets`` from ``counts(instance, _bucket, _rows, _has_new)``."""
     by_bucket = Window.partitionBy("instance").orderBy("_bucket")
     earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
     later = by_bucket.rowsBetween(1, Window.unboundedFollowing)
@@ -102,61 +135,29 @@ def revised_rows(
     spark: SparkSession,
     base: str,
     batch_id: int,
+    day_counts: DataFrame,
     frame_rows: int = FRAME_ROWS,
-    lookback_days: int = LOOKBACK_DAYS,
-    persisted: list[DataFrame] | None = None,
     bucket_seconds: int = BUCKET_SECONDS,
 ) -> DataFrame:
     """Rows whose average batch ``batch_id`` may change, recomputed.
 
-    Only history days from the batch's earliest new row (less
-    ``lookback_days``) are read.  Of those, only time buckets holding new rows,
-    the buckets up to ``frame_rows - 1`` rows after them, and the buckets up to
-    that many rows before them (context) are windowed.  Instances that find
-    fewer than ``frame_rows - 1`` earlier rows in the days read, and only
-    those, take their context from older days.  The small context set is
-    persisted while it is checked; it is appended to ``persisted`` for the
-    caller to release after writing.
+    ``day_counts`` (see ``count_days``) tells which days of each instance hold
+    new rows or lie within ``frame_rows - 1`` rows of them; only those days'
+    folders are opened.  Of their rows, the time buckets are chosen in the same way.
     """
-    history = read_partitioned(spark, _history(base)).where(F.col(BATCH_COLUMN) <= batch_id)
-    order = F.struct(*ORDER)
-    first_new = (
-        history.where(F.col(BATCH_COLUMN) == batch_id)
-        .groupBy("instance")
-        .agg(F.min(order).alias("_first"), F.min(DAY_COLUMN).alias("_first_day"))
+    reach = frame_rows - 1
+    days = _near_new(day_counts.withColumnRenamed(DAY_COLUMN, "_bucket"), reach).select(
+        "instance", F.col("_bucket").alias(DAY_COLUMN)
     )
-    earliest = first_new.agg(F.min("_first_day")).first()[0]
-    columns = ["instance", *ORDER, "market_value", BATCH_COLUMN]
-    if earliest is None:
-        return spark.createDataFrame([], _OUTPUT_DDL)
-    lower = earliest - lookback_days
-    first = first_new.select("instance", "_first")
+    opened = [r[0] for r in days.select(DAY_COLUMN).distinct().collect()]  # days near the batch's rows
     recent = (
-        history.where(F.col(DAY_COLUMN) >= lower)
-        .select(*columns)
-        .join(first, "instance")
+        read_partitioned(spark, _history(base))
+        .where((F.col(BATCH_COLUMN) <= batch_id) & F.col(DAY_COLUMN).isin(opened))
+        .join(days, DAY_KEYS)
+        .select("instance", *ORDER, "market_value", BATCH_COLUMN)
         .withColumn("_bucket", F.floor(F.unix_seconds("time") / F.lit(bucket_seconds)).cast("long"))
     )
-    context = _latest_before(recent.where(order < F.col("_first")), frame_rows - 1).persist()
-    if persisted is not None:
-        persisted.append(context)
-    found = context.groupBy("instance").agg(F.count(F.lit(1)).alias("_found"))
-    short = (
-        first.join(found, "instance", "left")
-        .where(F.coalesce(F.col("_found"), F.lit(0)) < frame_rows - 1)
-        .select("instance", "_first")
-    )
-    chosen = _chosen_buckets(recent, batch_id, frame_rows - 1)
-    frame_input = recent.join(chosen, ["instance", "_bucket"]).drop("_bucket", "_first")
-    if short.limit(1).count():
-        older = (
-            history.where(F.col(DAY_COLUMN) < lower)
-            .select(*columns)
-            .join(short, "instance")
-            .where(order < F.col("_first"))
-            .drop("_first")
-        )
-        frame_input = frame_input.unionByName(_latest_before(older, frame_rows - 1).withColumn("_emit", F.lit(False)))
+    frame_input = recent.join(_chosen_buckets(recent, batch_id, reach), ["instance", "_bucket"]).drop("_bucket")
     frame_input = frame_input.withColumn("_new", F.col(BATCH_COLUMN) == F.lit(batch_id)).drop(BATCH_COLUMN)
     recomputed = moving_average(frame_input, frame_rows=frame_rows, flag="_new")
     # A row changes only if a new row is in its frame.  All copies of one
@@ -168,20 +169,20 @@ def revised_rows(
     return changed.where("_touched").withColumn("copy_no", copy_no).select(*OUTPUT, "copy_no")
 
 
-def _apply_batch(base: str, lookback_days: int, compact_every: int | None):
+def _apply_batch(base: str, compact_every: int | None):
     def apply(view_batch: DataFrame, batch_id: int) -> None:
-        # The batch is decoded once and reused by the emptiness check and the store.
-        points = snapshot_points(view_batch).persist()
-        persisted = [points]
+        # The batch is decoded once and reused by the emptiness check, the store and the counts.
+        persisted = [points := snapshot_points(view_batch).persist()]
         try:
             if points.isEmpty():
                 return
             spark = view_batch.sparkSession
             store_points(points, base, batch_id)
-            revised = revised_rows(spark, base, batch_id, lookback_days=lookback_days, persisted=persisted)
-            write_batch(revised, _table(base), batch_id)
+            persisted.append(day_counts := count_days(points, base, batch_id))
+            write_batch(revised_rows(spark, base, batch_id, day_counts), _table(base), batch_id)
             if compact_every and batch_id > 0 and batch_id % compact_every == 0:
                 compact(spark, _table(base), KEYS, batch_id)
+                compact(spark, _days(base), DAY_KEYS, batch_id)
         finally:
             for df in persisted:
                 df.unpersist()
@@ -194,13 +195,10 @@ def maintain_moving_avg(
     base: str,
     checkpoint: str,
     trigger: dict | None = None,
-    lookback_days: int = LOOKBACK_DAYS,
     compact_every: int | None = None,
 ) -> StreamingQuery:
     """Keep the moving average of ``view_stream`` (the snapshot view) stored under ``base``."""
-    writer = view_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        _apply_batch(base, lookback_days, compact_every)
-    )
+    writer = view_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_apply_batch(base, compact_every))
     return with_trigger(writer, trigger).start()
 
 

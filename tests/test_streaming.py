@@ -1,6 +1,7 @@
 """Streaming views against the batch jobs over every delivered row."""
 
 import datetime as dt
+import re
 
 import pytest
 from brute_force import assert_same_rows
@@ -28,6 +29,10 @@ def test_materialized_snapshots(spark, odd_dir):
     same(streams.materialize_snapshots(spark, odd_dir), jobs.snapshot_records(both_deliveries(spark, odd_dir)))
 
 
+def test_materialized_trades(spark, odd_dir):
+    same(streams.materialize_trades(spark, odd_dir), jobs.trade_records(both_deliveries(spark, odd_dir)))
+
+
 def test_materialized_instruments(spark, odd_dir):
     from tapewire.operators import decode
 
@@ -56,10 +61,13 @@ def test_view_streams_equal_batch(spark, odd_dir, job, view):
     [
         (streams.cash_1min_stream, metrics.cash_1min, jobs.snapshot_view_of),
         (streams.pnl_1min_stream, metrics.pnl_1min, jobs.snapshot_view_of),
+        (streams.traded_value_15min_stream, metrics.traded_value_15min, jobs.trade_view_of),
+        (streams.traded_value_30min_stream, metrics.traded_value_30min, jobs.trade_view_of),
+        (streams.market_value_1min_stream, metrics.market_value_1min, jobs.position_view_of),
         (streams.traded_value_by_direction_stream, metrics.traded_value_by_direction, jobs.trade_view_of),
         (streams.position_1min_stream, metrics.position_1min, jobs.position_view_of),
     ],
-    ids=["cash", "pnl", "direction", "position"],
+    ids=["cash", "pnl", "traded15", "traded30", "market_value", "direction", "position"],
 )
 def test_windowed_stream_equals_batch(spark, odd_dir, job, metric, view):
     same(job(spark, odd_dir), metric(view(both_deliveries(spark, odd_dir))))
@@ -145,8 +153,7 @@ def test_restart_without_new_data_changes_nothing(spark, tmp_path):
     assert [(r.cash, r.total_value) for r in got] == [(4.0, 2.0)]
 
 
-@pytest.mark.parametrize("lookback_days", [0, 1])
-def test_moving_avg_stream_across_days_with_sparse_instances(spark, tmp_path, lookback_days):
+def test_moving_avg_stream_across_days_with_sparse_instances(spark, tmp_path):
     """Made-up snapshots over four days, delivered in three segments, the last one late."""
     from tapewire.streaming.moving_avg import maintain_moving_avg, read_moving_avg
 
@@ -177,7 +184,7 @@ def test_moving_avg_stream_across_days_with_sparse_instances(spark, tmp_path, lo
     base = f"{folder}/mavg"
 
     def start(raw, checkpoint):
-        return maintain_moving_avg(jobs.snapshot_view_of(raw), base, checkpoint, {"availableNow": True}, lookback_days)
+        return maintain_moving_avg(jobs.snapshot_view_of(raw), base, checkpoint, {"availableNow": True})
 
     run_segments(spark, folder, [["seg-0"], ["seg-0", "seg-1"], ["seg-0", "seg-1", "seg-2"]], start)
     from tapewire.sources.topic import RAW_SCHEMA
@@ -186,6 +193,30 @@ def test_moving_avg_stream_across_days_with_sparse_instances(spark, tmp_path, lo
     same(read_moving_avg(spark, base), batch)
 
 
+def test_a_wrong_event_time_opens_only_the_nearest_days(spark, tmp_path):
+    """Made-up snapshots of 20 a day for five days, then one with event time 0."""
+    from tapewire.streaming.moving_avg import count_days, read_moving_avg, revised_rows, store_points
+    from tapewire.streaming.upserts import write_batch
+
+    day = 86_400_000
+    good, bad = Topic(), Topic()
+    for i in range(100):
+        good.add(key("account_snapshot"), snapshot(instance="a", event_time=T0 + i // 20 * day + i % 20 * 1000, market_value=i))
+    bad.next_offset = {0: 100}
+    bad.add(key("account_snapshot"), snapshot(instance="a", event_time=0, market_value=7))
+    for batch_id, topic in [(0, good), (1, bad), (1, bad)]:  # the second batch is retried
+        points = moving_avg.snapshot_points(jobs.snapshot_view_of(topic.frame(spark)))
+        store_points(points, str(tmp_path), batch_id)
+        revised = revised_rows(spark, str(tmp_path), batch_id, count_days(points, str(tmp_path), batch_id))
+        write_batch(revised, f"{tmp_path}/table", batch_id)
+    plan = revised._jdf.queryExecution().executedPlan().toString()
+    opened = re.findall(r"PartitionFilters: \[[^\]]*event_day#\d+ IN \(([^)]*)\)", plan)
+    assert opened and all(set(days.split(",")) == {"0", str(T0 // day)} for days in opened)
+    assert revised.count() == 16
+    good.rows += bad.rows
+    same(read_moving_avg(spark, str(tmp_path)), moving_avg.market_value_moving_avg(jobs.snapshot_view_of(good.frame(spark))))
+
+
 def test_chosen_buckets_match_their_definition(spark):
     """Random bucket counts: emit and context sets against a brute-force statement."""
     import random
