@@ -14,7 +14,7 @@ from tapewire.operators import metrics, moving_avg
 from tapewire.operators.metrics import METRIC_KEYS
 from tapewire.plans import jobs
 from tapewire.plans.storage import DATE_PARTITION, run_dir, store, utc_date
-from tapewire.plans.streams import AFTER_RESTART, COMPACT_EVERY, FIRST_DELIVERY, RUN_ONCE
+from tapewire.plans.streams import AFTER_RESTART, FIRST_DELIVERY, RUN_ONCE
 from tapewire.sources.topic import RAW_SCHEMA, read_topic_stream
 from tapewire.streaming.moving_avg import maintain_moving_avg
 from tapewire.streaming.sinks import materialize_view
@@ -64,14 +64,13 @@ def keep_metrics(spark: SparkSession, base: str, trigger: dict | None = None) ->
     """Start one query per windowed metric, and one for the moving average, over the views stored under ``base``."""
     windowed = [
         maintain_windowed_view(
-            stored_view_stream(spark, base, view), metric, f"{base}/{name}", f"{base}/checkpoints/{name}", trigger,
-            keys=METRIC_KEYS[name], compact_every=COMPACT_EVERY,
+            stored_view_stream(spark, base, view), metric, METRIC_KEYS[name], f"{base}/{name}", f"{base}/checkpoints/{name}", trigger
         )
         for name, (metric, view) in METRICS.items()
     ]
     average = maintain_moving_avg(
         stored_view_stream(spark, base, "snapshot_view"), f"{base}/market_value_moving_avg",
-        f"{base}/checkpoints/market_value_moving_avg", trigger, compact_every=COMPACT_EVERY,
+        f"{base}/checkpoints/market_value_moving_avg", trigger,
     )
     return [*windowed, average]
 

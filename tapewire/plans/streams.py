@@ -21,7 +21,7 @@ from tapewire.operators import decode, metrics
 from tapewire.operators.metrics import METRIC_KEYS
 from tapewire.plans import jobs
 from tapewire.plans.storage import DATE_PARTITION, run_dir, utc_date
-from tapewire.sources.topic import RAW_SCHEMA, read_topic_stream
+from tapewire.sources.topic import RAW_SCHEMA, read_topic_stream, spread
 from tapewire.streaming import holdings
 from tapewire.streaming.moving_avg import maintain_moving_avg, read_moving_avg
 from tapewire.streaming.sinks import ingest_topic as ingest_raw
@@ -31,8 +31,6 @@ from tapewire.streaming.windowed import maintain_windowed_view, read_windowed_vi
 log = logging.getLogger(__name__)
 
 RUN_ONCE = {"availableNow": True}
-# Upsert tables fold their batch history into one base this often.
-COMPACT_EVERY = 100
 
 # Topic segments delivered before the stop, and the full list after the restart.
 FIRST_DELIVERY = [jobs.TOPIC_TABLE]
@@ -44,17 +42,19 @@ def deliver_with_restart(
     data_dir: str,
     name: str,
     start: Callable[[DataFrame, str, str], StreamingQuery],
+    decodes: bool = True,
 ) -> str:
     """Run ``start(raw_stream, base, checkpoint)`` to the end of the topic, stop, resume.
 
     Returns the run's base folder, where ``start`` keeps its table.
     Each delivery's micro-batch progress is logged (see ``delivery_progress``).
+    Jobs that decode payloads deal their scans out if the session asks for it.
     """
     base = run_dir(spark, name)
     checkpoint = f"{base}/checkpoint"
-    spread_to = spark.sparkContext.defaultParallelism
     for label, segments in (("first", FIRST_DELIVERY), ("after_restart", AFTER_RESTART)):
-        query = start(read_topic_stream(spark, data_dir, segments, spread_to), base, checkpoint)
+        raw = read_topic_stream(spark, data_dir, segments)
+        query = start(spread(raw) if decodes else raw, base, checkpoint)
         query.awaitTermination()
         summary = delivery_progress(query)
         log.info(
@@ -110,7 +110,7 @@ def ingest_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     def start(raw, base, checkpoint):
         return ingest_raw(raw, f"{base}/table", checkpoint, RUN_ONCE)
 
-    base = deliver_with_restart(spark, data_dir, "ingest_topic", start)
+    base = deliver_with_restart(spark, data_dir, "ingest_topic", start, decodes=False)
     return spark.read.parquet(f"{base}/table")
 
 
@@ -139,10 +139,7 @@ def windowed_job(
 
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         def start(raw, base, checkpoint):
-            return maintain_windowed_view(
-                view(raw), metric, f"{base}/table", checkpoint, RUN_ONCE, watermark,
-                keys=keys, compact_every=COMPACT_EVERY,
-            )
+            return maintain_windowed_view(view(raw), metric, keys, f"{base}/table", checkpoint, RUN_ONCE, watermark)
 
         base = deliver_with_restart(spark, data_dir, name, start)
         return read_windowed_view(spark, f"{base}/table", keys, _columns_of(spark, metric, view))
@@ -197,7 +194,7 @@ def market_value_moving_avg_stream(spark: SparkSession, data_dir: str) -> DataFr
     """Stored sixteen-row moving average, rows after a late snapshot revised."""
 
     def start(raw, base, checkpoint):
-        return maintain_moving_avg(jobs.snapshot_view_of(raw), base, checkpoint, RUN_ONCE, compact_every=COMPACT_EVERY)
+        return maintain_moving_avg(jobs.snapshot_view_of(raw), base, checkpoint, RUN_ONCE)
 
     base = deliver_with_restart(spark, data_dir, "market_value_moving_avg_stream", start)
     return read_moving_avg(spark, base)
@@ -207,7 +204,7 @@ def firm_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positions and market value per instrument over every account's latest report, kept current."""
 
     def start(raw, base, checkpoint):
-        return holdings.maintain_holdings(jobs.instrument_records(raw), f"{base}/table", checkpoint, RUN_ONCE, COMPACT_EVERY)
+        return holdings.maintain_holdings(jobs.instrument_records(raw), f"{base}/table", checkpoint, RUN_ONCE)
 
     base = deliver_with_restart(spark, data_dir, "firm_exposure", start)
     return holdings.firm_exposure(holdings.read_holdings(spark, f"{base}/table"))

@@ -38,6 +38,8 @@ RAW_SCHEMA = StructType(
 RAW_COLUMNS = [f.name for f in RAW_SCHEMA]
 
 
+# Topic bytes that a micro-batch reads at most, unless a single file is larger.
+BATCH_BYTES = 64 << 30
 # Session setting: tasks over which batch scans are dealt out before decoding.
 SCAN_PARTITIONS_CONF = "tapewire.scan.partitions"
 
@@ -61,7 +63,7 @@ def read_topic(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
 
 
 def read_topic_stream(
-    spark: SparkSession, base_dir: str, segments: Sequence[str], spread_to: int | None = None, files_per_batch: int | None = None
+    spark: SparkSession, base_dir: str, segments: Sequence[str], bytes_per_batch: int = BATCH_BYTES
 ) -> DataFrame:
     """Streaming read of stored topic segments under ``base_dir``.
 
@@ -69,22 +71,19 @@ def read_topic_stream(
     The file source records every file it has consumed in the query's
     checkpoint, so restarting with more segments listed reads only the new
     ones: a restart continues the topic without reading a row twice.
-    ``spread_to`` hashes each micro-batch by source position over that many
-    tasks, for segments stored as few large files.  ``files_per_batch`` bounds a
-    micro-batch, so that a backlog is worked off in steps.
+    ``bytes_per_batch`` bounds a micro-batch, so that a backlog is worked off in
+    steps; each step takes one file at least.
     """
     # Always a glob, so a single segment file is matched below base_dir rather
     # than read as the stream's root folder.
     pattern = "{" + ",".join(segments) + "}"
-    limits = {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {}
-    stream = (
+    return (
         spark.readStream.schema(RAW_SCHEMA)
-        .options(**limits)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .option("basePath", base_dir)
         .parquet(f"{base_dir.rstrip('/')}/{pattern}")
         .select(*RAW_COLUMNS)
     )
-    return stream.repartition(spread_to, "src_partition", "src_offset") if spread_to else stream
 
 
 def kafka_options(

@@ -32,10 +32,10 @@ def reported_holdings(records: DataFrame) -> DataFrame:
 
 
 def maintain_holdings(
-    records: DataFrame, table: str, checkpoint: str, trigger: dict | None = None, compact_every: int | None = None
+    records: DataFrame, table: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Keep the latest report of every instance in the stream ``records`` stored at ``table``."""
-    upsert = upsert_writer(table, KEYS, compact_every, NEWEST_BY)
+    upsert = upsert_writer(table, KEYS, NEWEST_BY)
     writer = (
         reported_holdings(records)
         .writeStream.option("checkpointLocation", checkpoint)
@@ -46,7 +46,7 @@ def maintain_holdings(
 
 def read_holdings(spark: SparkSession, table: str) -> DataFrame:
     """``instance`` and its current ``holdings``; an account whose latest report is empty holds nothing."""
-    return read_upserted(spark, table, KEYS, [*KEYS, "holdings"], NEWEST_BY)
+    return read_upserted(spark, table, KEYS, newest_by=NEWEST_BY).select(*KEYS, "holdings")
 
 
 def firm_exposure(holdings: DataFrame) -> DataFrame:

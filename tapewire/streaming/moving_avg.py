@@ -5,7 +5,7 @@ averages of up to 15 rows after it, so each micro-batch is handled in
 ``foreachBatch``:
 
 1. The batch's snapshot points are stored in a history table
-   (``history/batch_id=N/event_day=D``, overwritten on retry).
+   (a folder for each batch and event day, overwritten on retry).
 2. Per-bucket row counts (30-second buckets of event time) pick the rows
    that can change: buckets holding new rows and those up to 15 rows after
    them, plus up to 15 rows before them as context.  Only those rows are
@@ -31,13 +31,11 @@ from tapewire.operators.moving_avg import FRAME_ROWS, ORDER, moving_average, sna
 from tapewire.streaming.sinks import with_trigger
 from tapewire.streaming.upserts import (
     BATCH_COLUMN,
-    batch_folder,
-    compact,
-    has_batches,
+    fold,
     latest,
-    read_partitioned,
+    read_folders,
     read_upserted,
-    versions,
+    stored_folders,
     write_batch,
 )
 
@@ -48,6 +46,10 @@ _OUTPUT_DDL = (
 )
 KEYS = ["src_partition", "src_offset", "copy_no"]
 DAY_COLUMN = "event_day"
+_HISTORY_DDL = (
+    "src_partition int, src_offset bigint, time timestamp, instance string, "
+    f"market_value double, {BATCH_COLUMN} bigint, {DAY_COLUMN} bigint"
+)
 SECONDS_PER_DAY = 86400
 DAY_KEYS = ["instance", DAY_COLUMN]
 # Width of the time buckets that decide which rows a batch recomputes.
@@ -73,8 +75,7 @@ def event_day(time: str = "time"):
 
 def store_points(points: DataFrame, base: str, batch_id: int) -> None:
     """Store one micro-batch's points in the history, one folder per event day."""
-    folder = batch_folder(_history(base), batch_id)
-    points.withColumn(DAY_COLUMN, event_day()).write.mode("overwrite").partitionBy(DAY_COLUMN).parquet(folder)
+    write_batch(points.withColumn(DAY_COLUMN, event_day()), _history(base), batch_id, [DAY_COLUMN])
 
 
 def count_days(points: DataFrame, base: str, batch_id: int) -> DataFrame:
@@ -86,10 +87,8 @@ def count_days(points: DataFrame, base: str, batch_id: int) -> DataFrame:
     """
     spark, table = points.sparkSession, _days(base)
     new = points.groupBy("instance", event_day().alias(DAY_COLUMN)).agg(F.count(F.lit(1)).alias("_new"))
-    if has_batches(spark, table):
-        known = latest(versions(spark, table, batch_id - 1), DAY_KEYS).join(new.select("instance").distinct(), "instance", "left_semi")
-    else:
-        known = spark.createDataFrame([], f"instance string, {DAY_COLUMN} long, rows long")
+    stored = read_upserted(spark, table, DAY_KEYS, f"instance string, {DAY_COLUMN} long, rows long", before=batch_id)
+    known = stored.join(new.select("instance").distinct(), "instance", "left_semi")
     rows = F.coalesce("rows", F.lit(0)) + F.coalesce("_new", F.lit(0))
     counts = known.join(new, DAY_KEYS, "full").select(*DAY_KEYS, rows.alias("_rows"), F.col("_new").isNotNull().alias("_has_new"))
     counts = counts.persist()
@@ -151,8 +150,8 @@ def revised_rows(
     )
     opened = [r[0] for r in days.select(DAY_COLUMN).distinct().collect()]  # days near the batch's rows
     recent = (
-        read_partitioned(spark, _history(base))
-        .where((F.col(BATCH_COLUMN) <= batch_id) & F.col(DAY_COLUMN).isin(opened))
+        read_folders(spark, _history(base), stored_folders(spark, _history(base), batch_id + 1), _HISTORY_DDL)
+        .where(F.col(DAY_COLUMN).isin(opened))
         .join(days, DAY_KEYS)
         .select("instance", *ORDER, "market_value", BATCH_COLUMN)
         .withColumn("_bucket", F.floor(F.unix_seconds("time") / F.lit(bucket_seconds)).cast("long"))
@@ -169,41 +168,31 @@ def revised_rows(
     return changed.where("_touched").withColumn("copy_no", copy_no).select(*OUTPUT, "copy_no")
 
 
-def _apply_batch(base: str, compact_every: int | None):
+def _apply_batch(base: str):
     def apply(view_batch: DataFrame, batch_id: int) -> None:
-        # The batch is decoded once and reused by the emptiness check, the store and the counts.
+        spark = view_batch.sparkSession
+        # The batch is decoded once and reused by the store and the counts.
         persisted = [points := snapshot_points(view_batch).persist()]
         try:
-            if points.isEmpty():
-                return
-            spark = view_batch.sparkSession
             store_points(points, base, batch_id)
             persisted.append(day_counts := count_days(points, base, batch_id))
             write_batch(revised_rows(spark, base, batch_id, day_counts), _table(base), batch_id)
-            if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-                compact(spark, _table(base), KEYS, batch_id)
-                compact(spark, _days(base), DAY_KEYS, batch_id)
         finally:
             for df in persisted:
                 df.unpersist()
+        fold(spark, _history(base), batch_id, lambda rows: rows, [DAY_COLUMN], _HISTORY_DDL)
+        fold(spark, _days(base), batch_id, lambda rows: latest(rows, DAY_KEYS))
+        fold(spark, _table(base), batch_id, lambda rows: latest(rows, KEYS))
 
     return apply
 
 
-def maintain_moving_avg(
-    view_stream: DataFrame,
-    base: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-    compact_every: int | None = None,
-) -> StreamingQuery:
+def maintain_moving_avg(view_stream: DataFrame, base: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep the moving average of ``view_stream`` (the snapshot view) stored under ``base``."""
-    writer = view_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_apply_batch(base, compact_every))
+    writer = view_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_apply_batch(base))
     return with_trigger(writer, trigger).start()
 
 
 def read_moving_avg(spark: SparkSession, base: str) -> DataFrame:
     """The stored moving average as it stands; empty before the first snapshot."""
-    if not has_batches(spark, _table(base)):
-        return spark.createDataFrame([], _OUTPUT_DDL).select(*OUTPUT)
-    return read_upserted(spark, _table(base), KEYS, OUTPUT)
+    return read_upserted(spark, _table(base), KEYS, _OUTPUT_DDL).select(*OUTPUT)

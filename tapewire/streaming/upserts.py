@@ -1,17 +1,18 @@
 """Upsert tables on plain Parquet, written by ``foreachBatch``.
 
 A stored view whose rows change (a window revised by a late row) is kept as
-one folder per micro-batch, ``batches/batch_id=N``, holding the rows that
-batch changed.  Writing a batch overwrites its own folder only, so a retried
-batch replaces its earlier attempt and never adds to it.  A reader takes, for
-every key, the row of the highest batch id; no row ever needs deleting
-because a key, once present, stays present.  Where a late row must not replace
-a newer one, ``newest_by`` names the columns that decide instead.
-
-Compaction folds every batch up to ``M`` into ``bases/upto=M`` (the latest
-row per key).  Readers then read the newest complete base and only the
-batches after it, so a long-running stream's reads stay bounded by the
-table's size plus recent changes, not by its whole history of versions.
+one folder per micro-batch, holding the rows that batch changed.  Writing a
+batch overwrites its own folder only, so a retried batch replaces its earlier
+attempt and never adds to it.  A reader takes, for every key, the row of the
+highest batch id; no row ever needs deleting because a key, once present, stays
+present.  Where a late row must not replace a newer one, ``newest_by`` names the
+columns that decide instead.
+
+Every ``FOLD`` batches are folded into one folder of the next level, every
+``FOLD`` of those into one of the level above, and so on.  A reader opens, and
+lists, only the folders of each level that are not folded yet: fewer than
+``FOLD`` a level.  A row is rewritten once a level at most, however large the
+table has grown.
 """
 
 from __future__ import annotations
@@ -22,75 +23,65 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch_id"
-BASE_COLUMN = "upto"
+FOLD = 100
+_FOLDERS = ("fold_level", "fold_group", "fold_part")
 
 
-def batch_folder(path: str, batch_id: int) -> str:
-    return f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
+def _group(table: str, level: int, group: int) -> str:
+    return f"{table.rstrip('/')}/fold_level={level}/fold_group={group}"
 
 
-def _batches(table: str) -> str:
-    return f"{table.rstrip('/')}/batches"
+def _folder(table: str, level: int, part: int) -> str:
+    """Folder of the batches from ``part * FOLD**level`` on, ``FOLD**level`` of them."""
+    return f"{_group(table, level, part // FOLD)}/fold_part={part}"
 
 
-def _bases(table: str) -> str:
-    return f"{table.rstrip('/')}/bases"
+def _write(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
+    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(folder)
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Store one micro-batch's changed rows, replacing any earlier attempt of it."""
-    df.write.mode("overwrite").parquet(batch_folder(_batches(table), batch_id))
+def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+    """Store one micro-batch's changed rows, replacing any earlier attempt of it.
 
-
-def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
-    """A folder of ``name=value`` subfolders, with the partition columns."""
-    return spark.read.option("basePath", path).parquet(path)
-
-
-def read_batches(spark: SparkSession, table: str) -> DataFrame:
-    """Every stored batch version of every row, with its ``batch_id``."""
-    return read_partitioned(spark, _batches(table))
-
-
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
-
-
-def has_batches(spark: SparkSession, table: str) -> bool:
-    """Whether any batch was ever written."""
-    fs, batches = _hadoop_fs(spark, _batches(table))
-    return fs.exists(batches)
-
-
-def latest_base(spark: SparkSession, table: str) -> int | None:
-    """Batch id the newest complete compaction folds up to, if any."""
-    fs, bases = _hadoop_fs(spark, _bases(table))
-    if not fs.exists(bases):
-        return None
-    done = []
-    for status in fs.listStatus(bases):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{BASE_COLUMN}="):
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                done.append(int(name.split("=", 1)[1]))
-    return max(done) if done else None
-
-
-def versions(spark: SparkSession, table: str, upto: int | None = None) -> DataFrame:
-    """Stored versions a reader needs: the newest base and the batches after it."""
-    base = latest_base(spark, table)
-    if upto is not None and base is not None and base > upto:
-        base = None
-    batches = read_batches(spark, table)
-    if upto is not None:
-        batches = batches.where(F.col(BATCH_COLUMN) <= upto)
-    if base is None:
-        return batches
-    folded = spark.read.parquet(f"{_bases(table)}/{BASE_COLUMN}={base}").withColumn(BATCH_COLUMN, F.lit(base))
-    return batches.where(F.col(BATCH_COLUMN) > base).unionByName(folded.select(*batches.columns))
+    Every batch must be written, also one without rows.
+    """
+    _write(df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")), _folder(table, 0, batch_id), partition_by)
+
+
+def _parts(spark: SparkSession, table: str, level: int, group: int) -> list[int]:
+    """The complete parts in a group's folder, in order."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    folder = path(_group(table, level, group))
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    parts = sorted(int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(folder))
+    # Parts are written one after another, so only the last can be incomplete.
+    if parts and not fs.exists(path(_folder(table, level, parts[-1]), "_SUCCESS")):
+        parts.pop()
+    return parts
+
+
+def stored_folders(spark: SparkSession, table: str, before: int | None = None) -> list[str]:
+    """Folders that together hold all batches, or those before batch ``before``."""
+    level = 0
+    while _parts(spark, table, level + 1, 0):
+        level += 1
+    found, done = [], 0  # ``done``: parts of the level above, which hold the oldest batches
+    for at in range(level, -1, -1):
+        parts = [p for p in _parts(spark, table, at, done) if before is None or (p + 1) * FOLD**at <= before]
+        found += [_folder(table, at, p) for p in parts]
+        done = parts[-1] + 1 if parts else done * FOLD
+    return found
+
+
+def read_folders(spark: SparkSession, table: str, folders: Sequence[str], schema: str | None = None) -> DataFrame:
+    """The rows in some of a table's folders, with their ``batch_id``.
+
+    ``schema`` is needed where no folder may hold a file.
+    """
+    reader = spark.read.option("basePath", table)
+    return (reader.schema(schema) if schema else reader).parquet(*folders).drop(*_FOLDERS)
 
 
 def latest(rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str] = (BATCH_COLUMN,)) -> DataFrame:
@@ -98,45 +89,58 @@ def latest(rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str] = (BAT
 
     Keys compare exactly, NULL equal to NULL, as grouping does.
     """
-    values = [c for c in rows.columns if c not in (*keys, BATCH_COLUMN)]
+    values = [c for c in rows.columns if c not in keys]
     newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.struct(*newest_by)).alias("_row"))
     return newest.select(*keys, *[F.col(f"_row.`{v}`").alias(v) for v in values])
 
 
 def read_upserted(
-    spark: SparkSession, table: str, keys: Sequence[str], columns: Sequence[str], newest_by: Sequence[str] = (BATCH_COLUMN,)
+    spark: SparkSession,
+    table: str,
+    keys: Sequence[str],
+    schema: str | None = None,
+    newest_by: Sequence[str] = (BATCH_COLUMN,),
+    before: int | None = None,
 ) -> DataFrame:
-    """The current table: the latest stored version of each key, as ``columns``."""
-    return latest(versions(spark, table), keys, newest_by).select(*columns)
+    """The latest stored version of each key, now or before batch ``before``.
+
+    With ``schema`` (of the rows as written), a table without batches is empty.
+    """
+    folders = stored_folders(spark, table, before)
+    if schema and not folders:
+        return spark.createDataFrame([], schema)
+    return latest(read_folders(spark, table, folders), keys, newest_by).drop(BATCH_COLUMN)
 
 
-def compact(
-    spark: SparkSession, table: str, keys: Sequence[str], upto: int, newest_by: Sequence[str] = (BATCH_COLUMN,)
+def fold(
+    spark: SparkSession,
+    table: str,
+    batch_id: int,
+    merge: Callable[[DataFrame], DataFrame],
+    partition_by: Sequence[str] = (),
+    schema: str | None = None,
 ) -> None:
-    """Fold every version up to batch ``upto`` into ``bases/upto=<upto>``.
+    """Fold each level that batch ``batch_id`` has filled; call it after every batch.
 
-    Readers switch to the new base only once it is complete (its ``_SUCCESS``
-    marker exists); earlier batches and bases stay where they are.
+    ``merge`` takes the rows of a level's folders and returns those to keep.
+    Readers switch to the folded folder once it is complete.  The folders folded
+    into it stay where they are.
     """
-    current = latest(versions(spark, table, upto), keys, newest_by)
-    current.write.mode("overwrite").parquet(f"{_bases(table)}/{BASE_COLUMN}={upto}")
+    level, done = 0, batch_id + 1
+    while done % FOLD == 0:
+        done //= FOLD
+        folders = [_folder(table, level, p) for p in _parts(spark, table, level, done - 1)]
+        level += 1
+        _write(merge(read_folders(spark, table, folders, schema)), _folder(table, level, done - 1), partition_by)
 
 
 def upsert_writer(
-    table: str,
-    keys: Sequence[str] | None = None,
-    compact_every: int | None = None,
-    newest_by: Sequence[str] = (BATCH_COLUMN,),
+    table: str, keys: Sequence[str], newest_by: Sequence[str] = (BATCH_COLUMN,)
 ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that upserts each batch into ``table``.
-
-    With ``keys`` and ``compact_every``, every ``compact_every``-th batch also
-    compacts the table.
-    """
+    """A ``foreachBatch`` function that upserts each batch into ``table`` by ``keys``."""
 
     def write(df: DataFrame, batch_id: int) -> None:
         write_batch(df, table, batch_id)
-        if keys and compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            compact(df.sparkSession, table, keys, batch_id, newest_by)
+        fold(df.sparkSession, table, batch_id, lambda rows: latest(rows, keys, newest_by))
 
     return write

@@ -18,7 +18,8 @@ ignored, which changes results for late data.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -27,50 +28,54 @@ from tapewire.streaming.sinks import with_trigger
 from tapewire.streaming.upserts import read_upserted, upsert_writer
 
 
-STATE_STORE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-ROCKSDB_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB for queries this session starts from now on.
-
-    A query records its provider in its checkpoint, so a restarted query keeps
-    the provider it began with.
-    """
-    spark.conf.set(STATE_STORE_PROVIDER, ROCKSDB_PROVIDER)
-    spark.conf.set(ROCKSDB_CHANGELOG, "true")
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply ``settings`` to the session and put back what it had.  A query started meanwhile keeps them."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def maintain_windowed_view(
     view_stream: DataFrame,
     metric: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
     table: str,
     checkpoint: str,
     trigger: dict | None = None,
     watermark: str | None = None,
     rocksdb_state: bool = True,
-    keys: Sequence[str] | None = None,
-    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Run ``metric`` over ``view_stream`` and keep its current rows stored at ``table``.
 
-    With ``rocksdb_state`` (the default) the session's state store becomes
-    RocksDB before the query starts.  With the metric's ``keys`` and
-    ``compact_every``, the stored table is compacted every that many batches.
+    ``keys`` are the metric's columns that tell its rows apart.  Without
+    ``rocksdb_state`` the query uses the session's own state store.
     """
-    if rocksdb_state:
-        use_rocksdb_state(view_stream.sparkSession)
     source = view_stream if watermark is None else view_stream.withWatermark("event_time", watermark)
     writer = (
         metric(source)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert_writer(table, keys, compact_every))
+        .foreachBatch(upsert_writer(table, keys))
     )
-    return with_trigger(writer, trigger).start()
+    with session_settings(view_stream.sparkSession, ROCKSDB_STATE if rocksdb_state else {}):
+        return with_trigger(writer, trigger).start()
 
 
 def read_windowed_view(spark: SparkSession, table: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The stored metric as it stands: the latest value of each window and key."""
-    return read_upserted(spark, table, keys, columns)
+    return read_upserted(spark, table, keys).select(*columns)

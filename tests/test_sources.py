@@ -33,7 +33,7 @@ def test_stream_restart_reads_only_new_segments(spark, odd_dir, tmp_path):
     out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
     counts = []
     for segments in ([jobs.TOPIC_TABLE], [jobs.TOPIC_TABLE, jobs.REPLAY_TABLE], [jobs.TOPIC_TABLE, jobs.REPLAY_TABLE]):
-        stream = read_topic_stream(spark, odd_dir, segments, spread_to=4)
+        stream = read_topic_stream(spark, odd_dir, segments)
         q = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).trigger(availableNow=True).start(out)
         q.awaitTermination()
         counts.append(spark.read.parquet(out).count())
@@ -50,7 +50,7 @@ def test_spark_options_reach_the_kafka_source():
 
 def test_backlog_runs_in_bounded_batches(spark, odd_dir, tmp_path):
     segments = [jobs.TOPIC_TABLE, jobs.REPLAY_TABLE]
-    stream = read_topic_stream(spark, odd_dir, segments, files_per_batch=1)
+    stream = read_topic_stream(spark, odd_dir, segments, bytes_per_batch=1)
     query = (
         stream.writeStream.format("parquet").option("path", str(tmp_path / "t"))
         .option("checkpointLocation", str(tmp_path / "c")).trigger(availableNow=True).start()
