@@ -124,14 +124,18 @@ def usable(vector: Column) -> Column:
 def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 20, pivots: int = PIVOTS) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` highest inner products of each query.
 
-    ``vectors(id long, vector array<long>)`` and ``queries`` of the same columns
-    hold no NULLs.  A vector with a query's id is no match of it.  Ties go to the
-    smaller id.  Shorter vectors count as filled up with zeros.  Ids are distinct
-    within ``queries``; products must stay below 2**53.
+    ``vectors(id long, vector array<long>)`` and ``queries`` have the same
+    columns.  Rows whose id or vector is NULL take no part; components are never
+    NULL.  A vector with a query's id is no match of it.  Ties go to the smaller
+    id.  Shorter vectors count as filled up with zeros.  Repeated vectors are a
+    match each; a repeated query is asked once, with the smallest of its vectors.
+    Products must stay below 2**53.
     """
     spark = vectors.sparkSession
     ship_package(spark)
     empty = spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    vectors, queries = (d.select("id", "vector").dropna() for d in (vectors, queries))
+    queries = queries.groupBy("id").agg(F.min("vector").alias("vector"))
     squares = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double"))
     width, radius2 = vectors.union(queries).agg(F.max(F.size("vector")), F.max(squares)).first()
     if not width:
