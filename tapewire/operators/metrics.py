@@ -52,7 +52,7 @@ def cash_ratio(cash_minutes: DataFrame) -> DataFrame:
     """Share of assets held in cash per minute over all instances and markets.
 
     A ratio of summed per-group means, not of raw sums.  A zero denominator
-    gives NULL; a NaN in either sum gives NaN.
+    gives NULL, whatever the cash; otherwise a NaN in either sum gives NaN.
     """
     return cash_minutes.groupBy("time").agg(
         F.try_divide(F.sum("cash"), F.sum("total_value")).alias("cash_ratio")

@@ -5,6 +5,7 @@ import re
 
 import pytest
 from brute_force import assert_same_rows
+from pyspark.sql import functions as F
 from topic_builder import T0, Topic, key, snapshot
 
 from tapewire.operators import metrics, moving_avg
@@ -73,6 +74,15 @@ def test_windowed_stream_equals_batch(spark, odd_dir, job, metric, view):
     same(job(spark, odd_dir), metric(view(both_deliveries(spark, odd_dir))))
 
 
+def test_watermarked_stream_leaves_out_rows_that_come_too_late(spark, odd_dir):
+    """After the first delivery, rows count only in windows that end after its latest event time less ten minutes."""
+    first, replay = (jobs.snapshot_view_of(read_topic(spark, f"{odd_dir}/{t}")) for t in (jobs.TOPIC_TABLE, jobs.REPLAY_TABLE))
+    closed = first.agg(F.max("event_time") - F.expr("interval 10 minutes")).first()[0]
+    in_time = replay.where(F.date_trunc("minute", "event_time") + F.expr("interval 1 minute") > F.lit(closed))
+    assert 0 < in_time.count() < replay.where("event_time is not null").count()
+    same(streams.cash_1min_watermarked(spark, odd_dir), metrics.cash_1min(first.union(in_time)))
+
+
 def test_each_delivery_logs_its_micro_batches(spark, odd_dir, caplog):
     """Both deliveries report their batches, every delivered row, and the windows kept in state."""
     import logging
