@@ -22,7 +22,7 @@ from tapewire.plans.storage import checkpoint
 MOST_COPIES = 3
 # Documents whose probabilities are settled together.
 BATCH = 4096
-# Documents of a source that are kept back to even out what the cube method leaves.
+# Documents of a source that are kept back, in every round, to even out what the cube method leaves.
 LANDING = 14
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -58,12 +58,11 @@ def _land(sizes: np.ndarray, chances: np.ndarray) -> np.ndarray:
 
 
 def _settle(sizes: np.ndarray, chances: np.ndarray, last: bool, draw: np.random.Generator) -> np.ndarray:
-    """Probabilities moved to 0 or 1, but for up to two that remain if not ``last``."""
+    """Probabilities moved to 0 or 1, but for those kept back and up to two more if not ``last``."""
     units = np.flatnonzero((chances > 0) & (chances < 1))
     held = np.zeros(len(units), dtype=bool)
-    if last:
-        # Of all magnitudes, and more of the long ones, which come first.
-        held[(np.linspace(0, 1, LANDING) ** 2 * (len(units) - 1)).astype(int)[: len(units)]] = True
+    # Of all magnitudes, and more of the long ones, which come first.
+    held[(np.linspace(0, 1, LANDING) ** 2 * (len(units) - 1)).astype(int)[: len(units)]] = True
     p = chances.tolist()
     left = _fly(sizes.astype(np.float64).tolist(), p, units[~held].tolist(), draw)
     out = np.array(p)
@@ -73,17 +72,15 @@ def _settle(sizes: np.ndarray, chances: np.ndarray, last: bool, draw: np.random.
     return out
 
 
-def _settle_batch(last: bool):
-    def settle(rows: pd.DataFrame) -> pd.DataFrame:
-        # Long documents first, so that those left at the end are short.  Among documents of one
-        # magnitude the order is random: two of equal length could not balance a longer third.
-        magnitude = np.frexp(rows["size"].to_numpy(dtype=np.float64))[1]
-        rows = rows.assign(_m=-magnitude).sort_values(["_m", "mark", "doc_id"], ignore_index=True).drop(columns="_m")
-        draw = np.random.default_rng([int(rows["mark"].iloc[0]) & 0xFFFFFFFF, len(rows)])
-        chances = _settle(rows["size"].to_numpy(), rows["chance"].to_numpy(), last, draw)
-        return rows.assign(chance=chances)
-
-    return settle
+def _settle_batch(rows: pd.DataFrame) -> pd.DataFrame:
+    """Settle a batch; the only one of its source is settled for good."""
+    # Long documents first, so that those left at the end are short.  Among documents of one
+    # magnitude the order is random: two of equal length could not balance a longer third.
+    magnitude = np.frexp(rows["size"].to_numpy(dtype=np.float64))[1]
+    rows = rows.assign(_m=-magnitude).sort_values(["_m", "mark", "doc_id"], ignore_index=True).drop(columns="_m")
+    draw = np.random.default_rng([int(rows["mark"].iloc[0]) & 0xFFFFFFFF, len(rows)])
+    last = bool(rows["batches"].iloc[0] <= 1)
+    return rows.assign(chance=_settle(rows["size"].to_numpy(), rows["chance"].to_numpy(), last, draw))
 
 
 def target_words(sources: DataFrame, most_copies: int = MOST_COPIES) -> DataFrame:
@@ -113,7 +110,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, most_copies: int = MOST_COP
     ``copies`` is how often the mix takes the document.  Documents without words
     are taken like others of their source.  If no document has words, none is
     taken.  Repeated rows are drawn each for itself.  ``docs`` is read several
-    times: pass a stored table.  The same input gives the same mix.
+    times: pass a stored table.  The same input gives the same mix.  A ``batch``
+    has at least twice the documents that one leaves for the next round, 32.
     """
     ship_package(docs.sparkSession)
     sums = docs.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
@@ -136,19 +134,19 @@ def mix_sources(docs: DataFrame, weights: DataFrame, most_copies: int = MOST_COP
     most = -(-(targets.agg(F.max("rows")).first()[0] or 0) // batch)
     done = []
     while True:
-        settle = _settle_batch(last=most <= 1)
         state = checkpoint(
             state.withColumn("batch", F.pmod(F.xxhash64("mark"), F.greatest("batches", F.lit(1))))
             .groupBy("source", "batch")
-            .applyInPandas(settle, state.schema.add("batch", "long"))
+            .applyInPandas(_settle_batch, state.schema.add("batch", "long"))
             .drop("batch")
         )
         done.append(state.where("chance = 0 or chance = 1"))
         if most <= 1:
             break
-        # Each batch leaves two documents at most.
-        state = state.where("chance > 0 and chance < 1").withColumn("batches", F.ceil(2 * F.col("batches") / batch))
-        most = -(-2 * most // batch)
+        # Each batch leaves those kept back and two more at most.
+        left = LANDING + 2
+        state = state.where("chance > 0 and chance < 1").withColumn("batches", F.ceil(left * F.col("batches") / batch))
+        most = -(-left * most // batch)
     out = done[0]
     for more in done[1:]:
         out = out.union(more)

@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tapewire.llm.mixing import cycled_weights, mix_sources, word_counts
@@ -66,6 +67,17 @@ def test_mix_meets_targets_and_repeats(spark):
     assert max(r.copies for r in first) <= 3
 
 
+def test_small_sources_meet_targets_beside_a_large_one(spark):
+    rng = random.Random(3)
+    sources = {"large": 5000} | {f"small {n}": 20 for n in range(8)}
+    rows = [(i, s, int(rng.lognormvariate(5, 1)) + 1) for s, n in sources.items() for i in range(n)]
+    sized = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    weights = spark.createDataFrame([(s, n + n // 5000 * 1000) for s, n in sources.items()], "source string, weight long")
+    got = mix_sources(sized, weights).groupBy("source", "target").agg(F.sum(F.col("size") * F.col("copies")).alias("taken")).collect()
+    assert len(got) == 9
+    assert all(abs(r.taken - r.target) < 0.005 * r.target for r in got)
+
+
 def test_word_lookup_equals_the_tokenizer():
     tokenizer = Tokenizer.from_file(TOKENIZER)
     texts = ["It's, a TEST. x.. é, it's. 42.5,\x0b\x1cÉa b", "<|endoftext|> A", "<|ENDOFTEXT|>", "a b , .", "", "!!. $%, …. “x”,"]
