@@ -1,8 +1,9 @@
 """Allowing and blocking URLs by rules, and by what the rules teach about other URLs.
 
 Rules name a host and the start of a path.  A URL that no rule fits is judged by
-the words in it: host names and path parts are split into words, and a naive
-Bayes model, which learned from the URLs that rules decide, scores those words.
+the words in it: host names and path parts are split into words and whole
+numbers, and a naive Bayes model, which learned from the URLs that rules decide,
+scores those.
 """
 
 from __future__ import annotations
@@ -107,7 +108,7 @@ class Splitter:
             f"{place}:{word}"
             for place, text in (("host", host), ("path", path))
             for name in re.findall(r"[^\W\d_]+|\d+", text.lower())
-            for word in ((name[:1],) if name.isdigit() else self.split(name))
+            for word in ((name,) if name.isdigit() else self.split(name))
         ]
 
 
