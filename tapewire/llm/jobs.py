@@ -52,7 +52,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to allow or block each crawled page, by rules and by the words in its URL."""
     pages = table(spark, data_dir, "pages")
-    return url_filter.judge_urls(pages, URL_RULES, url_filter.common_words(pages, "html"))
+    return url_filter.judge_urls(pages, URL_RULES, url_filter.word_counts(pages, "html"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

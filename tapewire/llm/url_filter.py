@@ -9,11 +9,8 @@ scores those.
 from __future__ import annotations
 
 import math
-import re
-import zlib
 from collections.abc import Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,12 +19,10 @@ from tapewire.functions.shipping import ship_package
 from tapewire.plans.storage import checkpoint
 
 ALLOW, BLOCK = "allow", "block"
-# A word is known if at least this share of all words are it, so there are at most 100,000.
-LEAST_SHARE = 1e-5
 # Words are counted in so many hashed cells for each verdict.
 CELLS = 1 << 16
+# Letters of the longest word that a name is split into.
 LONGEST_WORD = 24
-REMEMBERED = 100_000
 
 
 def host_of(url: Column) -> Column:
@@ -61,20 +56,21 @@ def text_words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(bare), F.lit(r"[\p{L}]+"), F.lit(0))
 
 
-def common_words(texts: DataFrame, text_column: str, least_share: float = LEAST_SHARE) -> DataFrame:
-    """``word, count`` for the words that make up at least ``least_share`` of all words in the texts."""
-    counts = checkpoint(texts.select(F.explode(text_words(F.col(text_column))).alias("word")).groupBy("word").count())
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    return counts.where(F.col("count") >= least_share * total)
+def word_counts(texts: DataFrame, text_column: str) -> DataFrame:
+    """``word, count`` for every word in the texts."""
+    return checkpoint(texts.select(F.explode(text_words(F.col(text_column))).alias("word")).groupBy("word").count())
 
 
 class Splitter:
-    """Splits names that are written together into the most likely words."""
+    """Splits names that are written together into the most likely words.
 
-    def __init__(self, counts: dict[str, int]):
-        self.total = sum(counts.values()) + 1
+    ``counts`` needs only the words that may occur in the names, if ``total``
+    gives the number of all words.
+    """
+
+    def __init__(self, counts: dict[str, int], total: int | None = None):
+        self.total = (sum(counts.values()) if total is None else total) + 1
         self.costs = {w: math.log(self.total / n) for w, n in counts.items()}
-        self.seen: dict[str, tuple[str, ...]] = {}
 
     def _cost(self, word: str) -> float:
         """Minus the log of a word's chance; each letter makes an unknown word ten times less likely."""
@@ -82,14 +78,6 @@ class Splitter:
         return math.log(self.total) + len(word) * math.log(10) if known is None else known
 
     def split(self, name: str) -> tuple[str, ...]:
-        """The most likely words of a name; names come back often, so they are remembered."""
-        if name not in self.seen:
-            if len(self.seen) >= REMEMBERED:
-                self.seen.clear()
-            self.seen[name] = self._split(name)
-        return self.seen[name]
-
-    def _split(self, name: str) -> tuple[str, ...]:
         """Viterbi: the cheapest way to reach each letter, from the cheapest ways to those before it."""
         best = [(0.0, 0)]
         for end in range(1, len(name) + 1):
@@ -102,14 +90,37 @@ class Splitter:
             end = start
         return tuple(reversed(words))
 
-    def words(self, host: str, path: str) -> list[str]:
-        """Words of host and path, marked by where they stand."""
-        return [
-            f"{place}:{word}"
-            for place, text in (("host", host), ("path", path))
-            for name in re.findall(r"[^\W\d_]+|\d+", text.lower())
-            for word in ((name,) if name.isdigit() else self.split(name))
-        ]
+
+def names_in(text: Column) -> Column:
+    """The runs of letters, in lower case, and of digits in a host or path."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+|\p{Nd}+"), F.lit(0))
+
+
+def split_names(names: DataFrame, words: DataFrame) -> DataFrame:
+    """``name, words`` for every row of ``names(name)``; numbers stay whole.
+
+    Each name is split with the counts of those of ``words(word, count)`` that
+    it contains.
+    """
+    total = words.agg(F.sum("count")).first()[0] or 0
+
+    def pieces(found: pa.Array) -> pa.Array:
+        cut = (
+            {n[start:end] for start in range(len(n)) for end in range(start + 1, min(len(n), start + LONGEST_WORD) + 1)}
+            for n in found.to_pylist()
+        )
+        return pa.array([sorted(c) for c in cut], pa.list_(pa.string()))
+
+    def split(found: pa.Array, known: pa.Array) -> pa.Array:
+        counts = ({k["word"]: k["count"] for k in ks or ()} for ks in known.to_pylist())
+        return pa.array([Splitter(c, total).split(n) for n, c in zip(found.to_pylist(), counts)], pa.list_(pa.string()))
+
+    number = F.col("name").rlike(r"^\p{Nd}")
+    letters = checkpoint(names.where(~number).withColumn("id", F.monotonically_increasing_id()))
+    cut = letters.select("id", F.explode(F.arrow_udf(pieces, "array<string>")("name")).alias("word"))
+    known = cut.join(words, "word").groupBy("id").agg(F.collect_list(F.struct("word", "count")).alias("known"))
+    spelled = letters.join(known, "id", "left").select("name", F.arrow_udf(split, "array<string>")("name", "known").alias("words"))
+    return spelled.union(names.where(number).select("name", F.array("name")))
 
 
 def judge_urls(
@@ -121,42 +132,44 @@ def judge_urls(
 ) -> DataFrame:
     """``page_id, host, path, rule, verdict, score`` for every row of ``pages``.
 
-    ``words(word, count)`` is a bounded table of known words.  ``score`` is the
+    ``words(word, count)`` is a table of known words, of any size.  ``score`` is the
     model's log-odds for blocking; it decides where no rule fits, and a tie
     allows.  NULL URLs and those without ``://`` have an empty host and path and
     are judged by how often rules block.  Repeated rows get equal verdicts.
     """
     ship_package(pages.sparkSession)
-    known = words.toArrow()
-    counts = dict(zip(known.column("word").to_pylist(), known.column("count").to_pylist()))
     url = F.col(url_column)
     parts = pages.select(F.col(id_column).alias("page_id"), host_of(url).alias("host"), path_of(url).alias("path"))
-
-    splitter = Splitter(counts)
-
-    def cells(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        both = zip(hosts.to_pylist(), paths.to_pylist())
-        found = ([zlib.crc32(w.encode()) % CELLS for w in splitter.words(*b)] for b in both)
-        return pa.array(list(found), pa.list_(pa.int32()))
-
-    judged = checkpoint(
-        parts.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules)).withColumn(
-            "cells", F.arrow_udf(cells, "array<int>")("host", "path")
-        )
+    judged = checkpoint(parts.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules)))
+    counts = [F.count_if(F.col("rule.verdict") == v).alias(v) for v in (BLOCK, ALLOW)]
+    blocked, allowed = judged.agg(*counts).first()
+    prior = math.log((blocked + 1) / (allowed + 1))
+
+    # Each distinct host and path is split and scored once.
+    places = F.array(*(F.struct(F.lit(p).alias("place"), F.col(p).alias("text")) for p in ("host", "path")))
+    texts = checkpoint(
+        judged.select("rule", F.explode(places).alias("_at"))
+        .groupBy("_at.place", "_at.text")
+        .agg(*counts)
+        .withColumn("id", F.monotonically_increasing_id())
     )
-    decided = judged.where("rule is not null").select((F.col("rule.verdict") == BLOCK).cast("int").alias("blocked"), "cells")
-    urls = dict.fromkeys((0, 1), 0) | dict(decided.groupBy("blocked").count().collect())
-    # One row for each cell and verdict at most.
-    seen = decided.select("blocked", F.explode("cells").alias("cell")).groupBy("blocked", "cell").count().toPandas()
-    table = np.ones((2, CELLS))
-    table[seen["blocked"], seen["cell"]] += seen["count"]
-    odds = np.log(table[1] / table[1].sum()) - np.log(table[0] / table[0].sum())
-    prior = math.log((urls[1] + 1) / (urls[0] + 1))
-
-    def score(found: pa.Array) -> pa.Array:
-        return pa.array([prior + float(odds[c].sum()) if c else prior for c in found.to_pylist()], pa.float64())
-
+    named = checkpoint(texts.select("id", "place", BLOCK, ALLOW, F.explode(names_in(F.col("text"))).alias("name")))
+    spelled = checkpoint(split_names(named.select("name").distinct(), words))
+    found = named.join(spelled, "name").select("id", "place", BLOCK, ALLOW, F.explode("words").alias("word"))
+    found = checkpoint(found.withColumn("cell", F.crc32(F.concat_ws(":", "place", "word").cast("binary")) % CELLS))
+    seen = checkpoint(found.groupBy("cell").agg(F.sum(BLOCK).alias("_block"), F.sum(ALLOW).alias("_allow")))
+    blocked, allowed = (n or 0 for n in seen.agg(F.sum("_block"), F.sum("_allow")).first())
+    base = math.log((allowed + CELLS) / (blocked + CELLS))
+    odds = F.log((F.col("_block") + 1) / (F.col("_allow") + 1)) + base
+    told = found.join(seen, "cell").groupBy("id").agg(F.sum(odds).alias("odds"))
+    scores = checkpoint(texts.join(told, "id", "left").select("place", "text", F.coalesce("odds", F.lit(0.0)).alias("odds")))
+    for place in ("host", "path"):
+        own = scores.where(F.col("place") == place).select(F.col("text").alias(place), F.col("odds").alias(f"{place}_odds"))
+        judged = judged.join(own, place)
+
+    # Rounded, so that the order of adding cannot tip a tie.
+    score = F.round(F.lit(prior) + F.col("host_odds") + F.col("path_odds"), 9)
     learned = F.when(F.col("score") > 0, BLOCK).otherwise(ALLOW)
-    return judged.withColumn("score", F.arrow_udf(score, "double")("cells")).select(
+    return judged.withColumn("score", score).select(
         "page_id", "host", "path", "rule.rule", F.coalesce("rule.verdict", learned).alias("verdict"), "score"
     )
