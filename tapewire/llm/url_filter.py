@@ -19,8 +19,6 @@ from tapewire.functions.shipping import ship_package
 from tapewire.plans.storage import checkpoint
 
 ALLOW, BLOCK = "allow", "block"
-# Words are counted in so many hashed cells for each verdict.
-CELLS = 1 << 16
 # Letters of the longest word that a name is split into.
 LONGEST_WORD = 24
 
@@ -155,13 +153,16 @@ def judge_urls(
     )
     named = checkpoint(texts.select("id", "place", BLOCK, ALLOW, F.explode(names_in(F.col("text"))).alias("name")))
     spelled = checkpoint(split_names(named.select("name").distinct(), words))
-    found = named.join(spelled, "name").select("id", "place", BLOCK, ALLOW, F.explode("words").alias("word"))
-    found = checkpoint(found.withColumn("cell", F.crc32(F.concat_ws(":", "place", "word").cast("binary")) % CELLS))
-    seen = checkpoint(found.groupBy("cell").agg(F.sum(BLOCK).alias("_block"), F.sum(ALLOW).alias("_allow")))
-    blocked, allowed = (n or 0 for n in seen.agg(F.sum("_block"), F.sum("_allow")).first())
-    base = math.log((allowed + CELLS) / (blocked + CELLS))
+    found = checkpoint(
+        named.join(spelled, "name").select("id", "place", BLOCK, ALLOW, F.explode("words").alias("word"))
+    )
+    learned = found.groupBy("place", "word").agg(F.sum(BLOCK).alias("_block"), F.sum(ALLOW).alias("_allow"))
+    # Words that no rule has decided about say nothing.
+    seen = checkpoint(learned.where("_block + _allow > 0"))
+    blocked, allowed, kinds = (n or 0 for n in seen.agg(F.sum("_block"), F.sum("_allow"), F.count("*")).first())
+    base = math.log((allowed + kinds + 1) / (blocked + kinds + 1))
     odds = F.log((F.col("_block") + 1) / (F.col("_allow") + 1)) + base
-    told = found.join(seen, "cell").groupBy("id").agg(F.sum(odds).alias("odds"))
+    told = found.join(seen, ["place", "word"]).groupBy("id").agg(F.sum(odds).alias("odds"))
     scores = checkpoint(texts.join(told, "id", "left").select("place", "text", F.coalesce("odds", F.lit(0.0)).alias("odds")))
     for place in ("host", "path"):
         own = scores.where(F.col("place") == place).select(F.col("text").alias(place), F.col("odds").alias(f"{place}_odds"))
@@ -169,7 +170,7 @@ def judge_urls(
 
     # Rounded, so that the order of adding cannot tip a tie.
     score = F.round(F.lit(prior) + F.col("host_odds") + F.col("path_odds"), 9)
-    learned = F.when(F.col("score") > 0, BLOCK).otherwise(ALLOW)
+    guess = F.when(F.col("score") > 0, BLOCK).otherwise(ALLOW)
     return judged.withColumn("score", score).select(
-        "page_id", "host", "path", "rule.rule", F.coalesce("rule.verdict", learned).alias("verdict"), "score"
+        "page_id", "host", "path", "rule.rule", F.coalesce("rule.verdict", guess).alias("verdict"), "score"
     )
