@@ -32,7 +32,7 @@ def text_statistics(text: bytes | None) -> list[float]:
     count, size = max(1, len(words)), max(1, len(text))
     letters = max(1.0, upper + lower + other)
     repeats = Counter(words)
-    top = sorted(repeats.values(), reverse=True)[:5] if len(repeats) < 64 else [repeats.most_common(1)[0][1]]
+    top = [n for _, n in repeats.most_common(5)]
     marked = sum(n for w, n in repeats.items() if not w[-1:].isalpha() and w[-1] < 128 and w[-1:] not in b".,;:?")
     ended = sum(n for w, n in repeats.items() if w[-1:] == b".")
     capital = sum(n for w, n in repeats.items() if w[:1].isupper())
