@@ -37,10 +37,16 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies.  Rows without an id stay."""
+    """Keep the document with the smallest id of each group of near copies.  Rows without an id stay.
+
+    Rows that share an id are told apart by their fingerprints.
+    """
     found = near_copies.near_copies(docs)
-    gone = found.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_id"))
-    return docs.join(gone, docs["doc_id"] == gone["_id"], "left_anti")
+    gone = found.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_id"), "fingerprint")
+    bits = near_copies.simhash(F.col("text"), near_copies.SHINGLE_WORDS)
+    printed = docs.withColumn("_print", near_copies.in_hex(bits))
+    same = (F.col("doc_id") == F.col("_id")) & (F.col("_print") == F.col("fingerprint"))
+    return printed.join(gone, same, "left_anti").drop("_print")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

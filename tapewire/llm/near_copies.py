@@ -26,6 +26,7 @@ from tapewire.functions.shipping import ship_package
 from tapewire.llm.linking import components
 from tapewire.plans.storage import checkpoint
 
+SHINGLE_WORDS = 3
 MAX_BITS = 3
 SEGMENTS = 16
 SEGMENT_BITS = 64 // SEGMENTS
@@ -70,6 +71,11 @@ def simhash(text: Column, shingle_words: int) -> Column:
     return F.arrow_udf(hashed, "long")(text.cast("binary"))
 
 
+def in_hex(bits: Column) -> Column:
+    """A fingerprint as 16 hexadecimal digits."""
+    return F.lower(F.lpad(F.hex(bits), 16, "0"))
+
+
 def _turned(bits: Column, by: Column) -> Column:
     """``bits`` rotated to the left."""
     return F.call_function("shiftleft", bits, by).bitwiseOR(F.call_function("shiftrightunsigned", bits, 64 - by))
@@ -149,7 +155,7 @@ def fingerprint_links(prints: DataFrame, crowded: int = CROWDED) -> DataFrame:
 
 
 def near_copies(
-    docs: DataFrame, shingle_words: int = 3, id_column: str = "doc_id", text_column: str = "text", crowded: int = CROWDED
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, id_column: str = "doc_id", text_column: str = "text", crowded: int = CROWDED
 ) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every row of ``docs``.
 
@@ -172,5 +178,5 @@ def near_copies(
     )
     smallest = checkpoint(grouped.groupBy(F.col("root").alias("of")).agg(F.min("doc_id").alias("component_id")))
     return grouped.join(smallest, grouped.root == smallest.of).select(
-        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
+        "doc_id", in_hex(F.col("print")).alias("fingerprint"), "component_id"
     )
