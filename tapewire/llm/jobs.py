@@ -2,13 +2,27 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewire.llm import exact_copies as copies
-from tapewire.llm import mixing, near_copies, packing, quality, sharding, url_filter, vector_search
+from tapewire.llm import (
+    conversation_repair,
+    mixing,
+    near_copies,
+    near_duplicates,
+    packing,
+    periodic_runs,
+    quality,
+    sharding,
+    url_filter,
+    vector_search,
+)
 
 URL_RULES = (
     ("allow", "org/"),
@@ -87,3 +101,59 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with equal texts, and which one of each stays."""
     return copies.exact_copies(table(spark, data_dir, "documents"))
+
+
+def shingle_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share most of their five-word shingles, and which one of each stays."""
+    return near_duplicates.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def conversation_reports(conversations: DataFrame) -> DataFrame:
+    """The report on each conversation's repair, with a digest of the repaired conversation.
+
+    The digest is SHA-256 of its turns as lines ``role:text``, taken as they pass.
+    """
+    repaired = conversation_repair.repair_conversations(conversations)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = hashlib.sha256()
+        for batch in batches:
+            ends, digests = [], []
+            columns = (batch.column(c).to_pylist() for c in ("place", "role", "text"))
+            for at, (place, role, text) in enumerate(zip(*columns)):
+                if place is None:  # the report, a conversation's last row
+                    ends.append(at)
+                    digests.append(seen.hexdigest())
+                    seen = hashlib.sha256()
+                else:
+                    seen.update(f"{chr(10) * (place > 0)}{role}:{text}".encode())
+            reports = batch.select(["conv_id", "report"]).take(pa.array(ends, pa.int64()))
+            yield pa.RecordBatch.from_arrays([*reports.columns, pa.array(digests, pa.string())], names=["conv_id", "report", "repaired_sha256"])
+
+    kept = repaired.select("conv_id", "report").schema.add("repaired_sha256", "string")
+    return repaired.mapInArrow(digest, kept).select("conv_id", "report.*", "repaired_sha256")
+
+
+def run_reports(docs: DataFrame) -> DataFrame:
+    """The strongest run of repeated words in each document, and digests of all runs and of the collapsed text."""
+    found = periodic_runs.periodic_runs(docs)
+    # Runs come by start and period, so the first of the highest exponent is the one to report.
+    first = F.lit(None).cast(periodic_runs.RUN)
+    higher = F.reduce(
+        "runs", first, lambda best, run: F.when(best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run).otherwise(best)
+    )
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        higher.alias("_best"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    ).select(
+        "doc_id",
+        "n_runs",
+        "_best.*",
+        F.floor(F.col("_best.length") * 1000 / F.col("_best.period")).alias("exponent_milli"),
+        "runs_sha256",
+        "collapsed_sha256",
+    )
