@@ -36,12 +36,12 @@ BANDS = 32
 BAND_SLOTS = 6
 SLOTS = BANDS * BAND_SLOTS
 # Shingles, and documents, whose signatures are computed together.
-SHINGLES_AT_ONCE = 1 << 16
+SHINGLES_AT_ONCE = 1 << 14
 DOCUMENTS_AT_ONCE = 1 << 10
 # Words whose hashes a Python worker remembers before it starts anew.
 REMEMBERED = 1_000_000
 # Comparisons for each document that are made at once; beyond, groups are merged first.
-COMPARED = 64
+COMPARED = 1
 
 _GOLDEN = 0x9E3779B97F4A7C15  # 2**64 divided by the golden ratio
 _STEP = np.uint64(_GOLDEN)
@@ -146,25 +146,25 @@ def _digests(sets: list[np.ndarray]) -> pa.Array:
 
 
 def _sketch(text: Column, shingle_words: int) -> Column:
-    """``struct<node, size, bands>``: the set's digest, its number of shingles and its band keys."""
+    """``struct<digest, size, bands>``: the set's digest, its number of shingles and its band keys."""
 
     def sketch(texts: pa.Array) -> pa.Array:
         sets = [shingle_set(t.as_py(), shingle_words) for t in texts]
         keys = [k for part in _in_parts(sets) for k in _band_keys(_part_signatures(part))]
         sizes = pa.array([len(s) for s in sets], pa.int64())
-        return pa.StructArray.from_arrays([_digests(sets), sizes, _lists(keys)], ["node", "size", "bands"])
+        return pa.StructArray.from_arrays([_digests(sets), sizes, _lists(keys)], ["digest", "size", "bands"])
 
-    return F.arrow_udf(sketch, "struct<node: binary, size: long, bands: array<long>>")(text.cast("binary"))
+    return F.arrow_udf(sketch, "struct<digest: binary, size: long, bands: array<long>>")(text.cast("binary"))
 
 
 def _whole_set(text: Column, shingle_words: int) -> Column:
-    """``struct<node, shingles>``: the set's digest and its shingles."""
+    """``struct<digest, shingles>``: the set's digest and its shingles."""
 
     def whole(texts: pa.Array) -> pa.Array:
         sets = [shingle_set(t.as_py(), shingle_words) for t in texts]
-        return pa.StructArray.from_arrays([_digests(sets), _lists(sets)], ["node", "shingles"])
+        return pa.StructArray.from_arrays([_digests(sets), _lists(sets)], ["digest", "shingles"])
 
-    return F.arrow_udf(whole, "struct<node: binary, shingles: array<long>>")(text.cast("binary"))
+    return F.arrow_udf(whole, "struct<digest: binary, shingles: array<long>>")(text.cast("binary"))
 
 
 class _Comparer:
@@ -181,11 +181,11 @@ class _Comparer:
         """Those of ``pairs(a, b)`` (distinct) that are similar enough."""
         pairs = checkpoint(pairs)
         ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        wanted = self.nodes.join(ends, "node", "left_semi").select("text_key").distinct()
-        rows = self.texts.join(wanted, F.xxhash64("text") == F.col("text_key"), "left_semi").dropDuplicates(["text"])
-        sets = checkpoint(
-            rows.select(_whole_set(F.col("text"), self.shingle_words).alias("_s")).select("_s.*").dropDuplicates(["node"])
-        )
+        wanted = checkpoint(self.nodes.join(ends, "node", "left_semi").select("node", "digest", "text_key"))
+        keys = wanted.select("text_key").distinct()
+        rows = self.texts.join(keys, F.xxhash64("text") == F.col("text_key"), "left_semi").dropDuplicates(["text"])
+        found = rows.select(_whole_set(F.col("text"), self.shingle_words).alias("_s")).select("_s.*").dropDuplicates(["digest"])
+        sets = checkpoint(found.join(wanted, "digest").select("node", "shingles"))
         both = (
             pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
@@ -198,35 +198,43 @@ def similar_groups(nodes: DataFrame, comparer: _Comparer, compared: int = COMPAR
     """``node, root`` for every set in ``nodes(node, size, bands)`` that is linked with another.
 
     Sets that share a band's key make a bucket.  Where the buckets are large, each
-    set is first compared with one leader of its bucket, and linked sets become a
+    set is first compared with one leader of its buckets, and linked sets become a
     group.  This merges dense crowds without comparing all their pairs.  In the
     end, every two sets of a bucket that are still in different groups are compared.
     """
     keyed = nodes.select("node", "size", F.explode("bands").alias("key"))
-    members = checkpoint(keyed.join(keyed.groupBy("key").count().where("count > 1").select("key"), "key"))
+    shared = checkpoint(keyed.join(keyed.groupBy("key").count().where("count > 1"), "key"))
+    # The more company a set has in its buckets, the nearer it is to the middle of a crowd.
+    weights = shared.groupBy("node").agg(F.sum("count").alias("weight"))
+    members = shared.drop("count").join(weights, "node")
     count = nodes.count()
-    groups = members.select("node", F.col("node").alias("root")).distinct()
-    links, before = None, None
+    links, groups, before = None, members.select("node", F.col("node").alias("root")).distinct(), None
     while True:
-        marked = checkpoint(members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")))
-        own = F.struct(F.xxhash64("node").alias("at"), "node", "size")
-        parts = marked.groupBy("key", "root").agg(F.count("*").alias("rows"), F.min(own).alias("leader"))
-        largest = F.max(F.struct("rows", F.xxhash64("root").alias("at"), "root", "leader")).alias("top")
-        buckets = checkpoint(parts.groupBy("key").agg(F.sum("rows").alias("all"), largest).where(F.col("all") > F.col("top.rows")))
+        marked = members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        leader = F.max(F.struct("weight", "node", "size", "root")).alias("leader")
+        parts = marked.groupBy("key", "root").agg(F.count("*").alias("rows"), leader)
+        totals = [F.sum("rows").alias("all"), F.max(F.struct("rows", "root")).alias("top"), F.max("leader").alias("leader")]
+        buckets = checkpoint(parts.groupBy("key").agg(*totals).where(F.col("all") > F.col("top.rows")))
+        # Buckets whose sets are all in one group need no further look.
+        marked = checkpoint(marked.join(buckets.select("key"), "key", "left_semi"))
+        members = marked.drop("root")
         work = buckets.agg(F.sum((F.col("all") - F.col("top.rows")) * F.col("all").cast("double"))).first()[0] or 0
-        strays = marked.join(buckets.select("key", "top"), "key").where(F.col("root") != F.col("top.root"))
+        judged = marked.join(buckets.select("key", "top", "leader"), "key")
         if work <= compared * count or (before is not None and work > before / 2):
             break
         before = work
-        leader = F.col("top.leader")
-        pairs = strays.where(comparer.may_link(F.col("size"), leader["size"])).select(
-            F.least("node", leader["node"]).alias("a"), F.greatest("node", leader["node"]).alias("b")
+        chosen = (
+            judged.where((F.col("root") != F.col("leader.root")) & comparer.may_link(F.col("size"), F.col("leader.size")))
+            .groupBy("node")
+            .agg(F.max("leader").alias("leader"))
+            .select("node", F.col("leader.node").alias("leader"))
         )
-        found = comparer.links(pairs.distinct())
+        found = comparer.links(chosen.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct())
         links = found if links is None else links.union(found)
         groups = components(links)
     other = marked.select("key", F.col("node").alias("other"), F.col("size").alias("other_size"), F.col("root").alias("other_root"))
     once = (F.col("other_root") == F.col("top.root")) | (F.col("node") < F.col("other"))
+    strays = judged.where(F.col("root") != F.col("top.root")).select("key", "node", "size", "root", "top")
     rest = (
         strays.join(other, "key")
         .where((F.col("root") != F.col("other_root")) & once & comparer.may_link(F.col("size"), F.col("other_size")))
@@ -261,13 +269,11 @@ def near_duplicates(
     sketched = texts.select("doc_id", F.xxhash64("text").alias("text_key"), _sketch(F.col("text"), shingle_words).alias("_s"))
     hashed = checkpoint(sketched.select("doc_id", "text_key", "_s.*"))
     filled = hashed.where("size > 0")
-    nodes = checkpoint(
-        filled.groupBy("node").agg(F.min("text_key").alias("text_key"), F.first("size").alias("size"), F.first("bands").alias("bands"))
-    )
+    distinct = filled.groupBy("digest").agg(F.min(F.struct("text_key", "size", "bands")).alias("_any")).select("digest", "_any.*")
+    nodes = checkpoint(distinct.withColumn("node", F.monotonically_increasing_id()))
     roots = similar_groups(nodes, _Comparer(texts.select("text"), nodes, shingle_words, percent), compared)
-    grouped = checkpoint(
-        filled.select("doc_id", "node", "size").join(roots, "node", "left").select("doc_id", "size", F.coalesce("root", "node").alias("root"))
-    )
+    rooted = nodes.select("digest", "node").join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
+    grouped = checkpoint(filled.select("doc_id", "digest", "size").join(rooted, "digest").drop("digest"))
     smallest = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     together = grouped.join(smallest, "root").select("doc_id", "size", "component_id")
     alone = hashed.where("size = 0").select("doc_id", "size", F.col("doc_id").alias("component_id"))
