@@ -20,9 +20,9 @@ messages.  Instead the work is split by time bucket:
 The second window runs in stages, first within each day and then over the whole
 instance, and each stage passes on only heads and tails of its groups.  So the
 largest group holds one bucket's rows, 30 rows per bucket of a day, or 30 rows
-per day.  All stages run in one pipeline over a single
-decode of the input; no row is joined back, so repeated rows (full copies
-that sort together) keep one output row each.
+per day.  What the days give is stored; only their heads and tails are shuffled
+again, and all other rows are final.  The input is decoded once; no row is joined
+back, so repeated rows (full copies that sort together) keep one output row each.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewire.functions.times import truncating_div
+from tapewire.plans.storage import checkpoint
 
 ORDER = ["time", "src_partition", "src_offset"]
 FRAME_ROWS = 16
@@ -66,10 +67,12 @@ def moving_average(
     """
     staged = points.withColumn("_edge", F.lit(True)).withColumn("_open", F.lit(True))
     bucket = truncating_div(F.unix_seconds("time"), bucket_seconds)
-    for group in (bucket, truncating_div(F.unix_seconds("time"), DAY_SECONDS), F.lit(0)):
+    for group in (bucket, truncating_div(F.unix_seconds("time"), DAY_SECONDS)):
         staged = _averaged(staged, group, bucket, frame_rows, value, flag)
+    by_day = checkpoint(staged)
+    ends = _averaged(by_day.where("_edge"), F.lit(0), bucket, frame_rows, value, flag)
     outputs = [F.col("_avg").alias(out)] + ([F.col("_flag").alias(f"{flag}_in_frame")] if flag else [])
-    return staged.select(*points.columns, *outputs)
+    return by_day.where("not _edge").unionByName(ends).select(*points.columns, *outputs)
 
 
 def _averaged(

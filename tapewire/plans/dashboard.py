@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType
 
-from tapewire.operators import metrics, moving_avg
+from tapewire.functions import wire
+from tapewire.operators import decode, metrics, moving_avg, views
 from tapewire.operators.metrics import METRIC_KEYS
 from tapewire.plans import jobs
 from tapewire.plans.storage import DATE_PARTITION, run_dir, store, utc_date
@@ -64,7 +65,7 @@ def keep_metrics(spark: SparkSession, base: str, trigger: dict | None = None) ->
     """Start one query per windowed metric, and one for the moving average, over the views stored under ``base``."""
     windowed = [
         maintain_windowed_view(
-            stored_view_stream(spark, base, view), metric, METRIC_KEYS[name], f"{base}/{name}", f"{base}/checkpoints/{name}", trigger
+            stored_view_stream(spark, base, view), metric, f"{base}/{name}", f"{base}/checkpoints/{name}", trigger
         )
         for name, (metric, view) in METRICS.items()
     ]
@@ -133,10 +134,43 @@ LEFT JOIN (
 """
 
 
-def store_all(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Every view and metric of the topic as a stored table, by name."""
+# What each account sent last, and how much of each kind.
+LAST_SENT_SQL = """
+SELECT
+  instance,
+  count_if(kind = 'snapshot') AS snapshots,
+  count_if(kind = 'trade') AS trades,
+  count_if(kind = 'report') AS reports,
+  max(log_time) FILTER (WHERE kind = 'snapshot') AS last_snapshot,
+  max(log_time) FILTER (WHERE kind = 'trade') AS last_trade,
+  max(log_time) FILTER (WHERE kind = 'report') AS last_report
+FROM (
+  SELECT instance, log_time, 'snapshot' AS kind FROM account_snapshot
+  UNION ALL SELECT instance, log_time, 'trade' FROM trade
+  UNION ALL SELECT instance, log_time, 'report' FROM elixir_instrument
+)
+WHERE instance IS NOT NULL
+GROUP BY instance
+"""
+
+
+def store_records(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The decoded records of each stream as a stored table, by the stream's name; report rows stay typed."""
     raw = jobs.topic(spark, data_dir)
-    tables = {name: store(spark, view(raw), name, date_of="event_time") for name, view in VIEWS.items()}
+    streams = {
+        wire.SNAPSHOT_STREAM: jobs.snapshot_records, wire.TRADE_STREAM: jobs.trade_records, wire.INSTRUMENT_STREAM: jobs.instrument_records,
+    }
+    return {name: store(spark, records(raw), f"records/{name}") for name, records in streams.items()}
+
+
+def store_views(spark: SparkSession, records: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Every view and metric over the stored ``records`` as a stored table, by name."""
+    built = {
+        "snapshot_view": views.snapshot_view(records[wire.SNAPSHOT_STREAM]),
+        "trade_view": views.trade_view(records[wire.TRADE_STREAM]),
+        "position_view": views.position_view(records[wire.INSTRUMENT_STREAM]),
+    }
+    tables = {name: store(spark, view, name, date_of="event_time") for name, view in built.items()}
     for name, (metric, view) in METRICS.items():
         tables[name] = store(spark, metric(tables[view]), name)
     tables["cash_ratio"] = store(spark, metrics.cash_ratio(tables["cash_1min"]), "cash_ratio")
@@ -145,8 +179,32 @@ def store_all(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return tables
 
 
-def sql_over_views(spark: SparkSession, data_dir: str, query: str = TURNOVER_SQL) -> DataFrame:
-    """Store every view and metric, register each by its name and answer ``query`` over them."""
-    for name, table in store_all(spark, data_dir).items():
+def register_records(records: dict[str, DataFrame]) -> None:
+    """Let SQL name the stored records; those of instrument reports have their rows as JSON text."""
+    for name, table in records.items():
+        shown = decode.instrument_rows_as_json(table) if name == wire.INSTRUMENT_STREAM else table
+        shown.createOrReplaceTempView(name)
+
+
+def refresh_tables(spark: SparkSession, data_dir: str) -> None:
+    """Decode the topic once, store its records, views and metrics, and register all by name.
+
+    From then on ``spark.sql`` answers any statement from the stored tables, until
+    the next refresh replaces them by newer ones.
+    """
+    records = store_records(spark, data_dir)
+    register_records(records)
+    for name, table in store_views(spark, records).items():
         table.createOrReplaceTempView(name)
+
+
+def sql_over_views(spark: SparkSession, data_dir: str, query: str = TURNOVER_SQL) -> DataFrame:
+    """Refresh all tables and answer ``query`` over them; ``spark.sql`` answers further statements without a refresh."""
+    refresh_tables(spark, data_dir)
+    return spark.sql(query)
+
+
+def sql_over_decoded_tables(spark: SparkSession, data_dir: str, query: str = LAST_SENT_SQL) -> DataFrame:
+    """Store and register only the decoded records, and answer ``query`` over them: when each account last sent what."""
+    register_records(store_records(spark, data_dir))
     return spark.sql(query)

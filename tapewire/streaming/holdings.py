@@ -35,7 +35,7 @@ def maintain_holdings(
     records: DataFrame, table: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Keep the latest report of every instance in the stream ``records`` stored at ``table``."""
-    upsert = upsert_writer(table, KEYS, NEWEST_BY)
+    upsert = upsert_writer(table)
     writer = (
         reported_holdings(records)
         .writeStream.option("checkpointLocation", checkpoint)

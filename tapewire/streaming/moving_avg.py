@@ -29,15 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapewire.operators.moving_avg import FRAME_ROWS, ORDER, moving_average, snapshot_points
 from tapewire.streaming.sinks import with_trigger
-from tapewire.streaming.upserts import (
-    BATCH_COLUMN,
-    fold,
-    latest,
-    read_folders,
-    read_upserted,
-    stored_folders,
-    write_batch,
-)
+from tapewire.streaming.upserts import BATCH_COLUMN, create_table, read_batches, read_upserted, write_batch
 
 OUTPUT = ["src_partition", "src_offset", "time", "instance", "market_value", "moving_avg_15min"]
 _OUTPUT_DDL = (
@@ -52,6 +44,7 @@ _HISTORY_DDL = (
 )
 SECONDS_PER_DAY = 86400
 DAY_KEYS = ["instance", DAY_COLUMN]
+_DAYS_DDL = f"instance string, {DAY_COLUMN} bigint, rows bigint"
 # Width of the time buckets that decide which rows a batch recomputes.
 BUCKET_SECONDS = 30
 
@@ -86,8 +79,9 @@ def count_days(points: DataFrame, base: str, batch_id: int) -> DataFrame:
     batch counts its rows once.
     """
     spark, table = points.sparkSession, _days(base)
+    create_table(spark, table, _DAYS_DDL)
     new = points.groupBy("instance", event_day().alias(DAY_COLUMN)).agg(F.count(F.lit(1)).alias("_new"))
-    stored = read_upserted(spark, table, DAY_KEYS, f"instance string, {DAY_COLUMN} long, rows long", before=batch_id)
+    stored = read_upserted(spark, table, DAY_KEYS, before=batch_id)
     known = stored.join(new.select("instance").distinct(), "instance", "left_semi")
     rows = F.coalesce("rows", F.lit(0)) + F.coalesce("_new", F.lit(0))
     counts = known.join(new, DAY_KEYS, "full").select(*DAY_KEYS, rows.alias("_rows"), F.col("_new").isNotNull().alias("_has_new"))
@@ -130,6 +124,24 @@ def _near_new(counts: DataFrame, reach: int) -> DataFrame:
     )
 
 
+def near_rows(spark: SparkSession, base: str, batch_id: int, day_counts: DataFrame, frame_rows: int = FRAME_ROWS) -> DataFrame:
+    """Stored rows of the days that hold new rows or lie within ``frame_rows - 1`` rows of them.
+
+    ``day_counts`` (see ``count_days``) tells these days for each instance; only
+    their folders are opened.
+    """
+    days = _near_new(day_counts.withColumnRenamed(DAY_COLUMN, "_bucket"), frame_rows - 1).select(
+        "instance", F.col("_bucket").alias(DAY_COLUMN)
+    )
+    opened = [r[0] for r in days.select(DAY_COLUMN).distinct().collect()]  # days near the batch's rows
+    return (
+        read_batches(spark, _history(base), _HISTORY_DDL, before=batch_id + 1)
+        .where(F.col(DAY_COLUMN).isin(opened))
+        .join(days, DAY_KEYS)
+        .select("instance", *ORDER, "market_value", BATCH_COLUMN)
+    )
+
+
 def revised_rows(
     spark: SparkSession,
     base: str,
@@ -140,22 +152,11 @@ def revised_rows(
 ) -> DataFrame:
     """Rows whose average batch ``batch_id`` may change, recomputed.
 
-    ``day_counts`` (see ``count_days``) tells which days of each instance hold
-    new rows or lie within ``frame_rows - 1`` rows of them; only those days'
-    folders are opened.  Of their rows, the time buckets are chosen in the same way.
+    Of the rows in ``near_rows``, the time buckets are chosen as the days are.
     """
     reach = frame_rows - 1
-    days = _near_new(day_counts.withColumnRenamed(DAY_COLUMN, "_bucket"), reach).select(
-        "instance", F.col("_bucket").alias(DAY_COLUMN)
-    )
-    opened = [r[0] for r in days.select(DAY_COLUMN).distinct().collect()]  # days near the batch's rows
-    recent = (
-        read_folders(spark, _history(base), stored_folders(spark, _history(base), batch_id + 1), _HISTORY_DDL)
-        .where(F.col(DAY_COLUMN).isin(opened))
-        .join(days, DAY_KEYS)
-        .select("instance", *ORDER, "market_value", BATCH_COLUMN)
-        .withColumn("_bucket", F.floor(F.unix_seconds("time") / F.lit(bucket_seconds)).cast("long"))
-    )
+    bucket = F.floor(F.unix_seconds("time") / F.lit(bucket_seconds)).cast("long")
+    recent = near_rows(spark, base, batch_id, day_counts, frame_rows).withColumn("_bucket", bucket)
     frame_input = recent.join(_chosen_buckets(recent, batch_id, reach), ["instance", "_bucket"]).drop("_bucket")
     frame_input = frame_input.withColumn("_new", F.col(BATCH_COLUMN) == F.lit(batch_id)).drop(BATCH_COLUMN)
     recomputed = moving_average(frame_input, frame_rows=frame_rows, flag="_new")
@@ -180,19 +181,17 @@ def _apply_batch(base: str):
         finally:
             for df in persisted:
                 df.unpersist()
-        fold(spark, _history(base), batch_id, lambda rows: rows, [DAY_COLUMN], _HISTORY_DDL)
-        fold(spark, _days(base), batch_id, lambda rows: latest(rows, DAY_KEYS))
-        fold(spark, _table(base), batch_id, lambda rows: latest(rows, KEYS))
 
     return apply
 
 
 def maintain_moving_avg(view_stream: DataFrame, base: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep the moving average of ``view_stream`` (the snapshot view) stored under ``base``."""
+    create_table(view_stream.sparkSession, _table(base), _OUTPUT_DDL)
     writer = view_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_apply_batch(base))
     return with_trigger(writer, trigger).start()
 
 
 def read_moving_avg(spark: SparkSession, base: str) -> DataFrame:
     """The stored moving average as it stands; empty before the first snapshot."""
-    return read_upserted(spark, _table(base), KEYS, _OUTPUT_DDL).select(*OUTPUT)
+    return read_upserted(spark, _table(base), KEYS).select(*OUTPUT)

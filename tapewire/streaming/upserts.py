@@ -1,18 +1,14 @@
-"""Upsert tables on plain Parquet, written by ``foreachBatch``.
-
-A stored view whose rows change (a window revised by a late row) is kept as
-one folder per micro-batch, holding the rows that batch changed.  Writing a
-batch overwrites its own folder only, so a retried batch replaces its earlier
-attempt and never adds to it.  A reader takes, for every key, the row of the
-highest batch id; no row ever needs deleting because a key, once present, stays
-present.  Where a late row must not replace a newer one, ``newest_by`` names the
-columns that decide instead.
-
-Every ``FOLD`` batches are folded into one folder of the next level, every
-``FOLD`` of those into one of the level above, and so on.  A reader opens, and
-lists, only the folders of each level that are not folded yet: fewer than
-``FOLD`` a level.  A row is rewritten once a level at most, however large the
-table has grown.
+"""Tables whose rows are replaced, on plain Parquet, written by ``foreachBatch``.
+
+A stored view whose rows change (a window revised by a late row) is a Parquet
+table partitioned by micro-batch: ``batch_id=N`` holds the rows that batch N
+changed.  Writing a batch overwrites its own partition only, so a retried batch
+replaces its earlier attempt.  Readers take, for every key, the row of the highest
+batch; no row needs deleting because a key, once present, stays present.  Where a
+late row must not replace a newer one, ``newest_by`` names the columns that decide.
+
+Reads grow with the number of batches.  ``compact`` is a batch job that copies what
+is current to a new table, from which the stream then goes on.
 """
 
 from __future__ import annotations
@@ -23,65 +19,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch_id"
-FOLD = 100
-_FOLDERS = ("fold_level", "fold_group", "fold_part")
+# Batch that holds what a table begins with; the stream's own batches count from 0.
+FIRST = -1
 
 
-def _group(table: str, level: int, group: int) -> str:
-    return f"{table.rstrip('/')}/fold_level={level}/fold_group={group}"
+def _partition(table: str, batch_id: int) -> str:
+    return f"{table.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
 
 
-def _folder(table: str, level: int, part: int) -> str:
-    """Folder of the batches from ``part * FOLD**level`` on, ``FOLD**level`` of them."""
-    return f"{_group(table, level, part // FOLD)}/fold_part={part}"
+def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+    """Store one micro-batch's changed rows, replacing any earlier attempt of it."""
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(_partition(table, batch_id))
 
 
-def _write(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(folder)
+def create_table(spark: SparkSession, table: str, schema: str) -> None:
+    """Let an empty table stand at ``table``, unless there is one."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(_partition(table, FIRST))
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
-    """Store one micro-batch's changed rows, replacing any earlier attempt of it.
+def read_batches(spark: SparkSession, table: str, schema: str | None = None, before: int | None = None) -> DataFrame:
+    """All stored rows with their ``batch_id``, or those of the batches before ``before``.
 
-    Every batch must be written, also one without rows.
-    """
-    _write(df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")), _folder(table, 0, batch_id), partition_by)
-
-
-def _parts(spark: SparkSession, table: str, level: int, group: int) -> list[int]:
-    """The complete parts in a group's folder, in order."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    folder = path(_group(table, level, group))
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(folder):
-        return []
-    parts = sorted(int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(folder))
-    # Parts are written one after another, so only the last can be incomplete.
-    if parts and not fs.exists(path(_folder(table, level, parts[-1]), "_SUCCESS")):
-        parts.pop()
-    return parts
-
-
-def stored_folders(spark: SparkSession, table: str, before: int | None = None) -> list[str]:
-    """Folders that together hold all batches, or those before batch ``before``."""
-    level = 0
-    while _parts(spark, table, level + 1, 0):
-        level += 1
-    found, done = [], 0  # ``done``: parts of the level above, which hold the oldest batches
-    for at in range(level, -1, -1):
-        parts = [p for p in _parts(spark, table, at, done) if before is None or (p + 1) * FOLD**at <= before]
-        found += [_folder(table, at, p) for p in parts]
-        done = parts[-1] + 1 if parts else done * FOLD
-    return found
-
-
-def read_folders(spark: SparkSession, table: str, folders: Sequence[str], schema: str | None = None) -> DataFrame:
-    """The rows in some of a table's folders, with their ``batch_id``.
-
-    ``schema`` is needed where no folder may hold a file.
+    ``schema`` (partition columns included) is needed where no batch may have left a file.
     """
-    reader = spark.read.option("basePath", table)
-    return (reader.schema(schema) if schema else reader).parquet(*folders).drop(*_FOLDERS)
+    rows = (spark.read.schema(schema) if schema else spark.read).parquet(table)
+    return rows if before is None else rows.where(F.col(BATCH_COLUMN) < before)
 
 
 def latest(rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str] = (BATCH_COLUMN,)) -> DataFrame:
@@ -98,49 +60,22 @@ def read_upserted(
     spark: SparkSession,
     table: str,
     keys: Sequence[str],
-    schema: str | None = None,
     newest_by: Sequence[str] = (BATCH_COLUMN,),
     before: int | None = None,
 ) -> DataFrame:
-    """The latest stored version of each key, now or before batch ``before``.
+    """The latest stored version of each key, now or before batch ``before``."""
+    return latest(read_batches(spark, table, before=before), keys, newest_by).drop(BATCH_COLUMN)
 
-    With ``schema`` (of the rows as written), a table without batches is empty.
-    """
-    folders = stored_folders(spark, table, before)
-    if schema and not folders:
-        return spark.createDataFrame([], schema)
-    return latest(read_folders(spark, table, folders), keys, newest_by).drop(BATCH_COLUMN)
 
+def compact(spark: SparkSession, table: str, target: str, keys: Sequence[str], newest_by: Sequence[str] = (BATCH_COLUMN,)) -> None:
+    """Begin a new table at ``target`` with the latest version of each key in ``table``, which stays as it is.
 
-def fold(
-    spark: SparkSession,
-    table: str,
-    batch_id: int,
-    merge: Callable[[DataFrame], DataFrame],
-    partition_by: Sequence[str] = (),
-    schema: str | None = None,
-) -> None:
-    """Fold each level that batch ``batch_id`` has filled; call it after every batch.
-
-    ``merge`` takes the rows of a level's folders and returns those to keep.
-    Readers switch to the folded folder once it is complete.  The folders folded
-    into it stay where they are.
+    Stop the stream before, then start it with its checkpoint and the new table.
+    A batch that it has to repeat replaces its rows as usual.
     """
-    level, done = 0, batch_id + 1
-    while done % FOLD == 0:
-        done //= FOLD
-        folders = [_folder(table, level, p) for p in _parts(spark, table, level, done - 1)]
-        level += 1
-        _write(merge(read_folders(spark, table, folders, schema)), _folder(table, level, done - 1), partition_by)
-
-
-def upsert_writer(
-    table: str, keys: Sequence[str], newest_by: Sequence[str] = (BATCH_COLUMN,)
-) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that upserts each batch into ``table`` by ``keys``."""
+    read_upserted(spark, table, keys, newest_by).write.parquet(_partition(target, FIRST))
 
-    def write(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, table, batch_id)
-        fold(df.sparkSession, table, batch_id, lambda rows: latest(rows, keys, newest_by))
 
-    return write
+def upsert_writer(table: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that stores each batch's changed rows in ``table``."""
+    return lambda batch, batch_id: write_batch(batch, table, batch_id)

@@ -53,7 +53,6 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
 def maintain_windowed_view(
     view_stream: DataFrame,
     metric: Callable[[DataFrame], DataFrame],
-    keys: Sequence[str],
     table: str,
     checkpoint: str,
     trigger: dict | None = None,
@@ -62,15 +61,14 @@ def maintain_windowed_view(
 ) -> StreamingQuery:
     """Run ``metric`` over ``view_stream`` and keep its current rows stored at ``table``.
 
-    ``keys`` are the metric's columns that tell its rows apart.  Without
-    ``rocksdb_state`` the query uses the session's own state store.
+    Without ``rocksdb_state`` the query uses the session's own state store.
     """
     source = view_stream if watermark is None else view_stream.withWatermark("event_time", watermark)
     writer = (
         metric(source)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert_writer(table, keys))
+        .foreachBatch(upsert_writer(table))
     )
     with session_settings(view_stream.sparkSession, ROCKSDB_STATE if rocksdb_state else {}):
         return with_trigger(writer, trigger).start()

@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
-from brute_force import _mean, _sum, assert_same_rows, instruments, ms_ts, positions
+from brute_force import _mean, _sum, assert_same_rows, instruments, ms_ts, positions, snapshots, trades
 from topic_builder import T0, Topic, instrument, key
 
 from tapewire.plans import dashboard, jobs, streams
@@ -77,3 +77,27 @@ def test_turnover(spark, odd_dir):
     assert_same_rows(rows_of(got), expected, got.columns)
     assert any(r["turnover"] is not None and not math.isnan(r["turnover"]) for r in expected)
     assert spark.sql("SELECT count(*) FROM position_view").first()[0] == jobs.position_view(spark, odd_dir).count()
+
+
+def test_further_statements_read_only_stored_tables(spark, odd_dir):
+    dashboard.refresh_tables(spark, odd_dir)
+    for name in ["account_snapshot", "trade", "elixir_instrument", "position_view", "cash_1min", "market_value_moving_avg"]:
+        plan = spark.sql(f"SELECT * FROM {name}")._jdf.queryExecution().executedPlan().toString()
+        assert "Scan parquet" in plan and "ArrowEvalPython" not in plan and jobs.TOPIC_TABLE not in plan
+    stored = spark.table("elixir_instrument")
+    assert_same_rows(rows_of(stored), rows_of(jobs.decode_instruments(spark, odd_dir)), stored.columns)
+
+
+def test_what_each_account_sent(spark, odd_dir):
+    raw = pq.read_table(f"{odd_dir}/{jobs.TOPIC_TABLE}").to_pylist()
+    sent = defaultdict(lambda: ([], [], []))
+    for kind, records in enumerate((snapshots(raw), trades(raw), instruments(raw))):
+        for r in records:
+            if r["instance"] is not None:
+                sent[r["instance"]][kind].append(r["log_time"])
+    names = ["snapshots", "trades", "reports", "last_snapshot", "last_trade", "last_report"]
+    expected = [
+        {"instance": i, **dict(zip(names, [*map(len, times), *(max(t, default=None) for t in times)]))} for i, times in sent.items()
+    ]
+    got = dashboard.sql_over_decoded_tables(spark, odd_dir)
+    assert_same_rows(rows_of(got), expected, got.columns)

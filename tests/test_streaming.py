@@ -136,7 +136,7 @@ def test_late_row_revises_its_window_across_a_restart(spark, tmp_path):
 
     def run(table, watermark):
         def start(raw, checkpoint):
-            return maintain_windowed_view(jobs.snapshot_view_of(raw), summed, ["time", "instance"], table, checkpoint + table[-3:],
+            return maintain_windowed_view(jobs.snapshot_view_of(raw), summed, table, checkpoint + table[-3:],
                                           {"availableNow": True}, watermark)
         run_segments(spark, folder, [["seg-0"], ["seg-0", "seg-1"]], start)
         return {r.time: r.cash for r in read_windowed_view(spark, table, ["time", "instance"], ["time", "instance", "cash"]).collect()}
@@ -156,7 +156,7 @@ def test_restart_without_new_data_changes_nothing(spark, tmp_path):
     table = f"{folder}/table"
 
     def start(raw, checkpoint):
-        return maintain_windowed_view(jobs.snapshot_view_of(raw), metrics.cash_1min, metrics.METRIC_KEYS["cash_1min"], table, checkpoint, {"availableNow": True})
+        return maintain_windowed_view(jobs.snapshot_view_of(raw), metrics.cash_1min, table, checkpoint, {"availableNow": True})
 
     run_segments(spark, folder, [["seg-0"], ["seg-0"], ["seg-0"]], start)
     got = read_windowed_view(spark, table, ["time", "instance", "market_type"], ["cash", "total_value"]).collect()
@@ -167,20 +167,16 @@ def test_state_is_kept_in_rocksdb_and_the_session_unchanged(spark, tmp_path):
     write_segment(spark, str(tmp_path), "seg-0", Topic().add(key("account_snapshot"), snapshot(instance="a", event_time=T0)))
     before = {name: spark.conf.get(name, None) for name in ROCKSDB_STATE}
     view = jobs.snapshot_view_of(read_topic_stream(spark, str(tmp_path), ["seg-0"]))
-    keys = metrics.METRIC_KEYS["cash_1min"]
-    query = maintain_windowed_view(view, metrics.cash_1min, keys, f"{tmp_path}/table", f"{tmp_path}/checkpoint", {"availableNow": True})
+    query = maintain_windowed_view(view, metrics.cash_1min, f"{tmp_path}/table", f"{tmp_path}/checkpoint", {"availableNow": True})
     assert {name: spark.conf.get(name, None) for name in ROCKSDB_STATE} == before
     query.awaitTermination()
     assert any(name.startswith("rocksdb") for name in query.lastProgress.stateOperators[0].customMetrics)
 
 
-@pytest.mark.parametrize("folded", [100, 2])
-def test_moving_avg_stream_across_days_with_sparse_instances(spark, tmp_path, monkeypatch, folded):
+def test_moving_avg_stream_across_days_with_sparse_instances(spark, tmp_path):
     """Made-up snapshots over four days, delivered in three segments, the last one late."""
-    from tapewire.streaming import upserts
     from tapewire.streaming.moving_avg import maintain_moving_avg, read_moving_avg
 
-    monkeypatch.setattr(upserts, "FOLD", folded)
     folder = str(tmp_path)
     day_ms = 86_400_000
     segments = [Topic(), Topic(), Topic()]
@@ -219,7 +215,7 @@ def test_moving_avg_stream_across_days_with_sparse_instances(spark, tmp_path, mo
 
 def test_a_wrong_event_time_opens_only_the_nearest_days(spark, tmp_path):
     """Made-up snapshots of 20 a day for five days, then one with event time 0."""
-    from tapewire.streaming.moving_avg import count_days, read_moving_avg, revised_rows, store_points
+    from tapewire.streaming.moving_avg import count_days, near_rows, read_moving_avg, revised_rows, store_points
     from tapewire.streaming.upserts import write_batch
 
     day = 86_400_000
@@ -231,9 +227,10 @@ def test_a_wrong_event_time_opens_only_the_nearest_days(spark, tmp_path):
     for batch_id, topic in [(0, good), (1, bad), (1, bad)]:  # the second batch is retried
         points = moving_avg.snapshot_points(jobs.snapshot_view_of(topic.frame(spark)))
         store_points(points, str(tmp_path), batch_id)
-        revised = revised_rows(spark, str(tmp_path), batch_id, count_days(points, str(tmp_path), batch_id))
+        day_counts = count_days(points, str(tmp_path), batch_id)
+        revised = revised_rows(spark, str(tmp_path), batch_id, day_counts)
         write_batch(revised, f"{tmp_path}/table", batch_id)
-    plan = revised._jdf.queryExecution().executedPlan().toString()
+    plan = near_rows(spark, str(tmp_path), batch_id, day_counts)._jdf.queryExecution().executedPlan().toString()
     opened = re.findall(r"PartitionFilters: \[[^\]]*event_day#\d+L? IN \(([^)]*)\)", plan)
     assert opened and all(set(days.split(",")) == {"0", str(T0 // day)} for days in opened)
     assert revised.count() == 16
