@@ -9,6 +9,8 @@ none sorts its whole history in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,19 +24,19 @@ PLACE = ["event_time", *POSITION]
 SPAN_MILLIS = 60_000
 
 
-def _dated(records: DataFrame) -> DataFrame:
+def dated(records: DataFrame) -> DataFrame:
     """Records with a valid event time, with its UTC date as ``day``."""
     timed = records.withColumn("_time", millis_to_timestamp("event_time")).where(F.col("_time").isNotNull())
     return timed.withColumn("day", utc_date("_time")).drop("_time")
 
 
-def first_sent(trades: DataFrame) -> DataFrame:
-    """Each trade once: of those equal in instance and trade id, the first by source position.
+def first_sent(trades: DataFrame, fields: Sequence[str] = ("day", "market_type", "value")) -> DataFrame:
+    """``instance, trade_id`` and ``fields`` of each trade once: of those equal in both, the first by source position.
 
     Trades without an id can't be told apart by it and count once per source position.
     """
     anonymous = F.when(F.col("trade_id") == "", F.struct(*POSITION)).alias("_position")
-    first = F.min_by(F.struct("day", "market_type", "value"), F.struct(*POSITION)).alias("_first")
+    first = F.min_by(F.struct(*fields), F.struct(*POSITION)).alias("_first")
     return trades.groupBy("instance", "trade_id", anonymous).agg(first).select("instance", "trade_id", "_first.*")
 
 
@@ -46,10 +48,10 @@ def daily_statement(snapshots: DataFrame, trades: DataFrame) -> DataFrame:
     keys = ["day", *ACCOUNT]
     place = F.struct(*PLACE)
     closing = F.struct(F.col("total_value").alias("close_value"), F.col("cash").alias("close_cash"), "daily_pnl", "commission")
-    figures = _dated(snapshots).groupBy(*keys).agg(
+    figures = dated(snapshots).groupBy(*keys).agg(
         F.min_by("total_value", place).alias("open_value"), F.max_by(closing, place).alias("_last")
     )
-    traded = first_sent(_dated(trades)).groupBy(*keys).agg(
+    traded = first_sent(dated(trades)).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("trades"), F.sum("value").alias("traded_value")
     )
     return figures.select(*keys, "open_value", "_last.*").join(traded, keys, "full").fillna(0, ["trades"]).select(
@@ -70,7 +72,7 @@ def drawdowns(snapshots: DataFrame) -> DataFrame:
     """
     top = F.struct("total_value", *PLACE)
     points = checkpoint(
-        _dated(snapshots)
+        dated(snapshots)
         .where(~F.isnan("total_value"))
         .select(*ACCOUNT, truncating_div("event_time", SPAN_MILLIS).alias("_span"), top.alias("_row"))
     )
@@ -123,7 +125,7 @@ def server_pairs(snapshots: DataFrame, positions: DataFrame) -> DataFrame:
     its code.
     """
     both = F.array(_pair("margin", "margin", "server_margin"), _pair("commission", "commission", "server_commission"))
-    account = _dated(snapshots).select(
+    account = dated(snapshots).select(
         *POSITION, F.lit(None).cast("int").alias("row_pos"), F.lit(None).cast("string").alias("code"), "day", *ACCOUNT,
         F.inline(both),
     )

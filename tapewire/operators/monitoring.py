@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewire.functions import udfs, wire
+from tapewire.functions.times import truncating_div
 from tapewire.operators.decode import POSITION, tag_messages
 
 # Quantiles of delivery delay reported per stream and hour.
@@ -21,6 +22,9 @@ LATENESS_QUANTILES = [0.5, 0.9, 0.99]
 PERCENTILE_ACCURACY = 10000
 
 
+# Offsets that are put in order by one task.
+BLOCK_OFFSETS = 1 << 20
+
 # Streams whose payloads the reports read.
 _PAYLOAD_STREAMS = [wire.SNAPSHOT_STREAM, wire.TRADE_STREAM, wire.INSTRUMENT_STREAM]
 
@@ -117,6 +121,45 @@ def duplicate_deliveries(raw: DataFrame) -> DataFrame:
     return same_position.unionByName(same_payload)
 
 
+def delivered_runs(raw: DataFrame) -> DataFrame:
+    """Unbroken runs of delivered offsets: ``src_partition, first_offset, last_offset, missing_after``.
+
+    A topic partition's offsets are looked at in blocks, each of which knows the
+    last offset of the blocks before it.  Only the starts of runs are then put in
+    order for a whole partition.  Repeated deliveries change nothing.
+    """
+    offsets = raw.select(*POSITION, truncating_div("src_offset", BLOCK_OFFSETS).alias("_block"))
+    block = ["src_partition", "_block"]
+    before = Window.partitionBy("src_partition").orderBy("_block")
+    blocks = offsets.groupBy(*block).agg(F.max("src_offset").alias("_last")).select(
+        *block, F.lag("_last").over(before).alias("_before"), F.max("_last").over(Window.partitionBy("src_partition")).alias("_end")
+    )
+    previous = F.lag("src_offset").over(Window.partitionBy(*block).orderBy("src_offset"))
+    starts = (
+        offsets.withColumn("_previous", previous)
+        .join(blocks, block)
+        .withColumn("_previous", F.coalesce("_previous", "_before"))
+        .where(F.col("_previous").isNull() | (F.col("src_offset") > F.col("_previous") + 1))
+    )
+    following = Window.partitionBy("src_partition").orderBy("src_offset")
+    last = F.coalesce(F.lead("_previous").over(following), F.col("_end"))
+    return starts.select(
+        "src_partition",
+        F.col("src_offset").alias("first_offset"),
+        last.alias("last_offset"),
+        (F.lead("src_offset").over(following) - last - 1).alias("missing_after"),
+    )
+
+
+def missing_ranges(runs: DataFrame) -> DataFrame:
+    """The offsets between the runs: ``src_partition, first_missing, last_missing``."""
+    return runs.where(F.col("missing_after").isNotNull()).select(
+        "src_partition",
+        (F.col("last_offset") + 1).alias("first_missing"),
+        (F.col("last_offset") + F.col("missing_after")).alias("last_missing"),
+    )
+
+
 def instance_spelling_variants(raw: DataFrame) -> DataFrame:
     """Instance names that differ only by letter case or surrounding spaces.
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewire.functions import udfs, wire
-from tapewire.operators import accounts, decode, metrics, monitoring, moving_avg, ordering, views
+from tapewire.operators import accounts, decode, metrics, monitoring, moving_avg, ordering, trading, views
 from tapewire.plans.storage import checkpoint, store
 from tapewire.sources.archive import read_instrument_archive
 from tapewire.sources.topic import read_topic
@@ -280,9 +280,29 @@ def server_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.server_reconciliation(pairs)
 
 
+def trade_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trade beside its account's last snapshot before it (written)."""
+    raw = topic(spark, data_dir)
+    return store(spark, trading.trade_context(trade_records(raw), snapshot_records(raw)), "trade_context")
+
+
+def realized_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit and loss that each account realized per day and instrument; the matches are kept in ``matched_trades`` (written)."""
+    trades = checkpoint(trading.counted_trades(trade_records(topic(spark, data_dir))))
+    matches = store(spark, trading.matched_trades(trades), "matched_trades")
+    return store(spark, trading.realized_pnl(trades, matches), "realized_pnl")
+
+
 # ---------------------------------------------------------------------------
 # Topic health
 
+def missing_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken runs of delivered offsets over both deliveries; the ranges between are kept in ``missing_ranges`` (written)."""
+    runs = store(spark, monitoring.delivered_runs(deliveries(spark, data_dir)), "delivered_runs")
+    store(spark, monitoring.missing_ranges(runs), "missing_ranges")
+    return runs
+
+
 def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stream and hour of delivery: messages and quantiles of delivery delay (written)."""
     return store(spark, monitoring.delivery_lateness(deliveries(spark, data_dir)), "delivery_lateness")
