@@ -49,8 +49,11 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
 
 
 def text_words(text: Column) -> Column:
-    """The lower-case words of a text or web page, without markup, scripts and styles."""
-    bare = F.regexp_replace(text, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", " ")
+    """The lower-case words of a text or web page, without markup, scripts and styles.
+
+    What is never closed ends with the page, so each part of it is looked at once.
+    """
+    bare = F.regexp_replace(text, r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^>]*(?:>|\z)", " ")
     return F.regexp_extract_all(F.lower(bare), F.lit(r"[\p{L}]+"), F.lit(0))
 
 

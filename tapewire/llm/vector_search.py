@@ -27,6 +27,8 @@ from tapewire.plans.storage import checkpoint
 PIVOTS = 64
 BLOCK = 2048
 QUERY_BLOCK = 512
+# Whole numbers below this are exact in double precision.
+EXACT = 2**53
 
 
 def _matrix(data: bytes) -> np.ndarray:
@@ -129,7 +131,8 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 20, pivots: int
     NULL.  A vector with a query's id is no match of it.  Ties go to the smaller
     id.  Shorter vectors count as filled up with zeros.  Repeated vectors are a
     match each; a repeated query is asked once, with the smallest of its vectors.
-    Products must stay below 2**53.
+    Vectors so long that a product could reach 2**53, where it would no longer be
+    exact, raise an error.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -140,6 +143,8 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 20, pivots: int
     width, radius2 = vectors.union(queries).agg(F.max(F.size("vector")), F.max(squares)).first()
     if not width:
         return empty
+    if radius2 >= EXACT:
+        raise ValueError(f"inner products up to {radius2:.3g} are not exact; use smaller components")
     full = F.concat("vector", F.array_repeat(F.lit(0).cast("long"), F.lit(width) - F.size("vector")))
     vectors, queries = (d.select("id", full.alias("vector")) for d in (vectors, queries))
     chosen = vectors.orderBy(F.xxhash64("id"), "id").limit(pivots).toPandas()

@@ -12,6 +12,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -23,11 +24,17 @@ from tapewire.functions.shipping import ship_package
 VERSION = "WARC/1.1"
 RECORD = "headers map<string, string>, block binary"
 _FIELDS = pa.map_(pa.string(), pa.string())
-_HIDDEN = re.compile(r"(?is)<(script|style|template|noscript)\b.*?</\1\s*>|<!--.*?-->")
-_BREAKS = re.compile(r"(?i)<(?:/?(?:p|div|h[1-6]|li|ul|ol|tr|table|article|section|header|footer|nav|title|blockquote|pre)\b[^>]*|br\s*/?)>")
-_TAG = re.compile(r"<[!/?a-zA-Z][^>]*>")
+# What is never closed ends with the page, as in browsers; so each part of a page is looked at once.
+_HIDDEN = re.compile(r"(?is)<(script|style|template|noscript)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)")
+_BREAKS = re.compile(
+    r"(?i)</?(?:p|div|h[1-6]|li|ul|ol|tr|table|article|section|header|footer|nav|title|blockquote|pre|br)\b[^>]*(?:>|\Z)"
+)
+_TAG = re.compile(r"<[!/?a-zA-Z][^>]*(?:>|\Z)")
 _SPACES = re.compile(r"[^\S\n]+")
 _LINES = re.compile(r" ?\n[ \n]*")
+_CHUNK_SIZE = re.compile(rb"[ \t]*([0-9a-fA-F]{1,15})[ \t]*(?:;[^\r\n]*)?")
+# Compressed bytes that are read together; damage loses so many at most.
+INFLATED_AT_ONCE = 1 << 10
 _CHARSET = re.compile(r"(?i)charset\s*=\s*[\"']?([\w.:-]+)")
 
 
@@ -60,11 +67,59 @@ def _decoded(body: bytes, content_type: str) -> str:
         return body.decode("utf-8", "replace")
 
 
+def _unchunked(body: bytes) -> bytes:
+    """A body without its chunk sizes.  Crawlers often store it without them, but keep the header."""
+    chunks, at = [], 0
+    while (end := body.find(b"\r\n", at)) >= 0:
+        size = _CHUNK_SIZE.fullmatch(body, at, end)
+        if not size:
+            return b"".join(chunks) if chunks else body
+        length = int(size[1], 16)
+        if not length:
+            break
+        chunks.append(body[end + 2 : end + 2 + length])
+        at = end + 2 + length + 2
+    return b"".join(chunks)
+
+
+def _inflated(body: bytes) -> bytes:
+    """A compressed body as it was before; of a damaged one, what can be read."""
+    for window in (47, -15):  # gzip or zlib by their headers, or a bare stream
+        reader, parts = zlib.decompressobj(window), []
+        try:
+            for at in range(0, len(body), INFLATED_AT_ONCE):
+                parts.append(reader.decompress(body[at : at + INFLATED_AT_ONCE]))
+            parts.append(reader.flush())
+        except zlib.error:
+            pass
+        # Almost any bytes can begin a bare stream, so it has to end as one too.
+        if any(parts) and (window > 0 or reader.eof):
+            return b"".join(parts)
+    return body
+
+
+def content(fields: list[tuple[str, str]], body: bytes) -> str | None:
+    """The text of an HTTP response with these header fields; None if it is of another kind or in an unknown coding."""
+    named = {name.lower(): value for name, value in reversed(fields)}
+    if "chunked" in named.get("transfer-encoding", "").lower():
+        body = _unchunked(body)
+    for coding in reversed(named.get("content-encoding", "").lower().replace(" ", "").split(",")):
+        if coding in ("gzip", "x-gzip", "deflate"):
+            body = _inflated(body)
+        elif coding not in ("", "identity"):
+            return None
+    content_type = named.get("content-type", "")
+    mime = content_type.partition(";")[0].strip().lower()
+    if mime in ("", "text/html", "application/xhtml+xml"):
+        return plain_text(_decoded(body, content_type))
+    return _decoded(body, content_type) if mime == "text/plain" else None
+
+
 def derive(headers: dict[str, str], block: bytes) -> list[tuple[dict[str, str], bytes]]:
-    """The metadata and conversion records of one response."""
+    """The metadata record of one response and, if it holds a page or plain text, the conversion record."""
     source = headers.get("WARC-Record-ID", "")
     status, fields, body = split_response(block)
-    content_type = next((v for n, v in fields if n.lower() == "content-type"), "")
+    text = content(fields, body)
     about = [("http-status", status)] if status else []
     about += [(f"http-header-{name.lower()}", value) for name, value in fields]
     about += [
@@ -74,8 +129,10 @@ def derive(headers: dict[str, str], block: bytes) -> list[tuple[dict[str, str],
     derived = []
     for kind, mime, data in (
         ("metadata", "application/warc-fields", "".join(f"{n}: {v}\r\n" for n, v in about).encode()),
-        ("conversion", "text/plain; charset=utf-8", plain_text(_decoded(body, content_type)).encode()),
+        ("conversion", "text/plain; charset=utf-8", None if text is None else text.encode()),
     ):
+        if data is None:
+            continue
         # The id follows from the source, so a repeated run gives the same records.
         own = {
             "WARC-Type": kind,
@@ -95,6 +152,9 @@ def derive(headers: dict[str, str], block: bytes) -> list[tuple[dict[str, str],
 def derivatives(records: DataFrame) -> DataFrame:
     """Metadata and conversion records, as ``headers, block``, of the responses in ``records``.
 
+    Transfer and content encodings are undone before the text is taken; digests are
+    those of the bytes as stored.  Images and other content without text, and content
+    in an unknown encoding, give metadata only.  An empty table gives no records.
     Records of other types and rows without headers give none.  A NULL block
     counts as empty.  A response without an id gives records that refer to none.
     Repeated responses give repeated records.
