@@ -82,9 +82,10 @@ def _unchunked(body: bytes) -> bytes:
     return b"".join(chunks)
 
 
-def _inflated(body: bytes) -> bytes:
+def _inflated(body: bytes, coding: str) -> bytes:
     """A compressed body as it was before; of a damaged one, what can be read."""
-    for window in (47, -15):  # gzip or zlib by their headers, or a bare stream
+    # gzip or zlib by their headers; what calls itself deflate may be a bare stream.
+    for window in (47, -15) if coding == "deflate" else (47,):
         reader, parts = zlib.decompressobj(window), []
         try:
             for at in range(0, len(body), INFLATED_AT_ONCE):
@@ -92,8 +93,7 @@ def _inflated(body: bytes) -> bytes:
             parts.append(reader.flush())
         except zlib.error:
             pass
-        # Almost any bytes can begin a bare stream, so it has to end as one too.
-        if any(parts) and (window > 0 or reader.eof):
+        if any(parts):
             return b"".join(parts)
     return body
 
@@ -105,7 +105,7 @@ def content(fields: list[tuple[str, str]], body: bytes) -> str | None:
         body = _unchunked(body)
     for coding in reversed(named.get("content-encoding", "").lower().replace(" ", "").split(",")):
         if coding in ("gzip", "x-gzip", "deflate"):
-            body = _inflated(body)
+            body = _inflated(body, coding)
         elif coding not in ("", "identity"):
             return None
     content_type = named.get("content-type", "")
