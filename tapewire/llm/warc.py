@@ -79,6 +79,8 @@ def _unchunked(body: bytes) -> bytes:
             break
         chunks.append(body[end + 2 : end + 2 + length])
         at = end + 2 + length + 2
+    else:
+        return b"".join(chunks) if chunks else body
     return b"".join(chunks)
 
 
