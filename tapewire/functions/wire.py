@@ -147,13 +147,6 @@ def message_classes() -> dict[str, type]:
     }
 
 
-def file_descriptor_set_bytes() -> bytes:
-    """Serialized descriptor set, for Spark's ``from_protobuf`` where its jar exists."""
-    fds = descriptor_pb2.FileDescriptorSet()
-    fds.file.append(_file_descriptor())
-    return fds.SerializeToString()
-
-
 # ---------------------------------------------------------------------------
 # Spark and Arrow types of the decoded records
 
