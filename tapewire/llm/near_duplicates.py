@@ -164,7 +164,7 @@ def _whole_set(text: Column, shingle_words: int) -> Column:
         sets = [shingle_set(t.as_py(), shingle_words) for t in texts]
         return pa.StructArray.from_arrays([_digests(sets), _lists(sets)], ["digest", "shingles"])
 
-    return F.arrow_udf(whole, "struct<digest: binary, shingles: array<long>>")(text.cast("binary"))
+    return F.arrow_udf(whole, "struct<digest: binary, shingles: array<long>>").asNondeterministic()(text.cast("binary"))
 
 
 class _Comparer:
@@ -177,18 +177,19 @@ class _Comparer:
         """Whether sets of these sizes can be similar enough at all."""
         return F.least(a, b) * 100 >= F.greatest(a, b) * self.percent
 
-    def links(self, pairs: DataFrame) -> DataFrame:
-        """Those of ``pairs(a, b)`` (distinct) that are similar enough."""
-        pairs = checkpoint(pairs)
-        ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        wanted = checkpoint(self.nodes.join(ends, "node", "left_semi").select("node", "digest", "text_key"))
+    def read_sets(self, candidates: DataFrame) -> None:
+        """Store the whole sets of ``candidates(node)``, all that will be compared."""
+        wanted = checkpoint(self.nodes.join(candidates, "node", "left_semi").select("node", "digest", "text_key"))
         keys = wanted.select("text_key").distinct()
         rows = self.texts.join(keys, F.xxhash64("text") == F.col("text_key"), "left_semi").dropDuplicates(["text"])
         found = rows.select(_whole_set(F.col("text"), self.shingle_words).alias("_s")).select("_s.*").dropDuplicates(["digest"])
-        sets = checkpoint(found.join(wanted, "digest").select("node", "shingles"))
+        self.sets = checkpoint(found.join(wanted, "digest").select("node", "shingles"))
+
+    def links(self, pairs: DataFrame) -> DataFrame:
+        """Those of ``pairs(a, b)`` (distinct) that are similar enough."""
         both = (
-            pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
+            pairs.join(self.sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
+            .join(self.sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
             .select("a", "b", F.size(F.array_intersect("left", "right")).alias("shared"), (F.size("left") + F.size("right")).alias("sizes"))
         )
         return checkpoint(both.where(F.col("shared") * 100 >= (F.col("sizes") - F.col("shared")) * self.percent).select("a", "b"))
@@ -204,6 +205,7 @@ def similar_groups(nodes: DataFrame, comparer: _Comparer, compared: int = COMPAR
     """
     keyed = nodes.select("node", "size", F.explode("bands").alias("key"))
     shared = checkpoint(keyed.join(keyed.groupBy("key").count().where("count > 1"), "key"))
+    comparer.read_sets(shared.select("node").distinct())
     # The more company a set has in its buckets, the nearer it is to the middle of a crowd.
     weights = shared.groupBy("node").agg(F.sum("count").alias("weight"))
     members = shared.drop("count").join(weights, "node")
