@@ -13,6 +13,10 @@ their agreement varies less than with independent hashes.
 Six slots make a band.  Documents that share two bands are compared by their whole
 sets.  A link of similarity 0.85 shares fewer than two of 32 bands in 5 of a
 million cases, a closer one less often.
+
+Shingles that no other candidate has can be part of no overlap.  Their number
+bounds the similarity of each pair from above, which spares most comparisons in a
+crowd of copies that were each edited in their own way.
 """
 
 from __future__ import annotations
@@ -174,8 +178,24 @@ class _Comparer:
         self.texts, self.nodes, self.shingle_words, self.percent = texts, nodes, shingle_words, percent
 
     def may_link(self, a: Column, b: Column) -> Column:
-        """Whether sets of these sizes can be similar enough at all."""
-        return F.least(a, b) * 100 >= F.greatest(a, b) * self.percent
+        """Whether sets of these extents, ``struct<size, common>``, can be similar enough at all."""
+        most = F.least(a["common"], b["common"])
+        return most * 100 >= (a["size"] + b["size"] - most) * self.percent
+
+    def extents(self) -> DataFrame:
+        """``node, extent`` of the stored sets that can be similar enough to any other.
+
+        ``common`` counts a set's shingles that another stored set has too.
+        """
+        each = self.sets.select("node", F.explode("shingles").alias("shingle"))
+        own = each.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("sets")).where("sets = 1")
+        common = F.col("size") - F.coalesce("own", F.lit(0))
+        return (
+            self.sets.select("node", F.size("shingles").cast("long").alias("size"))
+            .join(own.groupBy("node").agg(F.count("*").alias("own")), "node", "left")
+            .where(common * 100 >= F.col("size") * self.percent)
+            .select("node", F.struct("size", common.alias("common")).alias("extent"))
+        )
 
     def read_sets(self, candidates: DataFrame) -> None:
         """Store the whole sets of ``candidates(node)``, all that will be compared."""
@@ -196,24 +216,24 @@ class _Comparer:
 
 
 def similar_groups(nodes: DataFrame, comparer: _Comparer, compared: int = COMPARED) -> DataFrame:
-    """``node, root`` for every set in ``nodes(node, size, bands)`` that is linked with another.
+    """``node, root`` for every set in ``nodes(node, bands)`` that is linked with another.
 
     Sets that share a band's key make a bucket.  Where the buckets are large, each
     set is first compared with one leader of its buckets, and linked sets become a
     group.  This merges dense crowds without comparing all their pairs.  In the
     end, every two sets of a bucket that are still in different groups are compared.
     """
-    keyed = nodes.select("node", "size", F.explode("bands").alias("key"))
+    keyed = nodes.select("node", F.explode("bands").alias("key"))
     shared = checkpoint(keyed.join(keyed.groupBy("key").count().where("count > 1"), "key"))
     comparer.read_sets(shared.select("node").distinct())
     # The more company a set has in its buckets, the nearer it is to the middle of a crowd.
     weights = shared.groupBy("node").agg(F.sum("count").alias("weight"))
-    members = shared.drop("count").join(weights, "node")
+    members = checkpoint(shared.drop("count").join(weights.join(comparer.extents(), "node"), "node"))
     count = nodes.count()
     links, groups, before = None, members.select("node", F.col("node").alias("root")).distinct(), None
     while True:
         marked = members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        leader = F.max(F.struct("weight", "node", "size", "root")).alias("leader")
+        leader = F.max(F.struct("weight", "node", "extent", "root")).alias("leader")
         parts = marked.groupBy("key", "root").agg(F.count("*").alias("rows"), leader)
         totals = [F.sum("rows").alias("all"), F.max(F.struct("rows", "root")).alias("top"), F.max("leader").alias("leader")]
         buckets = checkpoint(parts.groupBy("key").agg(*totals).where(F.col("all") > F.col("top.rows")))
@@ -226,7 +246,7 @@ def similar_groups(nodes: DataFrame, comparer: _Comparer, compared: int = COMPAR
             break
         before = work
         chosen = (
-            judged.where((F.col("root") != F.col("leader.root")) & comparer.may_link(F.col("size"), F.col("leader.size")))
+            judged.where((F.col("root") != F.col("leader.root")) & comparer.may_link(F.col("extent"), F.col("leader.extent")))
             .groupBy("node")
             .agg(F.max("leader").alias("leader"))
             .select("node", F.col("leader.node").alias("leader"))
@@ -234,12 +254,12 @@ def similar_groups(nodes: DataFrame, comparer: _Comparer, compared: int = COMPAR
         found = comparer.links(chosen.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct())
         links = found if links is None else links.union(found)
         groups = components(links)
-    other = marked.select("key", F.col("node").alias("other"), F.col("size").alias("other_size"), F.col("root").alias("other_root"))
+    other = marked.select("key", F.col("node").alias("other"), F.col("extent").alias("other_extent"), F.col("root").alias("other_root"))
     once = (F.col("other_root") == F.col("top.root")) | (F.col("node") < F.col("other"))
-    strays = judged.where(F.col("root") != F.col("top.root")).select("key", "node", "size", "root", "top")
+    strays = judged.where(F.col("root") != F.col("top.root")).select("key", "node", "extent", "root", "top")
     rest = (
         strays.join(other, "key")
-        .where((F.col("root") != F.col("other_root")) & once & comparer.may_link(F.col("size"), F.col("other_size")))
+        .where((F.col("root") != F.col("other_root")) & once & comparer.may_link(F.col("extent"), F.col("other_extent")))
         .groupBy(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
         .count()
         .where("count > 1")
