@@ -14,9 +14,10 @@ Six slots make a band.  Documents that share two bands are compared by their who
 sets.  A link of similarity 0.85 shares fewer than two of 32 bands in 5 of a
 million cases, a closer one less often.
 
-Shingles that no other candidate has can be part of no overlap.  Their number
-bounds the similarity of each pair from above, which spares most comparisons in a
-crowd of copies that were each edited in their own way.
+Shingles that no other candidate has can be part of no overlap.  The others are
+counted in ``PROFILE`` classes by their hash: two sets share at most the smaller count
+of each class.  These bounds spare most comparisons in a crowd of copies that were
+each edited in their own way.
 """
 
 from __future__ import annotations
@@ -44,6 +45,8 @@ SHINGLES_AT_ONCE = 1 << 14
 DOCUMENTS_AT_ONCE = 1 << 10
 # Words whose hashes a Python worker remembers before it starts anew.
 REMEMBERED = 1_000_000
+# Classes of shingles that are counted for each document to bound its overlaps.
+PROFILE = 64
 # Comparisons for each document that are made at once; beyond, groups are merged first.
 COMPARED = 1
 
@@ -171,31 +174,50 @@ def _whole_set(text: Column, shingle_words: int) -> Column:
     return F.arrow_udf(whole, "struct<digest: binary, shingles: array<long>>").asNondeterministic()(text.cast("binary"))
 
 
+def _profile(shingles: Column) -> Column:
+    """How many of the shingles fall into each class."""
+
+    def count(sets: pa.Array) -> pa.Array:
+        owner = np.repeat(np.arange(len(sets)), sets.value_lengths().to_numpy(zero_copy_only=False))
+        kind = sets.flatten().to_numpy().view(np.uint64) % np.uint64(PROFILE)
+        counts = np.bincount(owner * PROFILE + kind.astype(np.int64), minlength=len(sets) * PROFILE)
+        return _lists(counts.reshape(-1, PROFILE)).cast(pa.list_(pa.int32()))
+
+    return F.arrow_udf(count, "array<int>")(shingles)
+
+
 class _Comparer:
     """Compares candidate pairs by their whole sets, which it takes from the documents' texts."""
 
     def __init__(self, texts: DataFrame, nodes: DataFrame, shingle_words: int, percent: int):
         self.texts, self.nodes, self.shingle_words, self.percent = texts, nodes, shingle_words, percent
 
+    def enough(self, shared: Column, a: Column, b: Column) -> Column:
+        """Whether sets of sizes ``a`` and ``b`` that share so many shingles are linked."""
+        return shared.cast("long") * 100 >= (a + b - shared) * self.percent
+
     def may_link(self, a: Column, b: Column) -> Column:
         """Whether sets of these extents, ``struct<size, common>``, can be similar enough at all."""
-        most = F.least(a["common"], b["common"])
-        return most * 100 >= (a["size"] + b["size"] - most) * self.percent
+        return self.enough(F.least(a["common"], b["common"]), a["size"], b["size"])
+
+    def profiles_allow(self, a: Column, b: Column, a_size: Column, b_size: Column) -> Column:
+        """The same by their profiles, which tells more and takes longer."""
+        most = F.aggregate(F.zip_with(a, b, lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
+        return self.enough(most, a_size, b_size)
 
-    def extents(self) -> DataFrame:
-        """``node, extent`` of the stored sets that can be similar enough to any other.
+    def limit(self) -> None:
+        """Store ``limits(node, extent, profile)`` of the sets that can be similar enough to any other.
 
         ``common`` counts a set's shingles that another stored set has too.
         """
         each = self.sets.select("node", F.explode("shingles").alias("shingle"))
         own = each.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("sets")).where("sets = 1")
-        common = F.col("size") - F.coalesce("own", F.lit(0))
-        return (
-            self.sets.select("node", F.size("shingles").cast("long").alias("size"))
-            .join(own.groupBy("node").agg(F.count("*").alias("own")), "node", "left")
-            .where(common * 100 >= F.col("size") * self.percent)
-            .select("node", F.struct("size", common.alias("common")).alias("extent"))
-        )
+        owned = own.groupBy("node").agg(F.collect_list("shingle").alias("own"))
+        common = F.when(F.col("own").isNull(), F.col("shingles")).otherwise(F.array_except("shingles", "own"))
+        split = self.sets.join(owned, "node", "left").select("node", F.size("shingles").cast("long").alias("size"), common.alias("common"))
+        extent = F.struct("size", F.size("common").cast("long").alias("common")).alias("extent")
+        able = split.where(self.enough(F.size("common"), F.size("common"), F.col("size")))
+        self.limits = checkpoint(able.select("node", extent, _profile(F.col("common")).alias("profile")))
 
     def read_sets(self, candidates: DataFrame) -> None:
         """Store the whole sets of ``candidates(node)``, all that will be compared."""
@@ -204,6 +226,7 @@ class _Comparer:
         rows = self.texts.join(keys, F.xxhash64("text") == F.col("text_key"), "left_semi").dropDuplicates(["text"])
         found = rows.select(_whole_set(F.col("text"), self.shingle_words).alias("_s")).select("_s.*").dropDuplicates(["digest"])
         self.sets = checkpoint(found.join(wanted, "digest").select("node", "shingles"))
+        self.limit()
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """Those of ``pairs(a, b)`` (distinct) that are similar enough."""
@@ -228,7 +251,7 @@ def similar_groups(nodes: DataFrame, comparer: _Comparer, compared: int = COMPAR
     comparer.read_sets(shared.select("node").distinct())
     # The more company a set has in its buckets, the nearer it is to the middle of a crowd.
     weights = shared.groupBy("node").agg(F.sum("count").alias("weight"))
-    members = checkpoint(shared.drop("count").join(weights.join(comparer.extents(), "node"), "node"))
+    members = checkpoint(shared.drop("count").join(weights.join(comparer.limits.drop("profile"), "node"), "node"))
     count = nodes.count()
     links, groups, before = None, members.select("node", F.col("node").alias("root")).distinct(), None
     while True:
@@ -254,13 +277,17 @@ def similar_groups(nodes: DataFrame, comparer: _Comparer, compared: int = COMPAR
         found = comparer.links(chosen.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct())
         links = found if links is None else links.union(found)
         groups = components(links)
-    other = marked.select("key", F.col("node").alias("other"), F.col("extent").alias("other_extent"), F.col("root").alias("other_root"))
-    once = (F.col("other_root") == F.col("top.root")) | (F.col("node") < F.col("other"))
-    strays = judged.where(F.col("root") != F.col("top.root")).select("key", "node", "extent", "root", "top")
+    profiles = comparer.limits.select("node", "profile")
+    other = marked.join(profiles, "node").select("key", *(F.col(c).alias(f"other_{c}") for c in ("node", "extent", "root", "profile")))
+    once = (F.col("other_root") == F.col("top.root")) | (F.col("node") < F.col("other_node"))
+    strays = judged.where(F.col("root") != F.col("top.root")).select("key", "node", "extent", "root", "top").join(profiles, "node")
+    able = comparer.may_link(F.col("extent"), F.col("other_extent")) & comparer.profiles_allow(
+        F.col("profile"), F.col("other_profile"), F.col("extent.size"), F.col("other_extent.size")
+    )
     rest = (
         strays.join(other, "key")
-        .where((F.col("root") != F.col("other_root")) & once & comparer.may_link(F.col("extent"), F.col("other_extent")))
-        .groupBy(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
+        .where((F.col("root") != F.col("other_root")) & once & able)
+        .groupBy(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
         .count()
         .where("count > 1")
         .select("a", "b")
