@@ -1,6 +1,6 @@
-"""What lies behind an account's trades: its state before each, and the profit they realize.
+"""What lies behind an account's trades: its state before each, the profit they realize and the positions they leave.
 
-Both reports look for the last of some rows before each row.  One account, or one
+All reports look for the last of some rows before each row.  One account, or one
 instrument of it, may have a large share of all trades, so no task puts a whole
 history in order.  Rows are cut into stretches; within a stretch a running maximum
 finds the last row, and the maxima of earlier stretches, one row each, carry over.
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tapewire.functions.times import millis_to_timestamp, truncating_div
 from tapewire.operators.accounts import ACCOUNT, PLACE, SPAN_MILLIS, dated, first_sent
 from tapewire.operators.decode import POSITION
+from tapewire.operators.views import metric_lookup
 from tapewire.plans.storage import checkpoint
 
 INSTRUMENT = [*ACCOUNT, "code"]
@@ -140,3 +141,50 @@ def realized_pnl(trades: DataFrame, matches: DataFrame) -> DataFrame:
     return trades.select(*keys).distinct().join(closed, keys, "left").select(
         *keys, *(F.coalesce(c, F.lit(0.0)).alias(c) for c in ("closed_volume", "realized_pnl"))
     )
+
+
+def reported_positions(reports: DataFrame) -> DataFrame:
+    """``instance, code, position`` and source place of each code whose real position a decoded report states.
+
+    A code that a report lists several times has the sum of its positions.
+    """
+    rows = dated(reports).select("instance", *PLACE, "columns", F.posexplode("rows").alias("row_pos", "row"))
+    stated = rows.select(
+        "instance", F.col("row.code").alias("code"), *PLACE, "row_pos", metric_lookup(F.col("columns"), F.col("row.data"), "real_position").alias("position")
+    ).where(F.col("position").isNotNull() & ~F.isnan("position"))
+    return stated.dropDuplicates([*POSITION, "row_pos"]).groupBy("instance", "code", *PLACE).agg(F.sum("position").alias("position"))
+
+
+def position_replay(trades: DataFrame, positions: DataFrame) -> DataFrame:
+    """Each reported position beside the one before it and the volume traded between the two.
+
+    ``trades`` are ``counted_trades``, ``positions`` ``reported_positions``.  ``gap`` is the
+    part of the change that no trade explains.  A trade belongs to the first report
+    at or after its time; the first report of a code has none before it and gives no row.
+    """
+    keys = ["instance", "code"]
+    signed = F.when(F.col("side") == "buy", F.col("volume")).otherwise(-F.col("volume")).alias("volume")
+    both = (
+        trades.select(*keys, *PLACE, signed)
+        .unionByName(positions.select(*keys, *PLACE, F.struct(*PLACE, "position").alias("report")), allowMissingColumns=True)
+        .withColumn("_span", truncating_div("event_time", SPAN_MILLIS))
+    )
+    # Trades come before the reports of their millisecond, which include them.
+    earlier = (
+        Window.partitionBy(*keys, "_span")
+        .orderBy("event_time", F.col("report").isNotNull(), *POSITION)
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    found = with_last(checkpoint(both), keys, "_span", earlier, ["report"]).where(F.col("last_report").isNotNull())
+    # What follows a report, up to the next one, makes a group.
+    between = found.groupBy(*keys, "last_report").agg(F.max("report").alias("report"), F.coalesce(F.sum("volume"), F.lit(0.0)).alias("net_volume"))
+    now, before = F.col("report.position"), F.col("last_report.position")
+    return between.where(F.col("report").isNotNull()).select(
+        *(F.col(f"report.{c}") for c in POSITION),
+        *keys,
+        millis_to_timestamp("report.event_time").alias("report_time"),
+        before.alias("previous_position"),
+        "net_volume",
+        now.alias("reported_position"),
+        (now - before - F.col("net_volume")).alias("gap"),
+    )

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewire.functions import udfs, wire
-from tapewire.operators import accounts, decode, metrics, monitoring, moving_avg, ordering, trading, views
+from tapewire.operators import accounts, decode, metrics, monitoring, moving_avg, ordering, quantiles, trading, views
 from tapewire.plans.storage import checkpoint, store
 from tapewire.sources.archive import read_instrument_archive
 from tapewire.sources.topic import read_topic
@@ -293,6 +293,19 @@ def realized_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(spark, trading.realized_pnl(trades, matches), "realized_pnl")
 
 
+def position_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported positions against those that the trades since the report before give (written)."""
+    raw = topic(spark, data_dir)
+    trades = trading.counted_trades(trade_records(raw))
+    return store(spark, trading.position_replay(trades, trading.reported_positions(instrument_records(raw))), "position_replay")
+
+
+def value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantiles of each account's value per minute, hour, day and month; the minutes are kept in ``value_summaries`` (written)."""
+    minutes = store(spark, quantiles.minute_summaries(snapshot_view_of(topic(spark, data_dir))), "value_summaries")
+    return store(spark, quantiles.value_quantiles(minutes), "value_quantiles")
+
+
 # ---------------------------------------------------------------------------
 # Topic health
 

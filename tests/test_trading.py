@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
-from brute_force import assert_same_rows, ms_ts, snapshots, trades
+from brute_force import assert_same_rows, instruments, ms_ts, positions, snapshots, trades
 from topic_builder import T0, Topic, key, trade
 
 from tapewire.operators import monitoring, trading
@@ -71,14 +71,19 @@ def matched(rows):
                 queue.pop(0)
 
 
-def expected_pnl(raw_rows):
+def counted(raw_rows):
+    """Buys and sells with a price, each once."""
     first = {}
     for t in sorted(timed(trades(raw_rows)), key=position):
         side = SIDES.get(t["direction"].upper() if t["direction"].isascii() else "")
         if side and math.isfinite(t["value"]) and math.isfinite(t["volume"]) and t["volume"] > 0:
             first.setdefault((t["instance"], t["trade_id"] or position(t)), {**t, "side": side})
+    return list(first.values())
+
+
+def expected_pnl(raw_rows):
     groups, result = defaultdict(list), {}
-    for t in first.values():
+    for t in counted(raw_rows):
         groups[t["instance"], t["market_type"], t["code"]].append(t)
         result[ms_ts(t["event_time"]).date(), t["instance"], t["market_type"], t["code"]] = [0.0, 0.0]
     for instrument, rows in groups.items():
@@ -113,6 +118,40 @@ def test_short_sales_and_matches_over_midnight(spark):
     assert pnl == {dt.date(2024, 1, 1): (4.0, 8.0), dt.date(2024, 1, 2): (7.0, 9.0)}
 
 
+def test_position_replay(spark, folder, raw_rows):
+    reports = {position(r): r for r in timed(instruments(raw_rows))}
+    stated = defaultdict(dict)
+    for row in positions(reports.values()):
+        if row["real_position"] is not None and not math.isnan(row["real_position"]):
+            report = place(reports[position(row)])
+            held = stated[row["instance"], row["code"]]
+            held[report] = held.get(report, 0.0) + row["real_position"]
+    deals = defaultdict(list)
+    for t in counted(raw_rows):
+        deals[t["instance"], t["code"]].append((t["event_time"], t["volume"] if t["side"] == "buy" else -t["volume"]))
+    expected = []
+    for (instance, code), held in stated.items():
+        places = sorted(held)
+        for before, now in zip(places, places[1:]):
+            net = sum(volume for time, volume in deals[instance, code] if before[0] < time <= now[0])
+            expected.append({
+                "src_partition": now[1], "src_offset": now[2], "instance": instance, "code": code, "report_time": ms_ts(now[0]),
+                "previous_position": held[before], "net_volume": net, "reported_position": held[now], "gap": held[now] - held[before] - net,
+            })
+    assert expected
+    same(jobs.position_replay(spark, folder), expected)
+
+
+def test_trades_between_reports(spark):
+    trade_columns = "instance string, code string, event_time long, src_partition int, src_offset long, side string, volume double"
+    report_columns = "instance string, code string, event_time long, src_partition int, src_offset long, position double"
+    # At 120 s, a trade and two reports share the millisecond.
+    deals = [("a", "c", t, 0, i, side, v) for i, (t, side, v) in enumerate([(5, "buy", 9.0), (60_010, "buy", 4.0), (120_000, "sell", 1.0), (999_999, "buy", 7.0)])]
+    held = [("a", "c", t, 0, 10 + i, p) for i, (t, p) in enumerate([(10, 100.0), (120_000, 103.0), (120_000, 103.0), (500_000, 90.0)])]
+    replay = trading.position_replay(spark.createDataFrame(deals, trade_columns), spark.createDataFrame(held, report_columns))
+    assert sorted((r.src_offset, r.net_volume, r.gap) for r in replay.collect()) == [(11, 3.0, 0.0), (12, 0.0, 0.0), (13, 0.0, -13.0)]
+
+
 @pytest.mark.parametrize("block", [1 << 20, 7])
 def test_missing_offsets(spark, folder, monkeypatch, block):
     monkeypatch.setattr(monitoring, "BLOCK_OFFSETS", block)
