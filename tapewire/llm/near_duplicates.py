@@ -238,6 +238,14 @@ class _Comparer:
         return checkpoint(both.where(F.col("shared") * 100 >= (F.col("sizes") - F.col("shared")) * self.percent).select("a", "b"))
 
 
+def _merged(groups: DataFrame | None, found: DataFrame) -> DataFrame | None:
+    """``groups(node, root)`` after the links ``found(a, b)``."""
+    if found.isEmpty():
+        return groups
+    # A group's links to its root say as much as all links that made it.
+    return components(found if groups is None else found.union(groups.where("node != root")))
+
+
 def similar_groups(nodes: DataFrame, comparer: _Comparer, compared: int = COMPARED) -> DataFrame:
     """``node, root`` for every set in ``nodes(node, bands)`` that is linked with another.
 
@@ -253,9 +261,11 @@ def similar_groups(nodes: DataFrame, comparer: _Comparer, compared: int = COMPAR
     weights = shared.groupBy("node").agg(F.sum("count").alias("weight"))
     members = checkpoint(shared.drop("count").join(weights.join(comparer.limits.drop("profile"), "node"), "node"))
     count = nodes.count()
-    links, groups, before = None, members.select("node", F.col("node").alias("root")).distinct(), None
+    groups = before = None
     while True:
-        marked = members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        marked = members.withColumn("root", F.col("node"))
+        if groups is not None:
+            marked = members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
         leader = F.max(F.struct("weight", "node", "extent", "root")).alias("leader")
         parts = marked.groupBy("key", "root").agg(F.count("*").alias("rows"), leader)
         totals = [F.sum("rows").alias("all"), F.max(F.struct("rows", "root")).alias("top"), F.max("leader").alias("leader")]
@@ -275,8 +285,7 @@ def similar_groups(nodes: DataFrame, comparer: _Comparer, compared: int = COMPAR
             .select("node", F.col("leader.node").alias("leader"))
         )
         found = comparer.links(chosen.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct())
-        links = found if links is None else links.union(found)
-        groups = components(links)
+        groups = _merged(groups, found)
     profiles = comparer.limits.select("node", "profile")
     other = marked.join(profiles, "node").select("key", *(F.col(c).alias(f"other_{c}") for c in ("node", "extent", "root", "profile")))
     once = (F.col("other_root") == F.col("top.root")) | (F.col("node") < F.col("other_node"))
@@ -293,7 +302,8 @@ def similar_groups(nodes: DataFrame, comparer: _Comparer, compared: int = COMPAR
         .select("a", "b")
     )
     found = comparer.links(rest)
-    return components(found if links is None else links.union(found))
+    groups = _merged(groups, found)
+    return found.toDF("node", "root") if groups is None else groups
 
 
 def near_duplicates(
