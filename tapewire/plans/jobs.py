@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewire.functions import udfs, wire
-from tapewire.operators import accounts, decode, metrics, monitoring, moving_avg, ordering, quantiles, trading, views
+from tapewire.operators import accounts, decode, metrics, monitoring, moving_avg, ordering, quantiles, regimes, trading, views
 from tapewire.plans.storage import checkpoint, store
 from tapewire.sources.archive import read_instrument_archive
 from tapewire.sources.topic import read_topic
@@ -306,6 +306,11 @@ def value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(spark, quantiles.value_quantiles(minutes), "value_quantiles")
 
 
+def regime_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segments of level profit and loss per account, each with its shift from the one before (written)."""
+    return store(spark, regimes.regime_changes(metrics.pnl_1min(snapshot_view_of(topic(spark, data_dir)))), "regime_changes")
+
+
 # ---------------------------------------------------------------------------
 # Topic health
 

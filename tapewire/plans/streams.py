@@ -22,7 +22,7 @@ from tapewire.operators.metrics import METRIC_KEYS
 from tapewire.plans import jobs
 from tapewire.plans.storage import DATE_PARTITION, run_dir, utc_date
 from tapewire.sources.topic import RAW_SCHEMA, read_topic_stream, spread
-from tapewire.streaming import holdings
+from tapewire.streaming import holdings, silence
 from tapewire.streaming.moving_avg import maintain_moving_avg, read_moving_avg
 from tapewire.streaming.sinks import ingest_topic as ingest_raw
 from tapewire.streaming.sinks import materialize_view
@@ -208,3 +208,12 @@ def firm_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
     base = deliver_with_restart(spark, data_dir, "firm_exposure", start)
     return holdings.firm_exposure(holdings.read_holdings(spark, f"{base}/table"))
+
+
+def silent_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Times at which an account did not report for over fifteen minutes, corrected by late messages."""
+
+    def start(raw, base, checkpoint):
+        return silence.maintain_silences(raw, base, checkpoint, RUN_ONCE)
+
+    return silence.silent_accounts(spark, deliver_with_restart(spark, data_dir, "silent_accounts", start))
