@@ -9,11 +9,13 @@ block how many documents ended before it and where its first one began.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapewire.functions.shipping import ship_package
@@ -21,6 +23,8 @@ from tapewire.llm.tokens import token_ids
 from tapewire.plans.storage import checkpoint
 
 BLOCK_TOKENS = 1 << 18
+# Bytes of token files that a task reads, one block at a time.
+TASK_BYTES = 128 << 20
 # Blocks of one file whose summaries are scanned together.
 STRIDE = 4096
 
@@ -56,6 +60,35 @@ def token_stream(docs: DataFrame, tokenizer: str, end_id: int, text_column: str
     return text.mapInArrow(write, "file long, block long, start long, ids binary")
 
 
+def read_token_files(spark: SparkSession, path: str, id_bytes: int = 4, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+    """The token files in ``path`` (a file, folder or pattern) as ``file, block, start, ids``, ready for ``find_documents``.
+
+    The files hold little-endian ids of ``id_bytes`` (2 or 4) and nothing else;
+    ``ids`` has 32 bits each.  Files are only listed at first.  Each task then opens
+    them by ``pyarrow.fs`` and reads its own blocks, so a file may be of any size.
+    An empty file has no blocks; one that ends within an id raises an error.
+    """
+    ship_package(spark)
+    size = id_bytes * block_tokens
+    files = spark.read.format("binaryFile").load(path).where("length > 0").select(F.col("path").alias("file"), "length")
+    tasks = -(-(files.agg(F.sum("length")).first()[0] or 1) // TASK_BYTES)
+    last = F.floor((F.col("length") - 1) / size)
+    blocks = files.select("file", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("block")).repartition(tasks, "file", "block")
+
+    def ids(names: pa.Array, numbers: pa.Array) -> pa.Array:
+        read = []
+        for name, number in zip(names.to_pylist(), numbers.to_pylist()):
+            system, place = fs.FileSystem.from_uri(quote(name, safe=":/@"))
+            with system.open_input_file(place) as file:
+                data = file.read_at(size, number * size)
+            if len(data) % id_bytes:
+                raise ValueError(f"{name} ends within an id of {id_bytes} bytes")
+            read.append(np.frombuffer(data, f"<u{id_bytes}").astype("<u4").tobytes())
+        return pa.array(read, pa.binary())
+
+    return blocks.select("file", "block", (F.col("block") * block_tokens).alias("start"), F.arrow_udf(ids, "binary")("file", "block").alias("ids"))
+
+
 def find_documents(blocks: DataFrame, end_id: int) -> DataFrame:
     """``file, document, start, length`` for each document in ``blocks(file, block, start, ids)``.
 
