@@ -51,8 +51,10 @@ def route_raw(raw: DataFrame, name: str, keep: list[str] | None = None) -> DataF
 
 
 def _flatten(routed: DataFrame, decoded: Column, columns: list[str]) -> DataFrame:
-    return routed.select(*POSITION, decoded.alias("_rec")).select(
-        *POSITION, *[F.col(f"_rec.`{c}`").alias(c) for c in columns]
+    """The fields of ``decoded``, then the columns that ``routed`` has beside position and payload."""
+    kept = [c for c in routed.columns if c not in (*POSITION, "value")]
+    return routed.select(*POSITION, decoded.alias("_rec"), *kept).select(
+        *POSITION, *[F.col(f"_rec.`{c}`").alias(c) for c in columns], *kept
     )
 
 

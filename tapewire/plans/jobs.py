@@ -11,10 +11,11 @@ what was written and the plan's lineage ends at the write.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapewire.functions import udfs, wire
-from tapewire.operators import accounts, decode, metrics, monitoring, moving_avg, ordering, quantiles, regimes, trading, views
-from tapewire.plans.storage import checkpoint, store
+from tapewire.operators import accounts, decode, event_times, metrics, monitoring, moving_avg, ordering, quantiles, regimes, trading, views
+from tapewire.plans.storage import checkpoint, run_dir, store, write_table
 from tapewire.sources.archive import read_instrument_archive
 from tapewire.sources.topic import read_topic
 
@@ -321,6 +322,25 @@ def missing_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs
 
 
+def repair_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event times not sent in milliseconds, with their repair.
+
+    Each stream's decoded records are kept by their true times in the run's folder.  Those
+    without one lie apart, in the partition ``placed=false``.
+    """
+    decoders = {
+        wire.SNAPSHOT_STREAM: decode.decode_snapshots,
+        wire.TRADE_STREAM: decode.decode_trades,
+        wire.INSTRUMENT_STREAM: decode.decode_instruments,
+    }
+    raw, base, found = topic(spark, data_dir), run_dir(spark, "repair_event_times"), []
+    for stream, decoder in decoders.items():
+        records = event_times.with_true_times(decoder(decode.route_raw(raw, stream, keep=["broker_ts"])))
+        placed = records.withColumn("placed", F.col("unit").isNotNull())
+        found.append(event_times.repairs(write_table(placed, f"{base}/{stream}", ["placed"]), stream))
+    return found[0].unionByName(found[1]).unionByName(found[2])
+
+
 def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stream and hour of delivery: messages and quantiles of delivery delay (written)."""
     return store(spark, monitoring.delivery_lateness(deliveries(spark, data_dir)), "delivery_lateness")
