@@ -17,8 +17,11 @@ block whose length is not a multiple of 8) give a NULL record.
 from __future__ import annotations
 
 import functools
+import itertools
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
 from google.protobuf.message import DecodeError
 
@@ -192,6 +195,10 @@ _ARROW_INSTRUMENT = pa.struct(
 # ---------------------------------------------------------------------------
 # Batch decoders: Arrow binary array in, Arrow struct array out
 
+# Payload bytes of instrument reports that are held as Python objects at a time.
+SLICE_BYTES = 1 << 20
+
+
 def _parse(cls, payload):
     """Parsed message, or None for NULL input or bytes that do not parse."""
     if payload is None:
@@ -230,9 +237,26 @@ def decode_trades(values: pa.Array) -> pa.Array:
     return _decode_flat(values, message_classes()["Trade"], TRADE_PAIRS, _ARROW_TRADE)
 
 
+def _slices(values: pa.Array) -> list[pa.Array]:
+    """``values`` in consecutive parts of about ``SLICE_BYTES`` of payload each; a longer payload is not split."""
+    sizes = pc.binary_length(values.cast(pa.large_binary()))
+    blocks = pc.cumulative_sum(pc.fill_null(sizes, 0)).to_numpy(zero_copy_only=False) // SLICE_BYTES
+    starts = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(values)]
+    return [values.slice(start, end - start) for start, end in itertools.pairwise(starts)]
+
+
 def decode_instruments(values: pa.Array) -> pa.Array:
     """ElixirInstrument bytes to a record with typed rows ``array<struct<code, data>>``.
 
+    A number takes several times its wire size as a Python object, so a batch
+    is decoded in slices: only one slice at a time exists as Python objects.
+    """
+    return pa.concat_arrays([_decode_reports(part) for part in _slices(values)])
+
+
+def _decode_reports(values: pa.Array) -> pa.Array:
+    """One slice of reports.
+
     Nested lists are built columnar (flat values plus offsets), since a
     report may hold hundreds of rows.
     """

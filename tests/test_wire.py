@@ -1,9 +1,11 @@
 """Fixed byte vectors for the wire decoders: field numbers, types and proto3 rules."""
 
 import math
+import tracemalloc
 
 import pyarrow as pa
 import pytest
+from topic_builder import instrument
 
 from tapewire.functions import wire
 
@@ -97,6 +99,33 @@ def test_instrument_row_unpacked_doubles_and_bad_packed_length():
     assert bad is None
 
 
+def test_decoding_more_reports_holds_no_more_python_objects():
+    made_up = instrument(["real_position"], [("a", [i + 0.5 for i in range(2000)])] * 8, instance="x")
+
+    def peak(reports: int) -> int:
+        batch = pa.array([made_up] * reports, pa.binary())
+        wire.decode_instruments(batch.slice(0, 1))
+        tracemalloc.start()
+        try:
+            assert len(wire.decode_instruments(batch)) == reports
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(80) < 1.5 * peak(20)
+
+
+def test_slices_of_a_batch_decode_like_single_reports(monkeypatch):
+    made_up = [instrument(["m", "n"], [("a", [i, 0.5]), ("b", [])][: i % 3], instance=f"i{i}") for i in range(12)]
+    payloads = [None, *made_up[:5], b"", b"\x00", None, *made_up[5:], None]
+    alone = [wire.decode_instruments(pa.array([p], pa.binary())).to_pylist()[0] for p in payloads]
+    for size in (1, 40, 100, 1 << 20):
+        monkeypatch.setattr(wire, "SLICE_BYTES", size)
+        assert wire.decode_instruments(pa.array(payloads, pa.binary())).to_pylist() == alone
+    assert wire.decode_instruments(pa.array([], pa.binary())).to_pylist() == []
+    assert wire.decode_instruments(pa.nulls(2)).to_pylist() == [None, None]
+
+
 def test_empty_payload_is_all_defaults():
     (snap,) = decode(wire.decode_snapshots, [""])
     assert snap == {c: ("" if c in ("instance", "market_type") else 0 if c in ("ds", "event_time", "log_time") else 0.0) for c in wire.SNAPSHOT_COLUMNS}
