@@ -20,9 +20,10 @@ messages.  Instead the work is split by time bucket:
 The second window runs in stages, first within each day and then over the whole
 instance, and each stage passes on only heads and tails of its groups.  So the
 largest group holds one bucket's rows, 30 rows per bucket of a day, or 30 rows
-per day.  What the days give is stored; only their heads and tails are shuffled
-again, and all other rows are final.  The input is decoded once; no row is joined
-back, so repeated rows (full copies that sort together) keep one output row each.
+per day.  All stages run in one pipeline over a single decode of the input; no row
+is joined back, so repeated rows (full copies that sort together) keep one output
+row each.  With ``stored``, as large tables need it, what the days give is stored
+first; only their heads and tails are shuffled again, and all other rows are final.
 """
 
 from __future__ import annotations
@@ -57,22 +58,28 @@ def moving_average(
     value: str = "market_value",
     out: str = "moving_avg_15min",
     flag: str | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """Row-frame moving average of ``value`` per instance over ``points``.
 
     ``points`` needs ``instance``, ``time``, ``src_partition``, ``src_offset``
     and ``value``; other columns are carried through unchanged.  With
     ``flag`` (a boolean column), ``<flag>_in_frame`` tells whether any row of
-    the frame has the flag set.
+    the frame has the flag set.  ``stored`` runs all but the last stage at
+    once and keeps its rows, so that finished ones are not shuffled again.
     """
     staged = points.withColumn("_edge", F.lit(True)).withColumn("_open", F.lit(True))
     bucket = truncating_div(F.unix_seconds("time"), bucket_seconds)
     for group in (bucket, truncating_div(F.unix_seconds("time"), DAY_SECONDS)):
         staged = _averaged(staged, group, bucket, frame_rows, value, flag)
-    by_day = checkpoint(staged)
-    ends = _averaged(by_day.where("_edge"), F.lit(0), bucket, frame_rows, value, flag)
+    if stored:
+        by_day = checkpoint(staged)
+        ends = _averaged(by_day.where("_edge"), F.lit(0), bucket, frame_rows, value, flag)
+        done = by_day.where("not _edge").unionByName(ends)
+    else:
+        done = _averaged(staged, F.lit(0), bucket, frame_rows, value, flag)
     outputs = [F.col("_avg").alias(out)] + ([F.col("_flag").alias(f"{flag}_in_frame")] if flag else [])
-    return by_day.where("not _edge").unionByName(ends).select(*points.columns, *outputs)
+    return done.select(*points.columns, *outputs)
 
 
 def _averaged(
@@ -100,6 +107,8 @@ def _averaged(
     return done.withColumns({"_open": F.col("_open") & head, "_edge": F.col("_edge") & (head | tail)}).drop("_group", *found)
 
 
-def market_value_moving_avg(snapshot_view: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def market_value_moving_avg(
+    snapshot_view: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, stored: bool = False
+) -> DataFrame:
     """``src_partition, src_offset, time, instance, market_value, moving_avg_15min``."""
-    return moving_average(snapshot_points(snapshot_view), bucket_seconds=bucket_seconds)
+    return moving_average(snapshot_points(snapshot_view), bucket_seconds=bucket_seconds, stored=stored)

@@ -174,7 +174,7 @@ def store_views(spark: SparkSession, records: dict[str, DataFrame]) -> dict[str,
     for name, (metric, view) in METRICS.items():
         tables[name] = store(spark, metric(tables[view]), name)
     tables["cash_ratio"] = store(spark, metrics.cash_ratio(tables["cash_1min"]), "cash_ratio")
-    average = moving_avg.market_value_moving_avg(tables["snapshot_view"])
+    average = moving_avg.market_value_moving_avg(tables["snapshot_view"], stored=True)
     tables["market_value_moving_avg"] = store(spark, average, "market_value_moving_avg")
     return tables
 

@@ -229,7 +229,7 @@ def position_1min(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_value_moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sixteen-row moving average of snapshot market value per instance (written)."""
-    df = moving_avg.market_value_moving_avg(snapshot_view_of(topic(spark, data_dir)))
+    df = moving_avg.market_value_moving_avg(snapshot_view_of(topic(spark, data_dir)), stored=True)
     return store(spark, df, "market_value_moving_avg")
 
 

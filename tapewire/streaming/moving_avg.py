@@ -159,7 +159,7 @@ def revised_rows(
     recent = near_rows(spark, base, batch_id, day_counts, frame_rows).withColumn("_bucket", bucket)
     frame_input = recent.join(_chosen_buckets(recent, batch_id, reach), ["instance", "_bucket"]).drop("_bucket")
     frame_input = frame_input.withColumn("_new", F.col(BATCH_COLUMN) == F.lit(batch_id)).drop(BATCH_COLUMN)
-    recomputed = moving_average(frame_input, frame_rows=frame_rows, flag="_new")
+    recomputed = moving_average(frame_input, frame_rows=frame_rows, flag="_new", stored=True)
     # A row changes only if a new row is in its frame.  All copies of one
     # source position are rewritten together, so their copy numbers stay a
     # consistent set.

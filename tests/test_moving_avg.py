@@ -31,11 +31,12 @@ def made_up_points(seed: int, n: int = 900):
     return points
 
 
+@pytest.mark.parametrize("stored", [False, True])
 @pytest.mark.parametrize("bucket_seconds", [1, 5, 60, 100000])
-def test_matches_per_instance_sort(spark, bucket_seconds):
+def test_matches_per_instance_sort(spark, bucket_seconds, stored):
     points = made_up_points(seed=bucket_seconds)
     df = spark.createDataFrame(points, "src_partition int, src_offset bigint, time timestamp, instance string, market_value double")
-    got = moving_average(df, bucket_seconds=bucket_seconds).select(*COLUMNS).collect()
+    got = moving_average(df, bucket_seconds=bucket_seconds, stored=stored).select(*COLUMNS).collect()
     assert_same_rows([r.asDict() for r in got], moving_avg(points), COLUMNS)
 
 
@@ -49,8 +50,9 @@ def test_short_instances_average_fewer_rows(spark):
     assert got == [0.0, 0.5, 1.0]
 
 
+@pytest.mark.parametrize("stored", [False, True])
 @pytest.mark.parametrize("bucket_seconds", [1, 60])
-def test_flag_in_frame(spark, bucket_seconds):
+def test_flag_in_frame(spark, bucket_seconds, stored):
     rng = random.Random(11)
     points = made_up_points(seed=3, n=500)
     flags = {}
@@ -60,7 +62,7 @@ def test_flag_in_frame(spark, bucket_seconds):
     df = spark.createDataFrame(
         points, "src_partition int, src_offset bigint, time timestamp, instance string, market_value double, new boolean"
     )
-    got = moving_average(df, bucket_seconds=bucket_seconds, flag="new").collect()
+    got = moving_average(df, bucket_seconds=bucket_seconds, flag="new", stored=stored).collect()
     from collections import defaultdict
 
     by_instance = defaultdict(list)
